@@ -35,7 +35,7 @@ NULL_TOKENS = ("", "-", "NULL", "NAN", "NONE")
 OUT_OF_STOCK_KPIS = ("RPT", "RUPTURA", "OOS")
 
 # A decimal number as Python's float() accepts it, without inf/nan/underscores.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Spreadsheet error texts: anything starting '#N/' plus these exact codes.
 SHEET_ERROR_CODES = ("#DIV/0!", "#VALUE!", "#REF!", "#NAME?", "#NULL!", "#NUM!")
@@ -45,6 +45,45 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The rules below are also written as Spark SQL text: one expression string is
+# parsed on the JVM in a single call, where composing Column objects costs one
+# gateway round trip per node. Wide staging projections use these.
+_WS_LITERAL = "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE_CHARS)
+_NULL_LIST = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def strip_sql(x: str) -> str:
+    """SQL text of :func:`strip_ws` applied to the SQL expression ``x``."""
+    return f"btrim(CAST({x} AS STRING), '{_WS_LITERAL}')"
+
+
+def clean_stripped_sql(s: str) -> str:
+    """SQL text of :func:`clean_stripped`."""
+    return f"(CASE WHEN upper({s}) IN ({_NULL_LIST}) THEN NULL ELSE upper({s}) END)"
+
+
+def number_text_sql(s: str) -> str:
+    """SQL text of :func:`number_text`."""
+    return strip_sql(f"translate({s}, '% ', '')")
+
+
+def number_from_sql(s: str, t: str) -> str:
+    """SQL text of :func:`number_from`."""
+    norm = (
+        f"(CASE WHEN contains({t}, ',') AND contains({t}, '.') THEN translate(translate({t}, '.', ''), ',', '.') "
+        f"ELSE translate({t}, ',', '.') END)"
+    )
+    value = f"(CASE WHEN {norm} RLIKE '{NUMBER_PATTERN}' THEN try_cast({norm} AS DOUBLE) END)"
+    return (
+        f"(CASE WHEN {s} IS NULL OR upper({s}) IN ({_NULL_LIST}) THEN NULL "
+        f"WHEN contains({s}, '%') AND {value} > 1 THEN {value} / 100 ELSE {value} END)"
+    )
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove Unicode white space at both ends (a plain trim, no regular expression)."""
     return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE_CHARS))
@@ -109,24 +148,30 @@ def clean_columns(
     """
     text, numbers, errors = dict(text or {}), dict(numbers or {}), dict(errors or {})
     raw_cols = sorted(set(text.values()) | set(numbers.values()) | set(errors.values()))
+    num_cols = sorted(set(numbers.values()))
+    keep_sql = [_ident(k) for k in keep]
 
     def src(c):
-        return F.col(c) if c in df.columns else F.lit(None).cast("string")
+        return _ident(c) if c in df.columns else "CAST(NULL AS STRING)"
 
-    stripped = df.select(*keep, *[strip_ws(src(c)).alias(f"__s_{c}") for c in raw_cols])
-    num_cols = sorted(set(numbers.values()))
-    with_text = stripped.select(
-        *keep, *[f"__s_{c}" for c in raw_cols], *[number_text(F.col(f"__s_{c}")).alias(f"__t_{c}") for c in num_cols]
+    def s(c):
+        return _ident(f"__s_{c}")
+
+    stripped = df.selectExpr(*keep_sql, *[f"{strip_sql(src(c))} AS {s(c)}" for c in raw_cols])
+    with_text = stripped.selectExpr(
+        *keep_sql, *[s(c) for c in raw_cols],
+        *[f"{number_text_sql(s(c))} AS {_ident(f'__t_{c}')}" for c in num_cols],
     )
+    out = list(keep_sql)
+    out += [f"{clean_stripped_sql(s(c))} AS {_ident(name)}" for name, c in text.items()]
+    out += [f"{number_from_sql(s(c), _ident(f'__t_{c}'))} AS {_ident(name)}" for name, c in numbers.items()]
+    out += [f"{_error_sql(s(c))} AS {_ident(name)}" for name, c in errors.items()]
+    return with_text.selectExpr(*out)
 
-    def s(c):
-        return F.col(f"__s_{c}")
 
-    out = [F.col(k) for k in keep]
-    out += [clean_stripped(s(c)).alias(name) for name, c in text.items()]
-    out += [number_from(s(c), F.col(f"__t_{c}")).alias(name) for name, c in numbers.items()]
-    out += [_error_stripped(s(c)).alias(name) for name, c in errors.items()]
-    return with_text.select(*out)
+def _error_sql(s: str) -> str:
+    codes = ", ".join(f"'{c}'" for c in SHEET_ERROR_CODES)
+    return f"coalesce(startswith({s}, '#N/') OR {s} IN ({codes}), false)"
 
 
 def _error_stripped(s: Column) -> Column:
