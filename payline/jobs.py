@@ -8,6 +8,8 @@ staged inputs, scorecards, comparisons) are written by :mod:`payline.runs`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -391,3 +393,33 @@ def cf_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     close = MonthlyClose(spark, base_dir)
     return reports.cf_summary(close.cf_long, close.cf_population, close.hid_long)
 
+
+
+# Exchange files and reports ---------------------------------------------------------
+
+def semicolon_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged actuals written as semicolon CSV with header and byte-order mark, then read back.
+
+    The files go to a new folder under the session's checkpoint directory; the
+    result is the table as read back from them.
+    """
+    from payline.runs import new_run_dir
+    from payline.sources.csv import read_semicolon_csv, write_semicolon_csv
+
+    staged = MonthlyClose(spark, base_dir).actuals
+    path = write_semicolon_csv(staged, os.path.join(new_run_dir(spark, "csv-export"), "stg_actuals"))
+    return read_semicolon_csv(spark, path, staged.schema)
+
+
+def result_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the promoter result report tables; returns their manifest (table, rows, path)."""
+    from payline.runs import new_run_dir, write_result_report
+
+    return write_result_report(spark, base_dir, new_run_dir(spark, "result-report"))
+
+
+def comparison_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the ten-table comparison report; returns its manifest (table, rows, path)."""
+    from payline.runs import new_run_dir, write_comparison_report
+
+    return write_comparison_report(spark, base_dir, new_run_dir(spark, "comparison-report"))
