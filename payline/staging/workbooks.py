@@ -1,0 +1,62 @@
+"""Staging inputs read from spreadsheet workbooks instead of Parquet extracts.
+
+The promoter roster arrives as one workbook per site whose header sits a few
+lines down. The header row of each sheet is the first of the top 30 rows that
+names a route (ROTA) and a site (CENTRO or UNIDADE); sheets without one are
+skipped. Columns are matched by normalized header name, the first listed alias
+winning, and the result has the raw roster columns, so
+:func:`payline.staging.tables.stage_route_roster` stages it unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from payline.sources.workbook import header_cells, named_columns, sheet_rows, workbook_cells
+
+# Normalized header names accepted for each raw roster column, first match wins.
+ROSTER_ALIASES = {
+    "uf": ["UF"],
+    "gerencia": ["GERENCIA"],
+    "supervisor": ["SUPERVISOR"],
+    "rota": ["ROTA"],
+    "unidade": ["UNIDADE", "CENTRO"],
+    "chave": ["CHAVE"],
+    "meta_red": ["META_RED"],
+    "real_red": ["REAL_RED"],
+    "meta_rpt": ["META_RPT", "META2"],
+    "real_rpt": ["REAL_RPT", "REAL2"],
+}
+# A column carrying the extract's own line number, when the workbook has one.
+LINE_ALIASES = ["LINHA", "ROW_NO"]
+
+
+def roster_header_rows(cells: DataFrame, max_scan_rows: int = 30) -> DataFrame:
+    """Per sheet, the first top row naming ROTA and CENTRO or UNIDADE."""
+    names = header_cells(cells.where(F.col("row") < max_scan_rows)).groupBy("file", "sheet", "row").agg(
+        F.collect_set("name").alias("names")
+    )
+    hit = F.array_contains("names", "ROTA") & (
+        F.array_contains("names", "CENTRO") | F.array_contains("names", "UNIDADE")
+    )
+    return names.where(hit).groupBy("file", "sheet").agg(F.min("row").alias("header_row"))
+
+
+def roster_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw roster columns read from every roster workbook under ``folder``.
+
+    ``row_no`` is the line number column when present; otherwise lines are
+    ordered by file path, sheet position and row.
+    """
+    cells = workbook_cells(spark, folder)
+    rows = sheet_rows(cells, roster_header_rows(cells))
+    mapping = {**ROSTER_ALIASES, "_line": LINE_ALIASES}
+    table = named_columns(rows, mapping)
+    files = table.select("file").distinct()
+    file_rank = files.select("file", F.dense_rank().over(Window.orderBy("file")).alias("_file_rank"))
+    ordered = table.join(F.broadcast(file_rank), "file")
+    row_no = F.coalesce(
+        F.col("_line").try_cast("double").cast("long"), F.col("_file_rank") * F.lit(10_000_000) + F.col("row")
+    )
+    return ordered.select(row_no.alias("row_no"), *ROSTER_ALIASES.keys())
