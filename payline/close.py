@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from payline import staging
+from payline.operators.relational import spread
 from payline.plans import developer, promoter, supervisor
 from payline.reconcile import answer_keys, promoter as promoter_rc, supervisor as supervisor_rc
 from payline.sources.tables import read_table
@@ -32,15 +33,15 @@ class MonthlyClose:
     # Staged tables -------------------------------------------------------
     @cached_property
     def targets(self) -> DataFrame:
-        return staging.stage_targets(self.raw("kpi_targets"))
+        return staging.stage_targets(spread(self.raw("kpi_targets")))
 
     @cached_property
     def actuals(self) -> DataFrame:
-        return staging.stage_actuals(self.raw("kpi_actuals"))
+        return staging.stage_actuals(spread(self.raw("kpi_actuals")))
 
     @cached_property
     def monthly_red(self) -> DataFrame:
-        return staging.stage_monthly_red(self.raw("kpi_actuals"))
+        return staging.stage_monthly_red(spread(self.raw("kpi_actuals")))
 
     @cached_property
     def agents(self) -> DataFrame:

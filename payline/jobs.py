@@ -17,6 +17,7 @@ from payline.close import MonthlyClose
 from payline.functions.text import clean_columns
 from payline.plans import developer, promoter, supervisor
 from payline.reconcile import promoter as promoter_rc, supervisor as supervisor_rc
+from payline.operators.relational import materialize
 from payline.reconcile.trace import entity_trace as trace_sections
 from payline.sources.tables import REQUIRED_COLUMNS, read_table, schema_violations
 from payline.staging.tables import ROUTE_ROSTER_COLUMNS
@@ -295,7 +296,7 @@ def entity_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = close.promoter_compared.where(F.col("StatusComparacao") == promoter_rc.DIFFERENT).select(
         "ChaveCentroRota"
     )
-    return entity_trace_of(close, keys)
+    return entity_trace_of(close, materialize(keys))
 
 
 def answer_key_layout(spark: SparkSession, base_dir: str) -> DataFrame:

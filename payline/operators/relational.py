@@ -200,3 +200,31 @@ def literal_lookup(df: DataFrame, key: str, value: str, order: str = "row_no", m
         entries += [F.lit(k), F.lit(v).cast("double")]
     mapping = F.create_map(*entries)
     return (lambda k: F.try_element_at(mapping, k)), (lambda k: F.coalesce(F.map_contains_key(mapping, k), F.lit(False)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a poorly split input at least one partition per core.
+
+    A scan of a few large unsplittable files (one row group each) yields fewer
+    tasks than cores; the parse-heavy staging of such input is then spread
+    round-robin. Inputs that already split into enough partitions, as any large
+    table does, are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small intermediate reused several times in one plan.
+
+    Writes a reliable checkpoint to the session's checkpoint directory (shared
+    storage that survives the loss of executors). Without a checkpoint
+    directory the frame is returned as it is and recomputed where used.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        directory = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not directory:
+            return df
+        sc.setCheckpointDir(directory)
+    return df.checkpoint(eager=True)
