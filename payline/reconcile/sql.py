@@ -258,3 +258,82 @@ sup_answer_key AS (
 )"""
 
 SUPERVISOR_ANSWER_KEY_SQL = with_ctes(SUPERVISOR_ANSWER_KEY_CTE) + "\nSELECT * FROM sup_answer_key"
+
+
+_FIELDS = ("AtingimentoTotal", "EscalaAtingida") + tuple(
+    f"{f}{k}" for k in _SUP_KPIS for f in ("Performance", "Peso", "Atingimento")
+)
+_CRITICAL = tuple(f for f in _FIELDS if not f.startswith("Peso"))
+
+
+def _verdict(a: str, b: str) -> str:
+    return (
+        f"CASE WHEN {a} IS NULL AND {b} IS NULL THEN 'OK' "
+        f"WHEN ({a} IS NULL AND abs({b}) <= 0.0001) OR ({b} IS NULL AND abs({a}) <= 0.0001) THEN 'OK_EQUIVALENTE_ZERO' "
+        f"WHEN {a} IS NULL OR {b} IS NULL THEN 'DIVERGENTE_NULO_NUMERO' "
+        f"WHEN abs({a} - {b}) <= 0.0001 THEN 'OK' ELSE 'DIVERGENTE' END"
+    )
+
+
+SUPERVISOR_COMPARED_CTE = f"""
+sup_joined AS (
+  SELECT coalesce(s.ChaveSupervisor, g.ChaveSupervisorGabarito) AS ChaveSupervisor,
+    s.ChaveSupervisor IS NOT NULL AS in_ours, g.ChaveSupervisorGabarito IS NOT NULL AS in_legacy,
+    coalesce(g.CentroErro, false) AS CentroErro, s.StatusPerformance, g.StatusPerformanceGabarito,
+    {', '.join(f"s.{f} AS {f}, g.{f}Gabarito AS {f}Gabarito" for f in _FIELDS)}
+  FROM sup_scored s FULL OUTER JOIN sup_answer_key g ON s.ChaveSupervisor = g.ChaveSupervisorGabarito
+),
+sup_verdicts AS (
+  SELECT ChaveSupervisor, in_ours, in_legacy, CentroErro,
+    CASE WHEN CentroErro THEN 'Nao comparavel por erro Excel no centro' WHEN in_ours AND in_legacy THEN 'Comparavel'
+         WHEN in_ours THEN 'So na pipeline' ELSE 'So no gabarito' END AS StatusChave,
+    StatusPerformance, StatusPerformanceGabarito,
+    {', '.join(f"{_verdict(f, f + 'Gabarito')} AS V_{f}" for f in _FIELDS)}
+  FROM sup_joined
+),
+sup_compared AS (
+  SELECT ChaveSupervisor, StatusChave,
+    StatusChave = 'Comparavel' AND (
+      NOT coalesce(upper(StatusPerformance) = upper(StatusPerformanceGabarito), false)
+      OR {' OR '.join(f"starts_with(V_{f}, 'DIVERGENTE')" for f in _CRITICAL)}) AS Critica,
+    V_AtingimentoTotal AS VerdictTotal, V_EscalaAtingida AS VerdictEscala,
+    StatusChave = 'Comparavel' AND coalesce(upper(StatusPerformance) = upper(StatusPerformanceGabarito), false)
+      AS BandaIgual,
+    CAST({' + '.join(f"CASE WHEN starts_with(V_{f}, 'DIVERGENTE') THEN 1 ELSE 0 END" for f in _FIELDS)} AS BIGINT)
+      AS QtdDivergencias,
+    in_ours, in_legacy, CentroErro
+  FROM sup_verdicts
+)"""
+
+
+def _supervisor_ctes():
+    from payline.plans.sql import SUPERVISOR_CTES
+
+    return SUPERVISOR_CTES + (SUPERVISOR_ANSWER_KEY_CTE, SUPERVISOR_COMPARED_CTE)
+
+
+SUPERVISOR_RECONCILE_SQL = with_ctes(*_supervisor_ctes()) + """
+SELECT ChaveSupervisor, StatusChave, Critica, VerdictTotal, VerdictEscala, BandaIgual, QtdDivergencias
+FROM sup_compared"""
+
+SUPERVISOR_RECONCILE_SUMMARY_SQL = with_ctes(*_supervisor_ctes()) + """,
+counts AS (
+  SELECT count(*) FILTER (WHERE in_ours) AS linhas_pipeline, count(*) FILTER (WHERE in_legacy) AS linhas_gabarito,
+    count(*) FILTER (WHERE StatusChave = 'Comparavel') AS comparaveis,
+    count(*) FILTER (WHERE CentroErro) AS excecoes_centro,
+    count(*) FILTER (WHERE StatusChave = 'Comparavel' AND VerdictTotal = 'OK') AS total_ok_estrito,
+    count(*) FILTER (WHERE StatusChave = 'Comparavel' AND VerdictTotal IN ('OK', 'OK_EQUIVALENTE_ZERO'))
+      AS total_ok_equivalente,
+    count(*) FILTER (WHERE BandaIgual) AS banda_ok, count(*) FILTER (WHERE Critica) AS criticas
+  FROM sup_compared
+)
+SELECT m AS Metrica, v AS Valor FROM (
+  SELECT unnest(['linhas_pipeline', 'linhas_gabarito', 'comparaveis', 'excecoes_centro', 'total_ok_estrito',
+                 'total_ok_equivalente', 'banda_ok', 'criticas']) AS m,
+         unnest([linhas_pipeline, linhas_gabarito, comparaveis, excecoes_centro, total_ok_estrito,
+                 total_ok_equivalente, banda_ok, criticas])::DOUBLE AS v FROM counts)
+UNION ALL
+SELECT m, v FROM (
+  SELECT unnest(['taxa_total_ok', 'taxa_banda_ok', 'taxa_criticas']) AS m,
+         unnest([total_ok_estrito / comparaveis, banda_ok / comparaveis, criticas / comparaveis])::DOUBLE AS v,
+         comparaveis FROM counts) WHERE comparaveis > 0"""
