@@ -298,29 +298,33 @@ def difference_breakdown(compared: DataFrame, types: DataFrame) -> DataFrame:
 
 def top_differences(compared: DataFrame, types: DataFrame, overall: int = 10, per_type: int = 20) -> DataFrame:
     """Largest differences: top ``overall`` of all differing routes, top ``per_type`` for the
-    total-attainment and payout-only types. Ties go to the lower key."""
+    total-attainment and payout-only types. Ties go to the lower key.
+
+    Each list is a distributed top-k (``orderBy().limit()``: every partition keeps
+    its own k best before one small merge), so no list is ever sorted whole;
+    positions are then numbered within the few surviving rows.
+    """
     from pyspark.sql import Window
 
     c = F.col
-    geral = compared.where(c("StatusComparacao") == rc.DIFFERENT).select(
-        F.lit("geral").alias("Lista"), KEY, c("DiferencaAtingimento").alias("DifAtingimento"),
-        c("DiferencaEscala").alias("DifEscala"), F.abs(c("DiferencaAtingimento")).alias("_rank"),
-        F.lit(overall).alias("_k"),
-    )
-    ating = types.where(c("TipoDiferencaBase") == rc.TYPE_TOTAL).select(
-        F.lit("atingimento").alias("Lista"), KEY, c("DiferencaAtingimento").alias("DifAtingimento"),
-        c("DiferencaEscala").alias("DifEscala"), F.abs(c("DiferencaAtingimento")).alias("_rank"),
-        F.lit(per_type).alias("_k"),
-    )
-    escala = types.where(c("TipoDiferencaBase") == rc.TYPE_PAYOUT_ONLY).select(
-        F.lit("escala").alias("Lista"), KEY, c("DiferencaAtingimento").alias("DifAtingimento"),
-        c("DiferencaEscala").alias("DifEscala"), F.abs(c("DiferencaEscala")).alias("_rank"),
-        F.lit(per_type).alias("_k"),
+
+    def top(df: DataFrame, name: str, rank_by, k: int) -> DataFrame:
+        picked = df.select(
+            F.lit(name).alias("Lista"), KEY, c("DiferencaAtingimento").alias("DifAtingimento"),
+            c("DiferencaEscala").alias("DifEscala"), rank_by.alias("_rank"),
+        ).orderBy(c("_rank").desc_nulls_last(), c(KEY).asc()).limit(k)
+        return picked
+
+    lists = _union(
+        top(compared.where(c("StatusComparacao") == rc.DIFFERENT), "geral", F.abs(c("DiferencaAtingimento")), overall),
+        top(types.where(c("TipoDiferencaBase") == rc.TYPE_TOTAL), "atingimento", F.abs(c("DiferencaAtingimento")),
+            per_type),
+        top(types.where(c("TipoDiferencaBase") == rc.TYPE_PAYOUT_ONLY), "escala", F.abs(c("DiferencaEscala")),
+            per_type),
     )
     w = Window.partitionBy("Lista").orderBy(c("_rank").desc_nulls_last(), c(KEY).asc())
-    ranked = _union(geral, ating, escala).withColumn("Posicao", F.row_number().over(w))
-    return ranked.where(c("Posicao") <= c("_k")).select(
-        "Lista", c("Posicao").cast("long").alias("Posicao"), KEY, "DifAtingimento", "DifEscala"
+    return lists.select(
+        "Lista", F.row_number().over(w).cast("long").alias("Posicao"), KEY, "DifAtingimento", "DifEscala"
     )
 
 
