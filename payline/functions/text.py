@@ -71,19 +71,32 @@ def number_text_sql(s: str) -> str:
     return strip_sql(f"translate({s}, '% ', '')")
 
 
-def number_from_sql(s: str, t: str) -> str:
-    """SQL text of :func:`number_from`."""
-    norm = (
+def number_norm_sql(t: str) -> str:
+    """SQL text of a number text with its decimal mark made '.' (dots dropped when both marks occur)."""
+    return (
         f"(CASE WHEN contains({t}, ',') AND contains({t}, '.') THEN translate(translate({t}, '.', ''), ',', '.') "
         f"ELSE translate({t}, ',', '.') END)"
     )
-    value = f"(CASE WHEN {norm} RLIKE '{NUMBER_PATTERN}' THEN try_cast({norm} AS DOUBLE) END)"
+
+
+def number_value_sql(n: str) -> str:
+    """SQL text of the double of a normalized number text, null unless it is a plain decimal number."""
+    return f"(CASE WHEN {n} RLIKE '{NUMBER_PATTERN}' THEN try_cast({n} AS DOUBLE) END)"
+
+
+def number_result_sql(s: str, v: str) -> str:
+    """SQL text of the parsed number of stripped text ``s`` whose number value is ``v``."""
     return (
         f"(CASE WHEN {s} IS NULL OR upper({s}) IN ({_NULL_LIST}) THEN NULL "
-        f"WHEN contains({s}, '%') AND {value} > 1 THEN {value} / 100 ELSE {value} END)"
+        f"WHEN contains({s}, '%') AND {v} > 1 THEN {v} / 100 ELSE {v} END)"
     )
 
 
+def number_from_sql(s: str, t: str) -> str:
+    """SQL text of :func:`number_from` (one expression; :func:`clean_columns` stages it instead)."""
+    return number_result_sql(s, number_value_sql(number_norm_sql(t)))
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove Unicode white space at both ends (a plain trim, no regular expression)."""
     return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE_CHARS))
@@ -142,9 +155,10 @@ def clean_columns(
 
     ``text`` and ``numbers`` map an output name to a raw column; ``errors`` maps
     an output name to a raw column flagged with :func:`is_sheet_error`. Missing
-    raw columns read as null. Each column is stripped once and its number text
-    built once, in separate projections that the optimizer does not merge
-    (each intermediate is used several times), so no work is repeated per row.
+    raw columns read as null. Each column is stripped once, and its number text,
+    normalized text and value are each built once, in stacked projections that
+    the optimizer does not merge (each intermediate is used several times), so
+    no work is repeated per row and the generated code stays small.
     """
     text, numbers, errors = dict(text or {}), dict(numbers or {}), dict(errors or {})
     raw_cols = sorted(set(text.values()) | set(numbers.values()) | set(errors.values()))
@@ -157,16 +171,25 @@ def clean_columns(
     def s(c):
         return _ident(f"__s_{c}")
 
+    def t(c):
+        return _ident(f"__t_{c}")
+
+    def n(c):
+        return _ident(f"__n_{c}")
+
+    def v(c):
+        return _ident(f"__v_{c}")
+
     stripped = df.selectExpr(*keep_sql, *[f"{strip_sql(src(c))} AS {s(c)}" for c in raw_cols])
-    with_text = stripped.selectExpr(
-        *keep_sql, *[s(c) for c in raw_cols],
-        *[f"{number_text_sql(s(c))} AS {_ident(f'__t_{c}')}" for c in num_cols],
-    )
+    carried = [*keep_sql, *[s(c) for c in raw_cols]]
+    with_text = stripped.selectExpr(*carried, *[f"{number_text_sql(s(c))} AS {t(c)}" for c in num_cols])
+    normed = with_text.selectExpr(*carried, *[f"{number_norm_sql(t(c))} AS {n(c)}" for c in num_cols])
+    valued = normed.selectExpr(*carried, *[f"{number_value_sql(n(c))} AS {v(c)}" for c in num_cols])
     out = list(keep_sql)
     out += [f"{clean_stripped_sql(s(c))} AS {_ident(name)}" for name, c in text.items()]
-    out += [f"{number_from_sql(s(c), _ident(f'__t_{c}'))} AS {_ident(name)}" for name, c in numbers.items()]
+    out += [f"{number_result_sql(s(c), v(c))} AS {_ident(name)}" for name, c in numbers.items()]
     out += [f"{_error_sql(s(c))} AS {_ident(name)}" for name, c in errors.items()]
-    return with_text.selectExpr(*out)
+    return valued.selectExpr(*out)
 
 
 def _error_sql(s: str) -> str:

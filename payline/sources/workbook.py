@@ -296,3 +296,174 @@ def column_profile(cells: DataFrame, candidate_rows: int = 12, examples: int = 5
         F.col("col").alias("PosicaoColuna"), "Coluna", "Preenchidos", "Numericos", "Minimo", "Maximo",
         "Exemplos", looks_pct.alias("ParecePercentual"),
     )
+
+
+# Blocks located inside a sheet -------------------------------------------------------------
+
+def _cell_value() -> Column:
+    """A cell's stored text, with spreadsheet error cells read as null."""
+    return F.when(F.col("kind") == "error", F.lit(None).cast("string")).otherwise(F.col("text"))
+
+
+def _wide(body: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Group body cells (with a 0-based ``pos``) into one row per key, columns ``v0 .. v{width-1}``.
+
+    Rows whose cells are all blank are dropped.
+    """
+    vals = [F.max(F.when(F.col("pos") == i, _cell_value())).alias(f"v{i}") for i in range(width)]
+    rows = body.groupBy(*keys).agg(*vals)
+    filled = F.lit(False)
+    for i in range(width):
+        filled = filled | (F.coalesce(strip_ws(F.col(f"v{i}")), F.lit("")) != "")
+    return rows.where(filled)
+
+
+def anchor_cells(cells: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Per sheet, the first cell in row-major order whose normalized text contains every word.
+
+    Returns (file, sheet, anchor_row, anchor_col); sheets without such a cell are absent.
+    """
+    name = normalized_header(F.col("text"))
+    hit = F.lit(True)
+    for w in words:
+        hit = hit & name.contains(w)
+    first = cells.where((F.col("kind") == "text") & hit).groupBy("file", "sheet").agg(
+        F.min(F.struct("row", "col")).alias("_a")
+    )
+    return first.select("file", "sheet", F.col("_a.row").alias("anchor_row"), F.col("_a.col").alias("anchor_col"))
+
+
+def anchored_block(
+    cells: DataFrame,
+    anchors: DataFrame,
+    width: int,
+    header_words: Sequence[str] = ("DE", "PARA"),
+    scan_rows: int = 10,
+    scan_cols: int = 6,
+) -> DataFrame:
+    """The ``width`` columns starting at each anchor's column, below the block's header row.
+
+    The header row is the first of the ``scan_rows`` rows under the anchor whose
+    cells in the ``scan_cols`` columns from the anchor's column include every
+    ``header_words`` name; without one it is the row right under the anchor. The
+    block runs to the end of the sheet; all-blank rows are dropped. Returns
+    (file, sheet, row, v0 .. v{width-1}) with the stored texts.
+    """
+    a = anchors.alias("a")
+    near = cells.alias("c").join(a, ["file", "sheet"]).where(
+        (F.col("c.row") > F.col("a.anchor_row")) & (F.col("c.row") <= F.col("a.anchor_row") + scan_rows)
+        & (F.col("c.col") >= F.col("a.anchor_col")) & (F.col("c.col") < F.col("a.anchor_col") + scan_cols)
+    )
+    named = near.select("file", "sheet", F.col("c.row").alias("row"), normalized_header(F.col("text")).alias("name"))
+    per_row = named.groupBy("file", "sheet", "row").agg(F.collect_set("name").alias("names"))
+    has_all = F.lit(True)
+    for w in header_words:
+        has_all = has_all & F.array_contains("names", w)
+    found = per_row.where(has_all).groupBy("file", "sheet").agg(F.min("row").alias("_found"))
+    heads = anchors.join(found, ["file", "sheet"], "left").select(
+        "file", "sheet", "anchor_col",
+        F.coalesce(F.col("_found"), F.col("anchor_row") + 1).alias("header_row"),
+    )
+    h = heads.alias("h")
+    body = cells.where(F.col("kind") != "file_error").alias("c").join(h, ["file", "sheet"]).where(
+        (F.col("c.row") > F.col("h.header_row"))
+        & (F.col("c.col") >= F.col("h.anchor_col")) & (F.col("c.col") < F.col("h.anchor_col") + width)
+    ).select("file", "sheet", F.col("c.row").alias("row"), (F.col("c.col") - F.col("h.anchor_col")).alias("pos"),
+             "kind", "text")
+    return _wide(body, ["file", "sheet", "row"], width)
+
+
+def repeated_blocks(cells: DataFrame, header_rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every run of adjacent header cells spelling ``names``, stacked left block first.
+
+    ``header_rows`` gives (file, sheet, header_row). A block starts at a header
+    cell named ``names[0]`` whose right neighbours are the other names in order.
+    A sheet with no such run takes each name's leftmost column as one block.
+    Returns (file, sheet, bloco, block_col, row, v0 .. v{n-1}); ``bloco`` counts
+    the blocks of a sheet from 1, left to right.
+    """
+    from pyspark.sql import Window
+
+    n = len(names)
+    # Header names as written (normalized, repeats not numbered): every block repeats them.
+    heads = cells.where(F.col("kind") == "text").join(
+        header_rows.withColumnRenamed("header_row", "row"), ["file", "sheet", "row"]
+    ).select("file", "sheet", "col", normalized_header(F.col("text")).alias("name"))
+    w = Window.partitionBy("file", "sheet").orderBy("col")
+    nexts = heads.select(
+        "file", "sheet", "col", "name",
+        *[F.lead("col", k).over(w).alias(f"_c{k}") for k in range(1, n)],
+        *[F.lead("name", k).over(w).alias(f"_n{k}") for k in range(1, n)],
+    )
+    starts = F.col("name") == names[0]
+    for k in range(1, n):
+        starts = starts & (F.col(f"_c{k}") == F.col("col") + k) & (F.col(f"_n{k}") == names[k])
+    runs = nexts.where(starts).select("file", "sheet", F.col("col").alias("block_col"))
+    positions = runs.select(
+        "file", "sheet", "block_col", F.posexplode(F.sequence(F.col("block_col"), F.col("block_col") + n - 1))
+    ).select("file", "sheet", "block_col", F.col("pos"), F.col("col"))
+    spread_cols = heads.where(F.col("name").isin(*names)).groupBy("file", "sheet").pivot("name", list(names)).agg(
+        F.min("col")
+    )
+    complete = F.lit(True)
+    for name in names:
+        complete = complete & F.col(name).isNotNull()
+    fallback = spread_cols.where(complete).join(runs.select("file", "sheet").distinct(), ["file", "sheet"], "left_anti")
+    fallback_pos = fallback.select(
+        "file", "sheet", F.least(*[F.col(x) for x in names]).alias("block_col"),
+        F.posexplode(F.array(*[F.col(x) for x in names])),
+    ).select("file", "sheet", "block_col", F.col("pos"), F.col("col"))
+    blocks = positions.unionByName(fallback_pos)
+    ranked = blocks.select(
+        "*", F.dense_rank().over(Window.partitionBy("file", "sheet").orderBy("block_col")).alias("bloco")
+    )
+    body = cells.where(F.col("kind") != "file_error").join(header_rows, ["file", "sheet"]).where(
+        F.col("row") > F.col("header_row")
+    ).select("file", "sheet", "row", "col", "kind", "text")
+    placed = body.join(ranked, ["file", "sheet", "col"])
+    return _wide(placed, ["file", "sheet", "bloco", "block_col", "row"], n)
+
+
+def range_block(
+    cells: DataFrame,
+    first_row: int,
+    first_col: int,
+    last_col: int,
+    last_row: int | None = None,
+    sheet: str | None = None,
+) -> DataFrame:
+    """The cells of a fixed rectangle (0-based, bounds inclusive) as (file, sheet, row, v0 .. vk).
+
+    ``last_row`` None runs to the end of the sheet, so no line is cut off by a
+    fixed bound. ``sheet`` picks a sheet by name. All-blank rows are dropped.
+    """
+    inside = (F.col("row") >= first_row) & F.col("col").between(first_col, last_col)
+    if last_row is not None:
+        inside = inside & (F.col("row") <= last_row)
+    if sheet is not None:
+        inside = inside & (F.col("sheet") == sheet)
+    body = cells.where((F.col("kind") != "file_error") & inside).select(
+        "file", "sheet", "row", (F.col("col") - first_col).alias("pos"), "kind", "text"
+    )
+    return _wide(body, ["file", "sheet", "row"], last_col - first_col + 1)
+
+
+def headed_range(rows: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Name a :func:`range_block` table by its first row.
+
+    ``mapping`` maps an output column to the exact (stripped) header text of the
+    range's first row; the leftmost match wins and a missing header gives null.
+    Returns (file, sheet, row, *outputs) for the rows below the header.
+    """
+    first = rows.groupBy("file", "sheet").agg(F.min("row").alias("header_row"))
+    width = len([c for c in rows.columns if re.fullmatch(r"v[0-9]+", c)])
+    heads = rows.join(first.withColumnRenamed("header_row", "row"), ["file", "sheet", "row"]).select(
+        "file", "sheet", F.array(*[strip_ws(F.col(f"v{i}")) for i in range(width)]).alias("_h")
+    )
+    body = rows.join(first, ["file", "sheet"]).where(F.col("row") > F.col("header_row")).join(heads, ["file", "sheet"])
+    values = F.array(*[F.col(f"v{i}") for i in range(width)])
+    cols = [
+        F.try_element_at(values, F.nullif(F.array_position(F.col("_h"), F.lit(text)).cast("int"), F.lit(0))).alias(out)
+        for out, text in mapping.items()
+    ]
+    return body.select("file", "sheet", "row", *cols)

@@ -1,19 +1,42 @@
 """Staging inputs read from spreadsheet workbooks instead of Parquet extracts.
 
-The promoter roster arrives as one workbook per site whose header sits a few
-lines down. The header row of each sheet is the first of the top 30 rows that
-names a route (ROTA) and a site (CENTRO or UNIDADE); sheets without one are
-skipped. Columns are matched by normalized header name, the first listed alias
-winning, and the result has the raw roster columns, so
-:func:`payline.staging.tables.stage_route_roster` stages it unchanged.
+Each reader returns the raw columns of the matching Parquet extract, so the
+staging jobs of :mod:`payline.staging.tables` run on it unchanged:
+
+- promoter roster: one workbook per site whose header sits a few lines down;
+  the header row is the first of the top 30 rows naming ROTA and CENTRO or
+  UNIDADE, and columns are matched by normalized name (first alias wins);
+- route adherence: the header is row 2 when it names CENTRO, CHAVE, ROTA and
+  two '%' columns (the second becomes '%_1'), else the first such row of the
+  top 30, else row 0;
+- route weights: side-by-side TIPO_ROTA, KPI, PESO blocks under the first
+  header row naming any of them, stacked left block first;
+- promoter payout ladder: the four columns under the label
+  'PROMOTOR / SUP. MERCHANDISING', below its DE / PARA header;
+- supervisor roster, supervisor weights and supervisor ladder: fixed column
+  ranges of named sheets, each running to the end of the sheet.
+
+``row_no`` is the workbook's own line-number column (LINHA) when it has one;
+otherwise lines are ordered by file path, block and row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payline.sources.workbook import header_cells, named_columns, sheet_rows, workbook_cells
+from payline.sources.workbook import (
+    anchor_cells,
+    anchored_block,
+    detect_header_rows,
+    header_cells,
+    headed_range,
+    named_columns,
+    range_block,
+    repeated_blocks,
+    sheet_rows,
+    workbook_cells,
+)
 
 # Normalized header names accepted for each raw roster column, first match wins.
 ROSTER_ALIASES = {
@@ -43,6 +66,25 @@ def roster_header_rows(cells: DataFrame, max_scan_rows: int = 30) -> DataFrame:
     return names.where(hit).groupBy("file", "sheet").agg(F.min("row").alias("header_row"))
 
 
+def _file_rank(table: DataFrame) -> DataFrame:
+    """``table`` with ``_file_rank``, the 1-based rank of its file path (one row per file is ranked)."""
+    files = table.select("file").distinct()
+    ranks = files.select("file", F.dense_rank().over(Window.orderBy("file")).alias("_file_rank"))
+    return table.join(F.broadcast(ranks), "file")
+
+
+def _line_number(line: Column | None, *order: Column) -> Column:
+    """The workbook's own line number when filled, else a number ordered by file, then ``order``."""
+    derived = F.col("_file_rank").cast("long") * F.lit(10**12)
+    scale = 1
+    for part in reversed(order):
+        derived = derived + part.cast("long") * F.lit(scale)
+        scale *= 10**6
+    if line is None:
+        return derived
+    return F.coalesce(line.try_cast("double").cast("long"), derived)
+
+
 def roster_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The raw roster columns read from every roster workbook under ``folder``.
 
@@ -52,11 +94,155 @@ def roster_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     cells = workbook_cells(spark, folder)
     rows = sheet_rows(cells, roster_header_rows(cells))
     mapping = {**ROSTER_ALIASES, "_line": LINE_ALIASES}
-    table = named_columns(rows, mapping)
-    files = table.select("file").distinct()
-    file_rank = files.select("file", F.dense_rank().over(Window.orderBy("file")).alias("_file_rank"))
-    ordered = table.join(F.broadcast(file_rank), "file")
-    row_no = F.coalesce(
-        F.col("_line").try_cast("double").cast("long"), F.col("_file_rank") * F.lit(10_000_000) + F.col("row")
+    table = _file_rank(named_columns(rows, mapping))
+    return table.select(_line_number(F.col("_line"), F.col("row")).alias("row_no"), *ROSTER_ALIASES.keys())
+
+
+# Route adherence ---------------------------------------------------------------------
+
+# Normalized header names of the adherence columns; '%' is the supervisor's
+# adherence and the second '%' (named '%_1') the route's.
+ADHERENCE_ALIASES = {
+    "centro": ["CENTRO"],
+    "rota": ["ROTA"],
+    "chave": ["CHAVE"],
+    "supervisor_descricao": ["SUPERVISOR_DESCRICAO"],
+    "pct": ["%"],
+    "pct_1": ["%_1"],
+}
+ADHERENCE_PREFERRED_ROW = 2
+
+
+def adherence_header_rows(cells: DataFrame, max_scan_rows: int = 30) -> DataFrame:
+    """Per first sheet: row 2 if it holds the adherence header, else the first top row that does, else 0."""
+    first_sheets = cells.where((F.col("sheet_idx") == 0) & (F.col("kind") != "file_error"))
+    names = header_cells(first_sheets.where(F.col("row") < max_scan_rows)).groupBy("file", "sheet", "row").agg(
+        F.collect_set("name").alias("names")
+    )
+    hit = F.array_contains("names", "%_1")
+    for base in ("CENTRO", "CHAVE", "ROTA"):
+        hit = hit & F.array_contains("names", base)
+    found = names.where(hit).groupBy("file", "sheet").agg(
+        F.max(F.col("row") == ADHERENCE_PREFERRED_ROW).alias("_preferred"), F.min("row").alias("_first")
+    )
+    sheets = first_sheets.select("file", "sheet").distinct()
+    header = F.when(F.col("_preferred"), F.lit(ADHERENCE_PREFERRED_ROW).cast("long")).otherwise(
+        F.coalesce(F.col("_first"), F.lit(0).cast("long"))
+    )
+    return sheets.join(found, ["file", "sheet"], "left").select("file", "sheet", header.alias("header_row"))
+
+
+def adherence_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw adherence columns read from the first sheet of every adherence workbook under ``folder``."""
+    cells = workbook_cells(spark, folder)
+    rows = sheet_rows(cells, adherence_header_rows(cells))
+    table = _file_rank(named_columns(rows, {**ADHERENCE_ALIASES, "_line": LINE_ALIASES}))
+    return table.select(_line_number(F.col("_line"), F.col("row")).alias("row_no"), *ADHERENCE_ALIASES.keys())
+
+
+# Route weights -----------------------------------------------------------------------
+
+WEIGHT_BLOCK = ("TIPO_ROTA", "KPI", "PESO")
+
+
+def route_weights_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw weight rows (row_no, bloco, tipo_rota, kpi, peso) of every block of every weights workbook."""
+    cells = workbook_cells(spark, folder).where(F.col("sheet_idx") == 0)
+    heads = detect_header_rows(cells, WEIGHT_BLOCK, default_row=0)
+    blocks = _file_rank(repeated_blocks(cells, heads, WEIGHT_BLOCK))
+    return blocks.select(
+        _line_number(None, F.col("block_col"), F.col("row")).alias("row_no"),
+        F.col("bloco").cast("int").alias("bloco"),
+        F.col("v0").alias("tipo_rota"), F.col("v1").alias("kpi"), F.col("v2").alias("peso"),
+    )
+
+
+# Payout ladders ----------------------------------------------------------------------
+
+PROMOTER_LADDER_LABEL = "PROMOTOR / SUP. MERCHANDISING"
+SUPERVISOR_LADDER_LABEL = "SUPERVISOR DE VENDAS"
+LADDER_COLUMNS = ("faixa_de", "faixa_ate", "acelerado", "ganha")
+
+
+def promoter_ladder_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw promoter tiers: the four columns under the promoter plan label of each ladder workbook.
+
+    The label is the first cell (row-major) containing PROMOTOR and
+    MERCHANDISING; a sheet without it contributes no tiers.
+    """
+    cells = workbook_cells(spark, folder)
+    block = _file_rank(anchored_block(cells, anchor_cells(cells, ("PROMOTOR", "MERCHANDISING")), len(LADDER_COLUMNS)))
+    return block.select(
+        _line_number(None, F.col("row")).alias("row_no"), F.lit(PROMOTER_LADDER_LABEL).alias("plano"),
+        *[F.col(f"v{i}").alias(name) for i, name in enumerate(LADDER_COLUMNS)],
+    )
+
+
+def supervisor_ladder_from_workbooks(
+    spark: SparkSession, folder: str, sheet: str = "Escalonada", first_row: int = 3, first_col: int = 1,
+    last_row: int | None = None,
+) -> DataFrame:
+    """Raw supervisor tiers: from, to, accelerated and payout in a fixed range (default B4:E, to the end)."""
+    cells = workbook_cells(spark, folder)
+    block = _file_rank(range_block(cells, first_row, first_col, first_col + 3, last_row=last_row, sheet=sheet))
+    return block.select(
+        _line_number(None, F.col("row")).alias("row_no"), F.lit(SUPERVISOR_LADDER_LABEL).alias("plano"),
+        *[F.col(f"v{i}").alias(name) for i, name in enumerate(LADDER_COLUMNS)],
+    )
+
+
+def ladder_from_workbooks(spark: SparkSession, promoter_folder: str, supervisor_folder: str) -> DataFrame:
+    """Both plans' raw tiers; promoter lines come first."""
+    promoter = promoter_ladder_from_workbooks(spark, promoter_folder)
+    supervisor = supervisor_ladder_from_workbooks(spark, supervisor_folder).withColumn(
+        "row_no", F.col("row_no") + F.lit(10**15)
+    )
+    return promoter.unionByName(supervisor)
+
+
+# Supervisor roster and weights -----------------------------------------------------------
+
+SUPERVISOR_SHEET = "Estrutura Supervisor Vendas"
+# Raw supervisor roster column -> the exact header text of the roster range B:Y.
+# The KPI target/actual pairs carry the workbook's numbered META/REAL names.
+SUPERVISOR_HEADERS = {
+    "uf": "UF", "gerencia": "Gerência", "supervisao": "Supervisão", "centro": "Centro",
+    "matricula": "Matrícula", "nome": "Nome", "cargo": "Cargo", "chave": "CHAVE", "chave2": "CHAVE2",
+    "meta_mko": "META", "real_mko": "REAL", "meta_mkr": "META3", "real_mkr": "REAL4",
+    "meta_mkd": "META7", "real_mkd": "REAL8", "meta_mcn": "META2", "real_mcn": "REAL3",
+    "meta_red": "META4", "real_red": "REAL5", "meta_frd": "META6", "real_frd": "REAL7",
+    "meta_efv": "META8", "real_efv": "REAL9",
+}
+SUPERVISOR_WEIGHTS_SHEET = "Apoio Sup. Vendas"
+
+
+def supervisor_roster_from_workbooks(
+    spark: SparkSession, folder: str, sheet: str = SUPERVISOR_SHEET, first_row: int = 2, first_col: int = 1,
+    last_col: int = 24, last_row: int | None = None,
+) -> DataFrame:
+    """Raw supervisor roster columns from the range B3:Y of each roster workbook, header first.
+
+    The range runs to the end of the sheet unless ``last_row`` is given, so a
+    roster longer than the legacy 423 lines is read whole.
+    """
+    cells = workbook_cells(spark, folder)
+    rows = headed_range(
+        range_block(cells, first_row, first_col, last_col, last_row=last_row, sheet=sheet),
+        {**SUPERVISOR_HEADERS, "_line": "LINHA"},
+    )
+    table = _file_rank(rows)
+    return table.select(_line_number(F.col("_line"), F.col("row")).alias("row_no"), *SUPERVISOR_HEADERS.keys())
+
+
+def supervisor_weights_from_workbooks(
+    spark: SparkSession, folder: str, sheet: str = SUPERVISOR_WEIGHTS_SHEET, first_row: int = 1,
+    first_col: int = 13, last_row: int | None = None,
+) -> DataFrame:
+    """Raw supervisor weights (key, type, KPI, weight) from the range N2:Q, to the end of the sheet."""
+    cells = workbook_cells(spark, folder)
+    block = _file_rank(range_block(cells, first_row, first_col, first_col + 3, last_row=last_row, sheet=sheet))
+    return block.select(
+        _line_number(None, F.col("row")).alias("row_no"),
+        F.col("v0").alias("chave"), F.col("v1").alias("tipo_supervisor"), F.col("v2").alias("kpi"),
+        F.col("v3").alias("peso"),
     )
-    return ordered.select(row_no.alias("row_no"), *ROSTER_ALIASES.keys())

@@ -1,0 +1,106 @@
+"""Locating blocks inside decoded sheets: anchors, side-by-side blocks, fixed ranges, adherence headers.
+
+The cell tables are built by hand; their texts are made up for the tests.
+"""
+
+from payline.sources.workbook import (
+    CELL_SCHEMA,
+    anchor_cells,
+    anchored_block,
+    headed_range,
+    range_block,
+    repeated_blocks,
+)
+from payline.staging.workbooks import adherence_header_rows
+
+
+def cells(spark, grid, file="f.xlsx", sheet="S", sheet_idx=0):
+    """Cell rows of a {(row, col): text} grid; numbers are stored as number cells."""
+    out = []
+    for (r, c), v in grid.items():
+        if isinstance(v, (int, float)):
+            out.append((file, sheet, sheet_idx, r, c, "number", str(v), float(v)))
+        else:
+            out.append((file, sheet, sheet_idx, r, c, "text", v, None))
+    return spark.createDataFrame(out, CELL_SCHEMA)
+
+
+def grid_of(rows, top=0, left=0):
+    return {(top + r, left + c): v for r, line in enumerate(rows) for c, v in enumerate(line) if v is not None}
+
+
+def test_anchor_is_first_cell_in_row_major_order_with_every_word(spark):
+    g = {(1, 5): "Promotor / Sup. Merchandising", (1, 2): "PROMOTOR", (3, 0): "promotor merchandising"}
+    got = anchor_cells(cells(spark, g), ("PROMOTOR", "MERCHANDISING")).collect()
+    assert [(r.anchor_row, r.anchor_col) for r in got] == [(1, 5)]
+
+
+def test_anchored_block_finds_header_and_runs_to_sheet_end(spark):
+    g = grid_of([
+        ["Tabela"],
+        [None, "PROMOTOR / SUP. MERCHANDISING", None, None, None, None, None, "OUTRO"],
+        [],
+        [None, "De", "Para", "Acelerado", "Ganha", None, None, "DE", "PARA"],
+        [None, 0, 0.7, None, 0, None, None, 9, 9],
+        [],
+        [None, "0,71", "0,8", "0.55", "50%", "fora", None, 9, 9],
+    ])
+    c = cells(spark, g)
+    got = anchored_block(c, anchor_cells(c, ("PROMOTOR", "MERCHANDISING")), 4).orderBy("row").collect()
+    assert [(r.row, r.v0, r.v1, r.v2, r.v3) for r in got] == [
+        (4, "0", "0.7", None, "0"), (6, "0,71", "0,8", "0.55", "50%"),
+    ]
+
+
+def test_anchored_block_defaults_to_the_row_under_the_anchor(spark):
+    g = grid_of([["PROMOTOR MERCHANDISING"], ["a", "b"], ["c", "d"]])
+    c = cells(spark, g)
+    got = anchored_block(c, anchor_cells(c, ("PROMOTOR", "MERCHANDISING")), 2).collect()
+    assert [(r.row, r.v0, r.v1) for r in got] == [(2, "c", "d")]
+
+
+def test_repeated_blocks_stack_adjacent_triples_left_first(spark):
+    g = grid_of([
+        ["Pesos"],
+        ["Tipo Rota", "KPI", "Peso", None, "TIPO_ROTA", "KPI", "PESO", "TIPO_ROTA", "PESO", "KPI"],
+        ["PA", "RED", "0,8", None, "PC", "RED", 1],
+        ["PA", "OOS", "0,2"],
+    ])
+    c = cells(spark, g)
+    heads = spark.createDataFrame([("f.xlsx", "S", 1)], "file string, sheet string, header_row long")
+    got = repeated_blocks(c, heads, ("TIPO_ROTA", "KPI", "PESO")).orderBy("bloco", "row").collect()
+    assert [(r.bloco, r.block_col, r.row, r.v0, r.v1, r.v2) for r in got] == [
+        (1, 0, 2, "PA", "RED", "0,8"), (1, 0, 3, "PA", "OOS", "0,2"), (2, 4, 2, "PC", "RED", "1"),
+    ]
+
+
+def test_repeated_blocks_fall_back_to_scattered_columns(spark):
+    g = grid_of([["PESO", "X", "TIPO_ROTA", "KPI"], ["0,5", "y", "PB", "RED"]])
+    c = cells(spark, g)
+    heads = spark.createDataFrame([("f.xlsx", "S", 0)], "file string, sheet string, header_row long")
+    got = repeated_blocks(c, heads, ("TIPO_ROTA", "KPI", "PESO")).collect()
+    assert [(r.bloco, r.v0, r.v1, r.v2) for r in got] == [(1, "PB", "RED", "0,5")]
+
+
+def test_range_runs_to_sheet_end_unless_bounded(spark):
+    g = grid_of([["skip", "x"], [None, "CHAVE", "TIPO", "KPI"]] + [[None, f"K{i}", "", "RED"] for i in range(30)])
+    c = cells(spark, g).unionByName(cells(spark, {(5, 1): "other sheet"}, sheet="Outra", sheet_idx=1))
+    whole = range_block(c, 2, 1, 3, sheet="S")
+    assert whole.count() == 30
+    assert range_block(c, 2, 1, 3, last_row=11, sheet="S").count() == 10
+
+
+def test_headed_range_maps_exact_headers_leftmost_first(spark):
+    g = grid_of([["Centro", "META", "REAL", "META", "Matrícula"], ["BDPO", "0,9", "1", "0,5", "RV01"]], top=2, left=1)
+    rows = range_block(cells(spark, g), 2, 1, 6)
+    got = headed_range(rows, {"centro": "Centro", "meta": "META", "matricula": "Matrícula", "cargo": "Cargo"}).collect()
+    assert [(r.row, r.centro, r.meta, r.matricula, r.cargo) for r in got] == [(3, "BDPO", "0,9", "RV01", None)]
+
+
+def test_adherence_header_prefers_row_two(spark):
+    header = ["CENTRO", "ROTA", "CHAVE", "%", "%"]
+    preferred = cells(spark, grid_of([header, ["x"], header]), file="a.xlsx")
+    scanned = cells(spark, grid_of([["t"], ["t"], ["t"], ["t"], header]), file="b.xlsx")
+    missing = cells(spark, grid_of([["CENTRO", "ROTA", "%"]]), file="c.xlsx")
+    got = adherence_header_rows(preferred.unionByName(scanned).unionByName(missing)).collect()
+    assert sorted((r.file, r.header_row) for r in got) == [("a.xlsx", 2), ("b.xlsx", 4), ("c.xlsx", 0)]
