@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from payline import staging
-from payline.operators.relational import spread
+from payline.operators.relational import materialize, spread
 from payline.plans import developer, promoter, supervisor
 from payline.reconcile import answer_keys, promoter as promoter_rc, supervisor as supervisor_rc
 from payline.sources.tables import read_table
@@ -30,6 +30,18 @@ class MonthlyClose:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
+    def pin(self, *names: str) -> MonthlyClose:
+        """Checkpoint the named results, in order, so later results and jobs read them back.
+
+        Each is written to the session's checkpoint directory (shared storage
+        that survives lost executors); results built from a pinned one read the
+        checkpoint instead of recomputing its lineage. Without a checkpoint
+        directory nothing changes.
+        """
+        for name in names:
+            self.__dict__[name] = materialize(getattr(self, name))
+        return self
+
     # Staged tables -------------------------------------------------------
     @cached_property
     def targets(self) -> DataFrame:
@@ -45,19 +57,19 @@ class MonthlyClose:
 
     @cached_property
     def agents(self) -> DataFrame:
-        return staging.stage_agents(self.raw("field_agents"))
+        return staging.stage_agents(spread(self.raw("field_agents")))
 
     @cached_property
     def roster_rows(self) -> DataFrame:
-        return staging.route_roster_rows(self.raw("route_roster"))
+        return staging.route_roster_rows(spread(self.raw("route_roster")))
 
     @cached_property
     def roster(self) -> DataFrame:
-        return staging.stage_route_roster(self.raw("route_roster"))
+        return staging.stage_route_roster(spread(self.raw("route_roster")))
 
     @cached_property
     def adherence(self) -> DataFrame:
-        return staging.stage_adherence(self.raw("route_adherence"))
+        return staging.stage_adherence(spread(self.raw("route_adherence")))
 
     @cached_property
     def route_weights(self) -> DataFrame:

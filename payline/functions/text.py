@@ -269,6 +269,30 @@ def clean_route(rota: Column | str, centro: Column) -> Column:
     return route_without_site(route_without_prefix(clean_text(rota)), centro)
 
 
+def bound_once(value: Column, body) -> Column:
+    """``body(v)`` where ``v`` is ``value`` evaluated once per row.
+
+    The optimizer inlines a projected expression wherever it is used, for
+    instance into a filter pushed below the projection that defines it; a rule
+    that refers to its input several times would then repeat all the work
+    behind that input. Binding the input as a lambda variable keeps it a single
+    evaluation however the expression is moved.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def clean_route_once(stripped_rota: Column, centro: Column) -> Column:
+    """:func:`clean_route` of an already cleaned route label, each step evaluated once per row."""
+    return bound_once(
+        route_without_prefix(stripped_rota),
+        lambda r: bound_once(
+            F.when(F.coalesce(r.endswith(centro), F.lit(False)), r.substr(F.lit(1), F.length(r) - F.length(centro)))
+            .otherwise(r),
+            lambda cut: bound_once(strip_ws(cut), lambda t: F.when((F.length(t) > 0) & (t != F.lit("ROTA")), t)),
+        ),
+    )
+
+
 def adherence_status(v: Column) -> Column:
     """Quality grade of an adherence fraction."""
     return (

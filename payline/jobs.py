@@ -17,7 +17,6 @@ from payline.close import MonthlyClose
 from payline.functions.text import clean_columns
 from payline.plans import developer, promoter, supervisor
 from payline.reconcile import promoter as promoter_rc, supervisor as supervisor_rc
-from payline.operators.relational import materialize
 from payline.reconcile.trace import entity_trace as trace_sections
 from payline.sources.tables import REQUIRED_COLUMNS, read_table, schema_violations
 from payline.staging.tables import ROUTE_ROSTER_COLUMNS
@@ -292,11 +291,11 @@ def entity_trace_of(close: MonthlyClose, keys: DataFrame) -> DataFrame:
 
 def entity_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stage's rows for each route whose score differs from the legacy result."""
-    close = MonthlyClose(spark, base_dir)
+    close = MonthlyClose(spark, base_dir).pin("promoter_scored", "promoter_compared")
     keys = close.promoter_compared.where(F.col("StatusComparacao") == promoter_rc.DIFFERENT).select(
         "ChaveCentroRota"
     )
-    return entity_trace_of(close, materialize(keys))
+    return entity_trace_of(close, keys)
 
 
 def answer_key_layout(spark: SparkSession, base_dir: str) -> DataFrame:

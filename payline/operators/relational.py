@@ -8,6 +8,8 @@ shuffle, so a key holding a large share of the rows never lands whole in one tas
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -215,16 +217,18 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small intermediate reused several times in one plan.
+    """Cut the lineage of an intermediate reused several times: write it once, read it back.
 
-    Writes a reliable checkpoint to the session's checkpoint directory (shared
-    storage that survives the loss of executors). Without a checkpoint
+    The table is written as Parquet under the session's checkpoint directory
+    (``spark.checkpoint.dir``: shared storage that survives the loss of
+    executors) and read back, so it is computed exactly once; an RDD checkpoint
+    of an unpersisted plan would compute it twice. Without a checkpoint
     directory the frame is returned as it is and recomputed where used.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        directory = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not directory:
-            return df
-        sc.setCheckpointDir(directory)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    directory = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not directory:
+        return df
+    path = f"{directory.rstrip('/')}/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -21,8 +21,7 @@ from payline.functions.text import (
     kpi_weight_key,
     route_key,
     route_type,
-    route_without_prefix,
-    route_without_site,
+    clean_route_once,
     supervisor_type,
 )
 from payline.operators.relational import keep_first
@@ -174,8 +173,7 @@ def stage_adherence(raw: DataFrame) -> DataFrame:
         text={"Centro": "centro", "_rota": "rota", "SupervisorDescricao": "supervisor_descricao"},
         numbers={"AderenciaRED": "pct_1", "AderenciaSupervisor": "pct"},
     )
-    no_prefix = c.select("*", route_without_prefix(F.col("_rota")).alias("_rota1"))
-    routed = no_prefix.select("*", route_without_site(F.col("_rota1"), F.col("Centro")).alias("Rota"))
+    routed = c.select("*", clean_route_once(F.col("_rota"), F.col("Centro")).alias("Rota"))
     red = F.col("AderenciaRED")
     rows = routed.where(
         F.col("Centro").isNotNull() & F.col("Rota").isNotNull() & (F.col("Centro") != "CENTRO")
