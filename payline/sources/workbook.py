@@ -467,3 +467,38 @@ def headed_range(rows: DataFrame, mapping: dict[str, str]) -> DataFrame:
         for out, text in mapping.items()
     ]
     return body.select("file", "sheet", "row", *cols)
+
+
+# Column mapping by header alias or position ---------------------------------------------------
+
+def column_mapping(cells: DataFrame, header_rows: DataFrame, aliases: dict[str, Sequence[str]]) -> DataFrame:
+    """(file, sheet, target, col): each target's leftmost header cell whose normalized name is an alias."""
+    spark = cells.sparkSession
+    alias_df = F.broadcast(spark.createDataFrame(
+        [(target, a) for target, names in aliases.items() for a in names], "target string, name string"
+    ))
+    heads = cells.where(F.col("kind") == "text").join(
+        header_rows.withColumnRenamed("header_row", "row"), ["file", "sheet", "row"]
+    ).select("file", "sheet", "col", normalized_header(F.col("text")).alias("name"))
+    return heads.join(alias_df, "name").groupBy("file", "sheet", "target").agg(F.min("col").alias("col"))
+
+
+def sheet_widths(cells: DataFrame) -> DataFrame:
+    """(file, sheet, width): number of columns of each sheet, as far as any stored cell reaches."""
+    ok = cells.where(F.col("kind") != "file_error")
+    return ok.groupBy("file", "sheet").agg((F.max("col") + 1).alias("width"))
+
+
+def mapped_rows(cells: DataFrame, header_rows: DataFrame, mapping: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Body rows under each sheet's header as (file, sheet, row, *targets), each target read from the
+    column ``mapping`` gives it (null when it has none). All-blank rows are dropped."""
+    body = cells.where(F.col("kind") != "file_error").alias("b").join(header_rows.alias("h"), ["file", "sheet"]).where(
+        F.col("b.row") > F.col("h.header_row")
+    ).select("file", "sheet", F.col("b.row").alias("row"), "col", "kind", "text")
+    placed = body.join(mapping, ["file", "sheet", "col"])
+    value = _cell_value()
+    rows = placed.groupBy("file", "sheet", "row").agg(
+        *[F.max(F.when(F.col("target") == t, value)).alias(t) for t in targets],
+        F.count_if(F.coalesce(strip_ws(value), F.lit("")) != "").alias("_filled"),
+    )
+    return rows.where(F.col("_filled") > 0).drop("_filled")

@@ -29,28 +29,39 @@ from payline.sources.workbook import (
     anchor_cells,
     anchored_block,
     detect_header_rows,
+    column_mapping,
     header_cells,
     headed_range,
+    mapped_rows,
     named_columns,
     range_block,
     repeated_blocks,
     sheet_rows,
+    sheet_widths,
     workbook_cells,
 )
 
-# Normalized header names accepted for each raw roster column, first match wins.
+# Normalized header names accepted for each raw roster column; the leftmost
+# header cell holding any of a column's names is used.
 ROSTER_ALIASES = {
     "uf": ["UF"],
-    "gerencia": ["GERENCIA"],
-    "supervisor": ["SUPERVISOR"],
+    "gerencia": ["GERENCIA", "GERENCIA_REGIONAL", "GERENCIA_DE_VENDAS"],
+    "supervisor": ["SUPERVISOR", "SUPERVISOR_DESCRICAO"],
     "rota": ["ROTA"],
-    "unidade": ["UNIDADE", "CENTRO"],
-    "chave": ["CHAVE"],
-    "meta_red": ["META_RED"],
-    "real_red": ["REAL_RED"],
-    "meta_rpt": ["META_RPT", "META2"],
-    "real_rpt": ["REAL_RPT", "REAL2"],
+    "unidade": ["CENTRO", "UNIDADE"],
+    "chave": ["CHAVE", "CHAVECENTROROTA", "CHAVE_CENTRO_ROTA"],
+    "meta_red": ["META_RED", "METARED"],
+    "real_red": ["REAL_RED", "REALIZADO_RED", "REALRED", "REALIZADORED"],
+    "meta_rpt": ["META_RPT", "METARPT", "META2"],
+    "real_rpt": ["REAL_RPT", "REALIZADO_RPT", "REALRPT", "REALIZADORPT", "REAL2"],
+}
+# Fixed 0-based positions of the official roster layout. A sheet wider than the
+# last of them takes unmatched key and measure columns from these positions,
+# and takes all of them from here when ROTA or the site is not named.
+ROSTER_POSITIONS = {
+    "rota": 4, "unidade": 5, "chave": 11, "meta_red": 12, "real_red": 13, "meta_rpt": 14, "real_rpt": 15,
 }
+ROSTER_PARTIAL_POSITIONS = ("chave", "meta_red", "real_red", "meta_rpt", "real_rpt")
 # A column carrying the extract's own line number, when the workbook has one.
 LINE_ALIASES = ["LINHA", "ROW_NO"]
 
@@ -85,6 +96,39 @@ def _line_number(line: Column | None, *order: Column) -> Column:
     return F.coalesce(line.try_cast("double").cast("long"), derived)
 
 
+def roster_columns(cells: DataFrame, header_rows: DataFrame) -> DataFrame:
+    """(file, sheet, target, col) of every raw roster column, by alias or official position.
+
+    Each column takes its leftmost alias. In a sheet with more columns than the
+    last official position, the key and measures without an alias take their
+    positions, and when ROTA or the site has no alias every positional column
+    does. A sheet that still lacks ROTA or the site gives no mapping, so no rows.
+    """
+    by_alias = column_mapping(cells, header_rows, {**ROSTER_ALIASES, "_line": LINE_ALIASES})
+    widths = sheet_widths(cells)
+    named = by_alias.groupBy("file", "sheet").agg(
+        F.count_if(F.col("target").isin("rota", "unidade")).alias("_named_keys")
+    )
+    sheets = header_rows.select("file", "sheet").join(widths, ["file", "sheet"]).join(named, ["file", "sheet"], "left")
+    wide = F.col("width") > max(ROSTER_POSITIONS.values())
+    all_positional = wide & (F.coalesce(F.col("_named_keys"), F.lit(0)) < 2)
+    positions = F.array(*[
+        F.struct(F.lit(t).alias("target"), F.lit(p).alias("col"), F.lit(t in ROSTER_PARTIAL_POSITIONS).alias("partial"))
+        for t, p in ROSTER_POSITIONS.items()
+    ])
+    positional = sheets.where(wide).select("file", "sheet", all_positional.alias("_forced"), F.inline(positions)).where(
+        F.col("_forced") | F.col("partial")
+    )
+    candidates = by_alias.select("file", "sheet", "target", "col", F.lit(1).alias("_rank")).unionByName(
+        positional.select("file", "sheet", "target", "col", F.when(F.col("_forced"), 0).otherwise(2).alias("_rank"))
+    )
+    chosen = candidates.groupBy("file", "sheet", "target").agg(F.min_by("col", "_rank").alias("col"))
+    complete = chosen.groupBy("file", "sheet").agg(
+        F.count_if(F.col("target").isin("rota", "unidade")).alias("_keys")
+    ).where(F.col("_keys") == 2).select("file", "sheet")
+    return chosen.join(complete, ["file", "sheet"], "left_semi")
+
+
 def roster_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The raw roster columns read from every roster workbook under ``folder``.
 
@@ -92,9 +136,9 @@ def roster_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     ordered by file path, sheet position and row.
     """
     cells = workbook_cells(spark, folder)
-    rows = sheet_rows(cells, roster_header_rows(cells))
-    mapping = {**ROSTER_ALIASES, "_line": LINE_ALIASES}
-    table = _file_rank(named_columns(rows, mapping))
+    heads = roster_header_rows(cells)
+    targets = [*ROSTER_ALIASES.keys(), "_line"]
+    table = _file_rank(mapped_rows(cells, heads, roster_columns(cells, heads), targets))
     return table.select(_line_number(F.col("_line"), F.col("row")).alias("row_no"), *ROSTER_ALIASES.keys())
 
 

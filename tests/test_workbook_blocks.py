@@ -104,3 +104,28 @@ def test_adherence_header_prefers_row_two(spark):
     missing = cells(spark, grid_of([["CENTRO", "ROTA", "%"]]), file="c.xlsx")
     got = adherence_header_rows(preferred.unionByName(scanned).unionByName(missing)).collect()
     assert sorted((r.file, r.header_row) for r in got) == [("a.xlsx", 2), ("b.xlsx", 4), ("c.xlsx", 0)]
+
+
+def test_roster_columns_by_alias_then_position(spark):
+    from payline.sources.workbook import mapped_rows
+    from payline.staging.workbooks import roster_columns
+
+    heads = spark.createDataFrame([("a.xlsx", "S", 0), ("b.xlsx", "S", 0), ("c.xlsx", "S", 0)],
+                                  "file string, sheet string, header_row long")
+    # a: named ROTA and CENTRO, 16 columns, key and measures unnamed -> taken by position
+    a = ["UF", "x", "x", "x", "Rota", "Centro", "x", "x", "x", "x", "Rota", "k", "mr", "rr", "mp", "rp"]
+    a_row = ["SP", None, None, None, "PA01", "ABCD", None, None, None, None, "ZZ", "ABCDPA01", "0,9", "1", "2%", "3%"]
+    # b: no ROTA header at all and 16 columns -> every positional column by position
+    b = ["c%d" % i for i in range(16)]
+    b_row = [None, None, None, None, "PB02", "EFGH", None, None, None, None, None, "EFGHPB02", "1", "2", "3", "4"]
+    # c: no ROTA header and only 6 columns -> no mapping, no rows
+    c = ["x", "x", "x", "x", "y", "CENTRO"]
+    c_row = ["1", "2", "3", "4", "PC03", "IJKL"]
+    grid = cells(spark, grid_of([a, a_row]), file="a.xlsx").unionByName(
+        cells(spark, grid_of([b, b_row]), file="b.xlsx")).unionByName(cells(spark, grid_of([c, c_row]), file="c.xlsx"))
+    targets = ["uf", "rota", "unidade", "chave", "meta_red", "real_red", "meta_rpt", "real_rpt"]
+    got = {r.file: r for r in mapped_rows(grid, heads, roster_columns(grid, heads), targets).collect()}
+    assert set(got) == {"a.xlsx", "b.xlsx"}
+    ra, rb = got["a.xlsx"], got["b.xlsx"]
+    assert (ra.uf, ra.rota, ra.unidade, ra.chave, ra.meta_red, ra.real_rpt) == ("SP", "PA01", "ABCD", "ABCDPA01", "0,9", "3%")
+    assert (rb.rota, rb.unidade, rb.chave, rb.real_rpt, rb.uf) == ("PB02", "EFGH", "EFGHPB02", "4", None)
