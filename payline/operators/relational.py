@@ -8,11 +8,12 @@ shuffle, so a key holding a large share of the rows never lands whole in one tas
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
-
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest side the jobs broadcast; the size is counted before the hint is given.
@@ -216,19 +217,26 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables, named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without the setting; it gets a new temporary folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="run-")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate reused several times: write it once, read it back.
 
-    The table is written as Parquet under the session's checkpoint directory
-    (``spark.checkpoint.dir``: shared storage that survives the loss of
-    executors) and read back, so it is computed exactly once; an RDD checkpoint
-    of an unpersisted plan would compute it twice. Without a checkpoint
-    directory the frame is returned as it is and recomputed where used.
+    The table is written as Parquet under :func:`scratch_root` and read back, so it is
+    computed exactly once and survives the loss of executors; an RDD checkpoint of an
+    unpersisted plan would compute it twice.
     """
-    spark = df.sparkSession
-    directory = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not directory:
-        return df
-    path = f"{directory.rstrip('/')}/materialized-{uuid.uuid4().hex}"
+    path = f"{scratch_root(df.sparkSession)}/materialized-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

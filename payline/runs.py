@@ -10,7 +10,6 @@ comparison instead of recomputing their lineage.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +17,13 @@ from pyspark.sql import functions as F
 
 from payline import staging
 from payline.close import MonthlyClose
-from payline.operators.relational import tagged_union
+from payline.operators.relational import scratch_root, tagged_union
 from payline.plans import promoter, supervisor
 from payline.reconcile import promoter as promoter_rc, supervisor as supervisor_rc
 from payline.reports.layout import answer_key_layout
 from payline.summaries import reports
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; a fresh local folder only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return root or tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run under :func:`scratch_root`."""
     return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex}")
