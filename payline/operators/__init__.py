@@ -1,7 +1,6 @@
 """Relational operators: first-row rules, lookups, presence joins, verdicts and metric rows."""
 
 from payline.operators.relational import (
-    broadcast_if_small,
     distribution_rows,
     first_values,
     keep_first,
@@ -10,11 +9,10 @@ from payline.operators.relational import (
     numeric_verdict,
     presence_join,
     tagged_union,
-    tier_lookup,
+    with_tier,
 )
 
 __all__ = [
-    "broadcast_if_small",
     "distribution_rows",
     "first_values",
     "keep_first",
@@ -23,5 +21,5 @@ __all__ = [
     "numeric_verdict",
     "presence_join",
     "tagged_union",
-    "tier_lookup",
+    "with_tier",
 ]

@@ -16,12 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest side the jobs broadcast; the size is counted before the hint is given.
-BROADCAST_MAX_ROWS = 100_000
-
-# Largest payout ladder turned into a literal lookup expression.
-LADDER_MAX_TIERS = 10_000
-
 
 def keep_first(
     df: DataFrame,
@@ -64,46 +58,31 @@ def first_values(
     return df.groupBy(*keys).agg(*aggs)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def tier_lookup(
-    total: Column,
+def with_tier(
+    df: DataFrame,
+    name: str,
+    total: str,
     ladder: DataFrame,
     threshold: str = "FaixaDe",
     payout: str = "EscalaAtingida",
     order: str = "row_no",
-    max_tiers: int = LADDER_MAX_TIERS,
-) -> Column:
-    """Backward as-of lookup: payout of the greatest threshold <= total.
+) -> DataFrame:
+    """Add ``name`` by a backward as-of lookup: payout of the greatest threshold <= total.
 
     Upper bounds of tiers are ignored, so a total in a gap or above the last
     tier takes the tier below. Null totals and totals below the first tier get
-    null. For equal thresholds the later ladder row wins. The ladder is a small
-    configuration table: its size is checked, then it becomes one CASE
-    expression evaluated in generated code, so no join or shuffle is needed.
+    null. For equal thresholds the later ladder row wins. The plan computes the
+    ladder once, as one sorted array that every row searches.
     """
-    rows = (
-        ladder.where(F.col(threshold).isNotNull())
-        .select(threshold, payout, order)
-        .limit(max_tiers + 1)
-        .collect()
+    tiers = ladder.where(F.col(threshold).isNotNull()).select(
+        F.struct(
+            F.col(threshold).cast("double").alias("from"), F.col(order).alias("row"), F.col(payout).cast("double").alias("payout")
+        ).alias("tier")
     )
-    if len(rows) > max_tiers:
-        raise ValueError(f"payout ladder has more than {max_tiers} tiers")
-    rows.sort(key=lambda r: (r[threshold], r[order]), reverse=True)
-    expr = None
-    for r in rows:
-        value = F.lit(r[payout]).cast("double")
-        cond = total >= F.lit(float(r[threshold]))
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr if expr is not None else F.lit(None).cast("double")
+    tiers = tiers.agg(F.sort_array(F.collect_list("tier")).alias("tiers")).scalar()
+    reached = F.filter("_tiers", lambda t: t["from"] <= F.col(total))
+    found = df.withColumn("_tiers", tiers).withColumn("_reached", reached)
+    return found.withColumn(name, F.get("_reached", F.size("_reached") - 1)["payout"]).drop("_tiers", "_reached")
 
 
 def presence_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -183,40 +162,17 @@ def key_overlap(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     return counts
 
 
-def literal_lookup(df: DataFrame, key: str, value: str, order: str = "row_no", max_rows: int = LADDER_MAX_TIERS):
-    """Turn a small configuration table into a map literal after checking its size.
+def map_lookup(df: DataFrame, key: str, value: str, order: str = "row_no"):
+    """Look up the value of the first row (lowest ``order``) with a key.
 
-    Returns ``(value_of, contains)``: functions of a key Column giving the value
-    of the first row (lowest ``order``) with that key, and whether any row has it.
-    The map is part of the plan, so every executor gets it without a join.
+    Returns ``(value_of, contains)``: functions of a key Column giving that value, and
+    whether any row has the key. The plan computes the table once, as one map.
     """
-    rows = df.where(F.col(key).isNotNull()).select(key, value, order).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"lookup table has more than {max_rows} rows")
-    first: dict = {}
-    for r in sorted(rows, key=lambda r: r[order]):
-        first.setdefault(r[key], r[value])
-    if not first:
-        return (lambda k: F.lit(None).cast("double")), (lambda k: F.lit(False))
-    entries = []
-    for k, v in first.items():
-        entries += [F.lit(k), F.lit(v).cast("double")]
-    mapping = F.create_map(*entries)
+    first = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min_by(F.col(value).cast("double"), order).alias("value"))
+    mapping = first.agg(F.map_from_entries(F.collect_list(F.struct(key, "value"))).alias("m")).scalar()
     return (lambda k: F.try_element_at(mapping, k)), (lambda k: F.coalesce(F.map_contains_key(mapping, k), F.lit(False)))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a poorly split input at least one partition per core.
-
-    A scan of a few large unsplittable files (one row group each) yields fewer
-    tasks than cores; the parse-heavy staging of such input is then spread
-    round-robin. Inputs that already split into enough partitions, as any large
-    table does, are returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, named by ``spark.checkpoint.dir``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payline.functions.scoring import ADHERENCE_GATE, null_skipping_sum, performance
-from payline.operators.relational import broadcast_if_small, first_values, keep_first
+from payline.operators.relational import first_values, keep_first
 
 KEY = "ChaveCentroRota"
 
@@ -43,7 +43,7 @@ CF_COMPUTED = "Calculado para diagnostico"
 
 def _first_actuals(population: DataFrame, actuals: DataFrame, kpis: Sequence[str]) -> DataFrame:
     """First staged actual row per population route and KPI (its value may be null)."""
-    keys = broadcast_if_small(population.select(KEY).distinct())
+    keys = population.select(KEY).distinct()
     rows = actuals.where(F.col("KPI").isin(*kpis)).join(keys, KEY, "left_semi")
     specs = [(f"_real{k}", F.col("REALIZADO"), F.col("KPI") == k, False) for k in kpis]
     return first_values(rows.select(KEY, "KPI", "REALIZADO", "row_no"), [KEY], specs)

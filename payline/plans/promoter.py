@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payline.functions.scoring import ADHERENCE_GATE, band, joined_notes, null_skipping_sum, performance
-from payline.operators.relational import broadcast_if_small, first_values, tier_lookup
+from payline.operators.relational import first_values, with_tier
 
 KEY = "ChaveCentroRota"
 
@@ -157,7 +157,7 @@ def score_promoters(base: DataFrame, adherence: DataFrame, weights: DataFrame, l
         c("AderenciaRED").alias("AderenciaREDOriginal"),
         "StatusAderenciaRED",
     )
-    w = broadcast_if_small(route_type_weights(weights))
+    w = route_type_weights(weights)
     s = base.join(adh, KEY, "left").join(w, "TipoRota", "left")
 
     adherence_v = c("AderenciaRED")
@@ -194,7 +194,7 @@ def score_promoters(base: DataFrame, adherence: DataFrame, weights: DataFrame, l
         null_skipping_sum([c("AtingimentoRED")])
     )
     s = s.withColumn("AtingimentoTotal", total)
-    s = s.withColumn("EscalaAtingida", tier_lookup(c("AtingimentoTotal"), ladder))
+    s = with_tier(s, "EscalaAtingida", "AtingimentoTotal", ladder)
     s = s.withColumn("StatusPerformance", band(c("AtingimentoTotal")))
     return s.withColumn("Diagnostico", promoter_diagnostics(s))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payline.functions.scoring import ADHERENCE_GATE, band, joined_notes, null_skipping_sum, performance
-from payline.operators.relational import broadcast_if_small, first_values, literal_lookup, tier_lookup
+from payline.operators.relational import first_values, map_lookup, with_tier
 from payline.staging.tables import SUPERVISOR_KPIS
 
 KEY = "ChaveSupervisor"
@@ -78,7 +78,7 @@ def supervisor_adherence(roster: DataFrame, adherence: DataFrame) -> DataFrame:
 def score_supervisors(roster: DataFrame, adherence: DataFrame, weights: DataFrame, ladder: DataFrame) -> DataFrame:
     """Score every staged supervisor on the seven KPIs."""
     c = F.col
-    weight_of, has_weight = literal_lookup(weights, "ChavePeso", "Peso")
+    weight_of, has_weight = map_lookup(weights, "ChavePeso", "Peso")
     adh = adherence.select(KEY, "AderenciaRED", "StatusAderenciaRED")
     s = roster.join(adh, KEY, "left")
     a = c("AderenciaRED")
@@ -114,7 +114,7 @@ def score_supervisors(roster: DataFrame, adherence: DataFrame, weights: DataFram
         joined_notes(notes, "; ").alias("Diagnostico"),
     ]
     scored = s.select(*cols)
-    scored = scored.withColumn("EscalaAtingida", tier_lookup(c("AtingimentoTotal"), ladder))
+    scored = with_tier(scored, "EscalaAtingida", "AtingimentoTotal", ladder)
     scored = scored.withColumn("StatusPerformance", band(c("AtingimentoTotal")))
     return scored.select(*SUPERVISOR_SCORECARD_COLUMNS)
 
@@ -142,7 +142,7 @@ def _route_facts(roster: DataFrame, facts: DataFrame, value: str) -> DataFrame:
     Facts are first narrowed to the supervisors' routes with a semi join, so only
     those rows are shuffled for the aggregation.
     """
-    routes = broadcast_if_small(
+    routes = (
         roster.where(F.col("ChaveRotaSup").isNotNull()).select(F.col("ChaveRotaSup").alias("ChaveCentroRota"))
         .distinct()
     )

@@ -156,15 +156,13 @@ def difference_type(compared: DataFrame, targets: DataFrame) -> DataFrame:
         .otherwise(F.lit(TYPE_UNCLASSIFIED))
     )
     diff = diff.withColumn("TipoDiferencaBase", base)
-    has_targets = targets.limit(1).count() > 0
-    if not has_targets:
-        return diff.withColumn("TipoDiferenca", c("TipoDiferencaBase"))
+    no_targets = targets.agg((F.count(F.lit(1)) == 0).alias("none")).scalar()
     presence = targets.where(c(KEY).isNotNull()).groupBy(KEY).agg(
         F.lit(True).alias("_tem_meta"), F.max(c("KPI") == "RPT").alias("_tem_rpt")
     )
     j = diff.join(presence, KEY, "left")
     refined = (
-        F.when(c("TipoDiferencaBase") == TYPE_NO_RPT_SOURCE, c("TipoDiferencaBase"))
+        F.when(no_targets | (c("TipoDiferencaBase") == TYPE_NO_RPT_SOURCE), c("TipoDiferencaBase"))
         .when(c("_tem_meta").isNull(), F.lit(TYPE_NO_TARGET))
         .when(~F.coalesce(c("_tem_rpt"), F.lit(False)), F.lit(TYPE_NO_RPT_TARGET))
         .otherwise(F.lit(TYPE_FINE_RED))

@@ -175,8 +175,8 @@ SELECT 'status' AS Agrupamento, StatusComparacao AS Categoria, Diagnostico, coun
   avg(abs(DiferencaEscala)) AS MediaAbsDifEscala, max(abs(DiferencaEscala)) AS MaxAbsDifEscala
 FROM verdicts GROUP BY StatusComparacao, Diagnostico
 UNION ALL
-SELECT 'tipo', TipoDiferenca, Diagnostico, count(*), avg(DifAbsAtingimento), max(DifAbsAtingimento),
-  avg(DifAbsEscala), max(DifAbsEscala)
+SELECT 'tipo', TipoDiferenca, Diagnostico, count(*), avg(abs(DiferencaAtingimento)), max(abs(DiferencaAtingimento)),
+  avg(abs(DiferencaEscala)), max(abs(DiferencaEscala))
 FROM difference_types GROUP BY TipoDiferenca, Diagnostico"""
 
 _COMPONENTS = (

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payline.operators.relational import broadcast_if_small
 
 KEY = "ChaveCentroRota"
 NO_ROW = "nenhuma_linha_encontrada"
@@ -21,7 +20,7 @@ def entity_trace(keys: DataFrame, sections: Sequence[tuple[str, DataFrame, Colum
     ``keys`` is a one-column table of route keys; it is broadcast after a size
     check and otherwise joined by shuffle.
     """
-    wanted = broadcast_if_small(keys.select(KEY).where(F.col(KEY).isNotNull()).distinct())
+    wanted = keys.select(KEY).where(F.col(KEY).isNotNull()).distinct()
     found = None
     for name, table, row_no, detail in sections:
         rows = table.join(wanted, KEY, "left_semi").select(

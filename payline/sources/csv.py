@@ -24,19 +24,21 @@ _OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
-    "nullValue": "",
-    "emptyValue": '""',
 }
+# Null is written as nothing and empty text as two quotes. The reader must not take
+# both for null, so the text it calls null is one that no file holds.
+_WRITE = _OPTIONS | {"nullValue": "", "emptyValue": '""'}
+_READ = _OPTIONS | {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def write_semicolon_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as semicolon CSV under ``path`` (overwriting it) and return the path."""
     first = df.columns[0]
     marked = df.withColumnRenamed(first, BOM + first)
-    marked.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    marked.write.mode("overwrite").options(**_WRITE).csv(path)
     return path
 
 
 def read_semicolon_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read semicolon CSV written by :func:`write_semicolon_csv` with the given schema."""
-    return spark.read.options(**_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**_READ).schema(schema).csv(path)

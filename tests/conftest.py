@@ -29,7 +29,7 @@ def data_root():
 
 def _norm(v):
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6)
+        return "NaN" if math.isnan(v) else round(v, 9)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v

@@ -30,3 +30,11 @@ def test_promoter_close_rerun_overwrites(spark, data_root, tmp_path):
     first = {r.Tabela: r.Linhas for r in run_promoter_close(spark, base, out).collect()}
     second = {r.Tabela: r.Linhas for r in run_promoter_close(spark, base, out).collect()}
     assert first == second and first["promoter_scorecard"] == first["promoter_base"] > 0
+
+
+def test_csv_keeps_empty_text_nulls_and_line_breaks(spark, tmp_path):
+    # Rows made up for the test.
+    rows = [("a", ""), ("b", None), ("c", "two\nlines; \"quoted\""), (None, " padded ")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    back = read_semicolon_csv(spark, write_semicolon_csv(df, str(tmp_path / "texts")), df.schema)
+    assert sorted(map(str, map(tuple, back.collect()))) == sorted(map(str, rows))

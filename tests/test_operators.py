@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payline.functions.scoring import band, null_skipping_sum, performance
-from payline.operators.relational import first_values, keep_first, numeric_verdict, tier_lookup
+from payline.operators.relational import first_values, keep_first, numeric_verdict, with_tier
 
 
 def ladder(spark, tiers):
@@ -20,13 +20,13 @@ def ladder(spark, tiers):
 )
 def test_tier_lookup(spark, tiers, total, expected):
     df = spark.createDataFrame([(total,)], "t double")
-    got = df.select(tier_lookup(F.col("t"), ladder(spark, tiers)).alias("p")).collect()[0].p
+    got = with_tier(df, "p", "t", ladder(spark, tiers)).collect()[0].p
     assert got == expected
 
 
 def test_equal_thresholds_take_later_tier(spark):
     df = spark.createDataFrame([(1.0,)], "t double")
-    assert df.select(tier_lookup(F.col("t"), ladder(spark, [(1, 0.5), (1, 0.9)])).alias("p")).collect()[0].p == 0.9
+    assert with_tier(df, "p", "t", ladder(spark, [(1, 0.5), (1, 0.9)])).collect()[0].p == 0.9
 
 
 def test_performance_and_band(spark):
@@ -71,3 +71,11 @@ def test_numeric_verdicts(spark):
     hid = [r.v for r in df.select(numeric_verdict(F.col("a"), F.col("b"), 0.0001, False).alias("v")).collect()]
     assert sup == ["OK", "OK_EQUIVALENTE_ZERO", "DIVERGENTE_NULO_NUMERO", "OK", "DIVERGENTE"]
     assert hid[1] == "DIVERGENTE_NULO_NUMERO"
+
+
+def test_tier_lookup_with_a_long_ladder(spark):
+    tiers = spark.range(12_000).select(
+        F.col("id").alias("row_no"), F.col("id").cast("double").alias("FaixaDe"), (F.col("id") * 2.0).alias("EscalaAtingida")
+    )
+    df = spark.createDataFrame([(11_500.5,), (-1.0,), (None,)], "t double")
+    assert [r.p for r in with_tier(df, "p", "t", tiers).collect()] == [23_000.0, None, None]
