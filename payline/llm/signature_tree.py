@@ -22,7 +22,6 @@ class SignatureTree:
     def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, similar: Callable[[int, int], bool], overlap: float, ratio: float):
         self.similar, self.overlap, self.ratio = similar, overlap, ratio
         self.parent = list(range(len(sets)))
-        self.found: list[tuple[int, int]] = []
         self.order = sorted(range(len(sets)), key=lambda i: (sets[i][:4].tolist(), sizes[i]))
         if len(sets) <= FANOUT:
             self.levels = []
@@ -50,17 +49,16 @@ class SignatureTree:
         a, b = self.root(i), self.root(j)
         if a != b and self.similar(i, j):
             self.parent[max(a, b)] = min(a, b)
-            self.found.append((i, j))
 
     def links(self) -> list[tuple[int, int]]:
-        """Pairs of positions that are similar and connect all that similarity connects."""
+        """Each set that similarity connects to an earlier one, with the first it is connected to."""
         if not self.levels:
             for y in range(len(self.order)):
                 for x in range(y - 1, -1, -1):
                     self.attempt(self.order[x], self.order[y])
         else:
             self.within(len(self.levels) - 1, 0)
-        return self.found
+        return [(i, root) for i in range(len(self.parent)) if (root := self.root(i)) != i]
 
     def item(self, level: int, node: int) -> int:
         return self.order[node * FANOUT**level]
