@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payline.llm.text_arrays import powers_of_base, mixed, pieces
-from payline.operators.relational import materialize
 
 LENGTH = 100
 PART = 32
@@ -149,11 +148,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` is null where nothing was removed.
     """
     plain = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "doc_key")
-    keyed = plain.withColumn("doc_key", F.xxhash64("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    keyed = plain.withColumn("doc_key", F.xxhash64("doc_id", "text")).withColumn("n_bytes", n_bytes)
     once = keyed.select("doc_id", "doc_key", "text")
     names = once.mapInArrow(_names, "name long, doc_key long").repartition("name").sortWithinPartitions("name")
     repeated = names.mapInArrow(_repeated, "name long, doc_key long").groupBy("doc_key").agg(F.collect_set("name").alias("names"))
-    suspects = materialize(once.join(repeated, "doc_key").dropDuplicates(["doc_key"]))
+    # Used twice below, but shuffled once: both uses need all its columns and keep its partitioning.
+    suspects = once.join(repeated, "doc_key").dropDuplicates(["doc_key"])
     contexts = suspects.mapInArrow(_contexts, "name long, doc_id long, doc_key long, start long, context binary")
     contexts = contexts.repartition("name").sortWithinPartitions("name", "doc_id", "doc_key", "start")
     runs = contexts.mapInArrow(_seen_before, "doc_key long, start long, places long")
@@ -170,10 +171,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 spans.append(n)
             yield pa.RecordBatch.from_arrays([batch.column("doc_key"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], names=["doc_key", "kept", "n_removed", "n_spans"])
 
-    changed = suspects.select("doc_key", "text").join(runs, "doc_key").mapInArrow(cut, "doc_key long, kept binary, n_removed long, n_spans long")
+    changed = suspects.join(runs, "doc_key").mapInArrow(cut, "doc_key long, kept binary, n_removed long, n_spans long")
     zero = F.lit(0).cast("long")
     return keyed.join(changed, "doc_key", "left").select(
-        *plain.columns, "kept", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        *plain.columns, "kept", "n_bytes",
         F.coalesce("n_removed", zero).alias("n_removed"), F.coalesce("n_spans", zero).alias("n_spans"),
     )
 
