@@ -90,8 +90,22 @@ def _text_of(node) -> str:
     return "".join(t.text or "" for t in node.iter("{%s}t" % _NS["m"]))
 
 
+def _placed_cells(sheet) -> Iterator[tuple]:
+    """(row, col, cell) of a sheet; a row or cell without an address follows the one before it."""
+    row = -1
+    for line in sheet.iter("{%s}row" % _NS["m"]):
+        row, col = int(line.get("r", row + 2)) - 1, -1
+        for cell in line.findall("m:c", _NS):
+            address = _CELL_REF.match(cell.get("r", ""))
+            col = _col_index(address.group(1)) if address else col + 1
+            yield row, col, cell
+
+
 def decode_workbook(path: str, data: bytes) -> list[tuple]:
-    """Stored cell values of every sheet of one workbook, as cell-table tuples."""
+    """Stored cell values of every sheet of one workbook, as cell-table tuples.
+
+    A sheet without any gives one tuple of kind ``empty_sheet`` at row and column -1.
+    """
     out = []
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         names = set(z.namelist())
@@ -108,11 +122,8 @@ def decode_workbook(path: str, data: bytes) -> list[tuple]:
         for idx, sheet in enumerate(book.findall("m:sheets/m:sheet", _NS)):
             target = rels.get(sheet.get(_REL_NS), f"xl/worksheets/sheet{idx + 1}.xml")
             root = ElementTree.fromstring(z.read(target))
-            for cell in root.iter("{%s}c" % _NS["m"]):
-                m = _CELL_REF.match(cell.get("r", ""))
-                if not m:
-                    continue
-                col, row = _col_index(m.group(1)), int(m.group(2)) - 1
+            stored = len(out)
+            for row, col, cell in _placed_cells(root):
                 kind = cell.get("t", "n")
                 v = cell.find("m:v", _NS)
                 raw = v.text if v is not None else None
@@ -132,6 +143,8 @@ def decode_workbook(path: str, data: bytes) -> list[tuple]:
                         out.append((path, sheet.get("name"), idx, row, col, "number", raw, float(raw)))
                     except ValueError:
                         out.append((path, sheet.get("name"), idx, row, col, "text", raw, None))
+            if len(out) == stored:
+                out.append((path, sheet.get("name"), idx, -1, -1, "empty_sheet", None, None))
     return out
 
 
@@ -161,7 +174,7 @@ def workbook_cells(spark: SparkSession, folder: str, recursive: bool = False) ->
 def normalized_header(text: Column) -> Column:
     """Header text as compared with aliases: accents dropped, upper case, runs outside A-Z0-9% as '_'."""
     plain = F.translate(
-        F.upper(strip_ws(text)),
+        F.regexp_replace(F.upper(strip_ws(text)), r"\p{M}", ""),  # accents typed as separate marks
         "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ",
         "AAAAAEEEEIIIIOOOOOUUUUCN",
     )
@@ -305,12 +318,14 @@ def _cell_value() -> Column:
     return F.when(F.col("kind") == "error", F.lit(None).cast("string")).otherwise(F.col("text"))
 
 
-def _wide(body: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+def _wide(body: DataFrame, keys: Sequence[str], width: int, value: Column | None = None) -> DataFrame:
     """Group body cells (with a 0-based ``pos``) into one row per key, columns ``v0 .. v{width-1}``.
 
-    Rows whose cells are all blank are dropped.
+    ``value`` is what a cell holds, by default its text without errors. Rows whose
+    cells are all blank are dropped.
     """
-    vals = [F.max(F.when(F.col("pos") == i, _cell_value())).alias(f"v{i}") for i in range(width)]
+    value = _cell_value() if value is None else value
+    vals = [F.max(F.when(F.col("pos") == i, value)).alias(f"v{i}") for i in range(width)]
     rows = body.groupBy(*keys).agg(*vals)
     filled = F.lit(False)
     for i in range(width):
@@ -435,7 +450,8 @@ def range_block(
     """The cells of a fixed rectangle (0-based, bounds inclusive) as (file, sheet, row, v0 .. vk).
 
     ``last_row`` None runs to the end of the sheet, so no line is cut off by a
-    fixed bound. ``sheet`` picks a sheet by name. All-blank rows are dropped.
+    fixed bound. ``sheet`` picks a sheet by name. All-blank rows are dropped. Error
+    cells keep their text (such as '#N/D'), so that a line with one is still there.
     """
     inside = (F.col("row") >= first_row) & F.col("col").between(first_col, last_col)
     if last_row is not None:
@@ -445,7 +461,7 @@ def range_block(
     body = cells.where((F.col("kind") != "file_error") & inside).select(
         "file", "sheet", "row", (F.col("col") - first_col).alias("pos"), "kind", "text"
     )
-    return _wide(body, ["file", "sheet", "row"], last_col - first_col + 1)
+    return _wide(body, ["file", "sheet", "row"], last_col - first_col + 1, F.col("text"))
 
 
 def headed_range(rows: DataFrame, mapping: dict[str, str]) -> DataFrame:

@@ -3,9 +3,10 @@
 Each reader returns the raw columns of the matching Parquet extract, so the
 staging jobs of :mod:`payline.staging.tables` run on it unchanged:
 
-- promoter roster: one workbook per site whose header sits a few lines down;
-  the header row is the first of the top 30 rows naming ROTA and CENTRO or
-  UNIDADE, and columns are matched by normalized name (first alias wins);
+- promoter roster: one workbook per site, read from its 'Estrutura Promotor'
+  sheet or else its first one; the header row is the first of the top 30 rows
+  naming ROTA and CENTRO or UNIDADE (else the third row of a sheet in the official
+  layout), and columns are matched by normalized name (first alias wins);
 - route adherence: the header is row 2 when it names CENTRO, CHAVE, ROTA and
   two '%' columns (the second becomes '%_1'), else the first such row of the
   top 30, else row 0;
@@ -61,20 +62,37 @@ ROSTER_ALIASES = {
 ROSTER_POSITIONS = {
     "rota": 4, "unidade": 5, "chave": 11, "meta_red": 12, "real_red": 13, "meta_rpt": 14, "real_rpt": 15,
 }
+ROSTER_SHEET = "Estrutura Promotor"
+ROSTER_HEADER_ROW = 2
 ROSTER_PARTIAL_POSITIONS = ("chave", "meta_red", "real_red", "meta_rpt", "real_rpt")
 # A column carrying the extract's own line number, when the workbook has one.
 LINE_ALIASES = ["LINHA", "ROW_NO"]
 
 
+def roster_cells(cells: DataFrame, sheet: str = ROSTER_SHEET) -> DataFrame:
+    """The cells of each workbook's roster sheet: the one named ``sheet``, else the first."""
+    preferred = F.struct(F.col("sheet") != sheet, F.col("sheet_idx"))
+    chosen = cells.where("kind <> 'file_error'").groupBy("file").agg(F.min_by("sheet", preferred).alias("sheet"))
+    return cells.join(chosen, ["file", "sheet"], "left_semi")
+
+
 def roster_header_rows(cells: DataFrame, max_scan_rows: int = 30) -> DataFrame:
-    """Per sheet, the first top row naming ROTA and CENTRO or UNIDADE."""
+    """Per sheet, the first top row naming ROTA and CENTRO or UNIDADE.
+
+    Without one, a sheet that reaches the last official position has its header in
+    the official row; a narrower sheet is left out.
+    """
     names = header_cells(cells.where(F.col("row") < max_scan_rows)).groupBy("file", "sheet", "row").agg(
         F.collect_set("name").alias("names")
     )
     hit = F.array_contains("names", "ROTA") & (
         F.array_contains("names", "CENTRO") | F.array_contains("names", "UNIDADE")
     )
-    return names.where(hit).groupBy("file", "sheet").agg(F.min("row").alias("header_row"))
+    found = names.where(hit).groupBy("file", "sheet").agg(F.min("row").alias("header_row"))
+    official = F.when(F.col("width") > max(ROSTER_POSITIONS.values()), F.lit(ROSTER_HEADER_ROW).cast("long"))
+    return sheet_widths(cells).join(found, ["file", "sheet"], "left").select(
+        "file", "sheet", F.coalesce("header_row", official).alias("header_row")
+    ).where("header_row is not null")
 
 
 def _file_rank(table: DataFrame) -> DataFrame:
@@ -90,7 +108,7 @@ def _line_number(line: Column | None, *order: Column) -> Column:
     scale = 1
     for part in reversed(order):
         derived = derived + part.cast("long") * F.lit(scale)
-        scale *= 10**6
+        scale *= 10**7  # above the 1,048,576 rows of a sheet
     if line is None:
         return derived
     return F.coalesce(line.try_cast("double").cast("long"), derived)
@@ -130,12 +148,12 @@ def roster_columns(cells: DataFrame, header_rows: DataFrame) -> DataFrame:
 
 
 def roster_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw roster columns read from every roster workbook under ``folder``.
+    """The raw roster columns read from the roster sheet of every workbook under ``folder``.
 
     ``row_no`` is the line number column when present; otherwise lines are
     ordered by file path, sheet position and row.
     """
-    cells = workbook_cells(spark, folder)
+    cells = roster_cells(workbook_cells(spark, folder))
     heads = roster_header_rows(cells)
     targets = [*ROSTER_ALIASES.keys(), "_line"]
     table = _file_rank(mapped_rows(cells, heads, roster_columns(cells, heads), targets))
@@ -239,7 +257,7 @@ def ladder_from_workbooks(spark: SparkSession, promoter_folder: str, supervisor_
     """Both plans' raw tiers; promoter lines come first."""
     promoter = promoter_ladder_from_workbooks(spark, promoter_folder)
     supervisor = supervisor_ladder_from_workbooks(spark, supervisor_folder).withColumn(
-        "row_no", F.col("row_no") + F.lit(10**15)
+        "row_no", F.col("row_no") + F.lit(10**18)
     )
     return promoter.unionByName(supervisor)
 

@@ -1,0 +1,79 @@
+"""Rows that are easily lost when a workbook is read. All workbooks and texts here are made up for the tests."""
+
+import io
+import zipfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from payline.sources.workbook import (
+    CELL_SCHEMA,
+    decode_workbook,
+    headed_range,
+    inventory,
+    mapped_rows,
+    normalized_header,
+    range_block,
+)
+from payline.staging.workbooks import _line_number, roster_cells, roster_columns, roster_header_rows
+
+MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+
+
+def workbook(**sheets):
+    """A minimal workbook; each sheet is given as the XML of its rows."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        names = "".join(f'<sheet name="{name}"/>' for name in sheets)
+        z.writestr("xl/workbook.xml", f"<workbook {MAIN}><sheets>{names}</sheets></workbook>")
+        for i, rows in enumerate(sheets.values(), 1):
+            z.writestr(f"xl/worksheets/sheet{i}.xml", f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>")
+    return out.getvalue()
+
+
+def text_cells(spark, lines, file="f.xlsx", sheet="S", sheet_idx=0):
+    rows = [(file, sheet, sheet_idx, r, c, "error" if v.startswith("#") else "text", v, None)
+            for r, line in enumerate(lines) for c, v in enumerate(line) if v is not None]
+    return spark.createDataFrame(rows, CELL_SCHEMA)
+
+
+def test_cells_without_an_address_follow_the_one_before():
+    data = workbook(S='<row><c><v>1</v></c><c r="C1"><v>2</v></c><c><v>3</v></c></row><row r="5"><c><v>4</v></c></row><row><c><v>5</v></c></row>')
+    assert [(c[3], c[4], c[6]) for c in decode_workbook("f.xlsx", data)] == [
+        (0, 0, "1"), (0, 2, "2"), (0, 3, "3"), (4, 0, "4"), (5, 0, "5")]
+
+
+def test_inventory_lists_a_sheet_without_cells(spark):
+    cells = spark.createDataFrame(decode_workbook("f.xlsx", workbook(A="<row><c><v>1</v></c></row>", B="")), CELL_SCHEMA)
+    got = {r.Aba: (r.LinhasDados, r.Colunas, r.Cabecalhos) for r in inventory(cells).collect()}
+    assert got == {"A": (0, 1, "1"), "B": (0, 0, "")}
+
+
+def test_accents_typed_as_separate_marks_are_dropped(spark):
+    row = spark.createDataFrame([("Gerência", "Gerência")], "a string, b string")
+    assert row.select(normalized_header(F.col("a")), normalized_header(F.col("b"))).first() == ("GERENCIA", "GERENCIA")
+
+
+def test_a_fixed_range_keeps_error_texts(spark):
+    rows = range_block(text_cells(spark, [["Centro", "Nome"], ["#N/D", "x"]]), 0, 0, 1)
+    assert [r.centro for r in headed_range(rows, {"centro": "Centro"}).collect()] == ["#N/D"]
+
+
+def test_roster_without_named_header_uses_the_official_row_and_positions(spark):
+    wide = [[f"t{i}"] for i in range(2)] + [[f"c{i}" for i in range(16)], [f"v{i}" for i in range(16)]]
+    cells = text_cells(spark, wide).unionByName(text_cells(spark, [["a", "b"]] * 4, file="narrow.xlsx"))
+    heads = roster_header_rows(cells)
+    got = mapped_rows(cells, heads, roster_columns(cells, heads), ["rota", "unidade", "real_rpt"]).collect()
+    assert [(r.file, r.rota, r.unidade, r.real_rpt) for r in got] == [("f.xlsx", "v4", "v5", "v15")]
+
+
+@pytest.mark.parametrize("second, chosen", [("Estrutura Promotor", "Estrutura Promotor"), ("Outra", "Capa")])
+def test_roster_is_read_from_the_named_sheet_or_the_first(spark, second, chosen):
+    cells = text_cells(spark, [["ROTA"]], sheet="Capa").unionByName(text_cells(spark, [["ROTA"]], sheet=second, sheet_idx=1))
+    assert [r.sheet for r in roster_cells(cells).collect()] == [chosen]
+
+
+def test_line_numbers_of_blocks_do_not_overlap(spark):
+    places = spark.createDataFrame([(1, 0, 1_048_575), (1, 1, 0), (2, 0, 0)], "_file_rank int, block int, row int")
+    numbers = [r[0] for r in places.select(_line_number(None, F.col("block"), F.col("row"))).collect()]
+    assert numbers == sorted(set(numbers))
