@@ -142,23 +142,24 @@ def _sorted_by_cell(df: DataFrame) -> DataFrame:
     return df.repartition("cell").sortWithinPartitions("cell")
 
 
-def linked_nodes(docs: DataFrame, sketched: DataFrame, block_sets: int = BLOCK_SETS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Links (a, b) between nodes that connect all that similarity connects."""
-    nodes = materialize(
-        sketched.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-    )
+def meetings(nodes: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """Each of ``nodes`` (node, n_shingles, sketch) once per cell in which it meets others.
+
+    A cell holds the nodes with one key, or those of two blocks of them if there are more than ``block_sets``.
+    """
 
     def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(s[: 8 * KEYS] for s in batch.column("sketch").to_pylist()), np.int64))], names=["key"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.int64))], names=["key"])
 
-    counted = nodes.select("sketch").mapInArrow(all_keys, "key long").groupBy("key").count().where(F.col("count") > COMMON)
-    common = counted.orderBy(F.desc("count"), "key").limit(COMMON_KNOWN).toPandas().sort_values("key")
-    known, known_count = common["key"].to_numpy(np.int64), common["count"].to_numpy(np.int64)
+    counted = nodes.select("sketch").mapInArrow(all_keys, "key long").groupBy("key").count()
+    counted = materialize(counted.where(F.col("count") > min(COMMON, block_sets)))
+    common = counted.where(F.col("count") > COMMON).orderBy(F.desc("count"), "key").limit(COMMON_KNOWN).select("key").toPandas()
+    known = np.sort(common["key"].to_numpy(np.int64))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, keys, blocks = [], [], []
+            row, keys = [], []
             for i, sketch in enumerate(batch.column("sketch").to_pylist()):
                 own = np.frombuffer(sketch, np.int64)
                 at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
@@ -168,17 +169,22 @@ def linked_nodes(docs: DataFrame, sketched: DataFrame, block_sets: int = BLOCK_S
                     chosen = np.concatenate([chosen, np.flatnonzero(is_common)[:KEYS]])
                 row += [i] * len(chosen)
                 keys.append(own[chosen])
-                blocks.append(np.where(is_common[chosen], -(-known_count[at[chosen]] // block_sets), 1) if len(known) else np.ones(len(chosen), np.int64))
             picked = batch.take(pa.array(row, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*picked.columns, pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64)), pa.array(np.concatenate(blocks) if blocks else np.zeros(0, np.int64))],
-                names=["node", "n_shingles", "sketch", "key", "blocks"],
-            )
-
-    meeting = nodes.select("node", "n_shingles", "sketch").mapInArrow(keyed, "node long, n_shingles long, sketch binary, key long, blocks long")
-    cell = _cells(F.col("key"), F.pmod("node", "blocks"), F.col("blocks"))
-    meeting = _sorted_by_cell(meeting.select("node", "n_shingles", "sketch", cell.alias("cell")))
-    found = components(meeting.mapInArrow(_sketch_links, "a long, b long"))
+            yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))], names=["node", "n_shingles", "sketch", "key"])
+
+    meeting = nodes.select("node", "n_shingles", "sketch").mapInArrow(keyed, "node long, n_shingles long, sketch binary, key long")
+    # At most one key in ``block_sets`` / SKETCH nodes is in here.
+    large = counted.where(F.col("count") > block_sets).select("key", F.ceil(F.col("count") / block_sets).alias("blocks"))
+    meeting = meeting.join(F.broadcast(large), "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    return meeting.select("node", "n_shingles", "sketch", _cells(F.col("key"), F.pmod("node", "blocks"), F.col("blocks")).alias("cell"))
+
+
+def linked_nodes(docs: DataFrame, sketched: DataFrame, block_sets: int = BLOCK_SETS, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Links (a, b) between nodes that connect all that similarity connects."""
+    nodes = materialize(
+        sketched.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    )
+    found = components(_sorted_by_cell(meetings(nodes, block_sets)).mapInArrow(_sketch_links, "a long, b long"))
 
     # Candidates of one component meet again, now with their whole texts.
     members = found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())

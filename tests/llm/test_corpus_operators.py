@@ -43,6 +43,15 @@ def test_similar_documents(docs, blocks):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_copies_meet_in_blocks(spark):
+    # 300 texts made up for the test, each with one word of its own.
+    texts = [(i, " ".join([*WORDS[: i + 50], f"own{i}", *WORDS[i + 50 :]])) for i in range(300)]
+    sketched = spark.createDataFrame(texts, "doc_id long, text string").mapInArrow(shingle_join._sketches, "doc_id long, n_shingles long, node long, sketch binary")
+    met = shingle_join.meetings(sketched, block_sets=50)
+    assert met.groupBy("cell").count().agg({"count": "max"}).first()[0] < 150
+    assert met.select("node").distinct().count() == 300
+
+
 def test_repeated_passages(docs):
     seen, expected = set(), {}
     for r in docs.orderBy("doc_id").collect():
