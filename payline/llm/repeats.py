@@ -6,6 +6,9 @@ depth and no further. Every 100-byte string is named by the smallest hash among
 one, so a text becomes a short list of named stretches. Names that occur once are
 settled. Stretches with a repeated name are sorted by name and place, with their
 bytes, and each of their strings is compared with those before it.
+
+A name that very many stretches have, as those around a common line do, is dealt
+into cells. What is new in its cell is then compared string by string.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from payline.llm.text_arrays import powers_of_base, mixed, pieces
 LENGTH = 100
 PART = 32
 PIECE_BYTES = 1 << 20
+#: Stretches of one name that are compared in one cell, about.
+CELL_STRETCHES = 10_000
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -85,6 +90,29 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def _frequent(most: int):
+    """Of rows sorted by name, the names of more than ``most`` rows, with their number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, n = np.zeros(0, np.int64), np.zeros(0, np.int64)  # the last name may go on in the next batch
+        found = lambda name, n: pa.RecordBatch.from_arrays([pa.array(name[n > most]), pa.array(n[n > most])], names=["name", "n"])
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            name = batch.column("name").to_numpy()
+            first = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]]))
+            names, count = name[first], np.diff(np.append(first, len(name)))
+            if len(last) and last[0] == names[0]:
+                count[0] += n[0]
+            else:
+                names, count = np.concatenate([last, names]), np.concatenate([n, count])
+            yield found(names[:-1], count[:-1])
+            last, n = names[-1:], count[-1:]
+        yield found(last, n)
+
+    return run
+
+
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches with a repeated name, with their bytes."""
     for batch, data, starts in pieces(batches, "text", PIECE_BYTES):
@@ -103,8 +131,12 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of places whose string came earlier, from stretches sorted by name and place."""
-    last_name, seen = None, np.zeros(0, np.uint64)
+    """Runs of places whose string came earlier, from stretches sorted by cell and place.
+
+    If a name has several cells, a string that is new in one may have come earlier in
+    another. Such a place is ``open`` and has the string's hash.
+    """
+    last_cell, seen = None, np.zeros(0, np.uint64)
     for whole in batches:
         for batch, data, starts in pieces(iter([whole]), "context", 8 * PIECE_BYTES):
             hashes = _hashes(data, LENGTH)
@@ -112,21 +144,43 @@ def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count = np.diff(starts) - LENGTH + 1
             place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             strings = hashes[starts[row] + place]
-            _, first = np.unique(strings, return_index=True)
+            cell = batch.column("cell").to_numpy()
+            dealt = batch.column("dealt").to_numpy(zero_copy_only=False)[row]
+            in_cell = np.where(dealt, mixed(strings + cell.view(np.uint64)[row]), strings) if dealt.any() else strings
+            _, first = np.unique(in_cell, return_index=True)
             old = np.ones(len(strings), bool)
             old[first] = False
-            name = batch.column("name").to_numpy()
-            if name[0] == last_name:
-                old |= np.isin(strings, seen)
-            of_last = strings[(name == name[-1])[row]]
-            seen = np.union1d(seen, of_last) if name[0] == last_name == name[-1] else np.unique(of_last)
-            last_name = name[-1]
+            if cell[0] == last_cell:
+                old |= np.isin(in_cell, seen)
+            of_last = in_cell[(cell == cell[-1])[row]]
+            seen = np.union1d(seen, of_last) if cell[0] == last_cell == cell[-1] else np.unique(of_last)
+            last_cell = cell[-1]
             begins = old.copy()
             begins[1:] &= ~old[:-1] | (row[1:] != row[:-1])
             at = np.flatnonzero(begins)
             runs = np.add.reduceat(old, at, dtype=np.int64) if len(at) else at
-            start = batch.column("start").to_numpy()[row[at]] + place[at]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_key").take(pa.array(row[at])), pa.array(start), pa.array(runs)], names=["doc_key", "start", "places"])
+            new = np.flatnonzero(~old & dealt)
+            both = np.concatenate([at, new])
+            owner = pa.array(row[both])
+            key = batch.column("doc_key").take(owner)
+            string = np.concatenate([key.to_numpy()[: len(at)], strings[new].view(np.int64)])
+            start = batch.column("start").to_numpy()[row[both]] + place[both]
+            yield pa.RecordBatch.from_arrays(
+                [string, np.arange(len(both)) >= len(at), batch.column("doc_id").take(owner), key, start, np.concatenate([runs, np.ones(len(new), np.int64)])],
+                names=["string", "open", "doc_id", "doc_key", "start", "places"],
+            )
+
+
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of runs sorted by string and place, all but the first open one of each string."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        string, is_open = batch.column("string").to_numpy(), batch.column("open").to_numpy(zero_copy_only=False)
+        first = is_open & np.concatenate([[string[0] != last], (string[1:] != string[:-1]) | ~is_open[:-1]])
+        last = string[-1] if is_open[-1] else None
+        yield batch.select(["doc_key", "start", "places"]).filter(pa.array(~first))
 
 
 def _cut(text: bytes, start: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, int]:
@@ -138,7 +192,22 @@ def _cut(text: bytes, start: np.ndarray, places: np.ndarray) -> tuple[np.ndarray
     return ~gone, int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def compared_stretches(once: DataFrame, cell_stretches: int = CELL_STRETCHES) -> tuple[DataFrame, DataFrame]:
+    """The documents (doc_id, doc_key, text) that may hold a repeat, and their stretches by the cell that compares them."""
+    names = once.mapInArrow(_names, "name long, doc_key long").repartition("name").sortWithinPartitions("name")
+    repeated = names.mapInArrow(_repeated, "name long, doc_key long").groupBy("doc_key").agg(F.collect_set("name").alias("names"))
+    # Used twice, but shuffled once: both uses need all its columns and keep its partitioning.
+    suspects = once.join(repeated, "doc_key").dropDuplicates(["doc_key"])
+    contexts = suspects.mapInArrow(_contexts, "name long, doc_id long, doc_key long, start long, context binary")
+    # At most one name in ``cell_stretches`` stretches is in here.
+    frequent = names.mapInArrow(_frequent(cell_stretches), "name long, n long")
+    contexts = contexts.join(F.broadcast(frequent), "name", "left")
+    block = F.pmod("doc_key", F.ceil(F.col("n") / cell_stretches))
+    cell = F.when(F.col("n").isNull(), F.col("name")).otherwise(F.xxhash64("name", "context", block))
+    return suspects, contexts.select(cell.alias("cell"), F.col("n").isNotNull().alias("dealt"), "doc_id", "doc_key", "start", "context")
+
+
+def remove_repeats(docs: DataFrame, cell_stretches: int = CELL_STRETCHES) -> DataFrame:
     """Add kept (binary), n_bytes, n_removed and n_spans to ``docs`` (doc_id, text, others).
 
     A byte goes if it lies in a 100-byte string that also starts earlier, in a document with a
@@ -151,13 +220,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     keyed = plain.withColumn("doc_key", F.xxhash64("doc_id", "text")).withColumn("n_bytes", n_bytes)
     once = keyed.select("doc_id", "doc_key", "text")
-    names = once.mapInArrow(_names, "name long, doc_key long").repartition("name").sortWithinPartitions("name")
-    repeated = names.mapInArrow(_repeated, "name long, doc_key long").groupBy("doc_key").agg(F.collect_set("name").alias("names"))
-    # Used twice below, but shuffled once: both uses need all its columns and keep its partitioning.
-    suspects = once.join(repeated, "doc_key").dropDuplicates(["doc_key"])
-    contexts = suspects.mapInArrow(_contexts, "name long, doc_id long, doc_key long, start long, context binary")
-    contexts = contexts.repartition("name").sortWithinPartitions("name", "doc_id", "doc_key", "start")
-    runs = contexts.mapInArrow(_seen_before, "doc_key long, start long, places long")
+    suspects, contexts = compared_stretches(once, cell_stretches)
+    contexts = contexts.repartition("cell").sortWithinPartitions("cell", "doc_id", "doc_key", "start")
+    runs = contexts.mapInArrow(_seen_before, "string long, open boolean, doc_id long, doc_key long, start long, places long")
+    runs = runs.repartition("string").sortWithinPartitions("string", "open", "doc_id", "doc_key", "start")
+    runs = runs.mapInArrow(_settled, "doc_key long, start long, places long")
     runs = runs.groupBy("doc_key").agg(F.collect_list("start").alias("starts"), F.collect_list("places").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +246,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
 
 
-def repeat_digests(docs: DataFrame) -> DataFrame:
+def repeat_digests(docs: DataFrame, **cells: int) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans and kept_sha256, of the bytes that stay."""
     whole = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("whole"))
-    return remove_repeats(whole).select("doc_id", "n_bytes", "n_removed", "n_spans", F.coalesce(F.sha2("kept", 256), "whole").alias("kept_sha256"))
+    return remove_repeats(whole, **cells).select("doc_id", "n_bytes", "n_removed", "n_spans", F.coalesce(F.sha2("kept", 256), "whole").alias("kept_sha256"))

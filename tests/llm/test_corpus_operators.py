@@ -52,7 +52,25 @@ def test_near_copies_meet_in_blocks(spark):
     assert met.select("node").distinct().count() == 300
 
 
-def test_repeated_passages(docs):
+@pytest.fixture(scope="module")
+def common_line(spark):
+    """Texts made up for the test: one line between different texts, some of them whole copies or with a longer common part."""
+    random = np.random.default_rng(2)
+    letters = lambda n: "".join(random.choice(list("abcdefghij "), n))
+    line, passage = letters(70), letters(400)
+    texts = [letters(150) + (passage if i % 5 == 0 else line) + letters(150) for i in range(300)]
+    return spark.createDataFrame([(i * 7919 % 1000, texts[i - i % 50 if i % 10 == 3 else i]) for i in range(300)], "doc_id long, text string")
+
+
+def test_stretches_around_a_common_line_are_dealt(common_line):
+    once = common_line.selectExpr("doc_id", "doc_id as doc_key", "text")
+    cells = repeats.compared_stretches(once, 20)[1].groupBy("cell").count()
+    assert cells.agg({"count": "max"}).first()[0] <= 40
+
+
+@pytest.mark.parametrize("table, cells", [("docs", {}), ("docs", {"cell_stretches": 1}), ("common_line", {}), ("common_line", {"cell_stretches": 20})])
+def test_repeated_passages(request, table, cells):
+    docs = request.getfixturevalue(table)
     seen, expected = set(), {}
     for r in docs.orderBy("doc_id").collect():
         data = (r.text or "").encode()
@@ -63,7 +81,7 @@ def test_repeated_passages(docs):
             seen.add(data[i : i + 100])
         kept = bytes(b for b, g in zip(data, gone) if not g)
         expected[r.doc_id] = (len(data), int(gone.sum()), hashlib.sha256(kept).hexdigest())
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in repeats.repeat_digests(docs).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in repeats.repeat_digests(docs, **cells).collect()}
     assert got == expected
 
 
