@@ -1,7 +1,8 @@
 """Approximate nearest neighbours over balanced posting lists.
 
-Halving a bounded sample again and again gives clusters of equal size, whose means
-are the centroids. A graph that links each centroid to its nearest ones is searched
+Halving a bounded sample of distinct vectors again and again gives clusters of equal
+size, whose means are the centroids. Copies of a vector don't add centroids, which
+would hide others from the search. A graph that links each centroid to its nearest ones is searched
 from task memory. Every vector joins the list of its nearest centroid, and also the
 lists of others that are almost as near. A query visits the lists whose centroids are
 near in proportion to the nearest one. Lists that outgrow a part are split, and the
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from payline.operators.relational import materialize
 
-#: Vectors that centroids are fitted on, at most; all vectors are indexed.
+#: Distinct vectors that centroids are fitted on, at most; all vectors are indexed.
 SAMPLE = 50_000
 LIST_VECTORS = 400
 MOST_LISTS = 4096
@@ -61,7 +62,8 @@ class Centroids:
 
 
 def fit_centroids(sample: np.ndarray, lists: int) -> Centroids:
-    """Means of ``lists`` equal parts of the sample, each cut in two along the line between two means."""
+    """Means of up to ``lists`` equal parts of the sample's distinct vectors, each cut in two along the line between two means."""
+    sample = np.unique(sample, axis=0)
     parts = [np.arange(len(sample))]
     while len(parts) < lists:
         parts.sort(key=len)
@@ -78,7 +80,7 @@ def fit_centroids(sample: np.ndarray, lists: int) -> Centroids:
             a, b = x[side].mean(axis=0), x[~side].mean(axis=0)
         order = np.argsort(x @ (b - a), kind="stable")
         parts += [own[order[: len(own) // 2]], own[order[len(own) // 2 :]]]
-    points = np.array([sample[p].mean(axis=0) for p in parts], np.float32)
+    points = np.unique(np.array([sample[p].mean(axis=0) for p in parts], np.float32), axis=0)
     links = np.array([np.argsort(((points - p) ** 2).sum(axis=1), kind="stable")[: LINKS + 1] for p in points])
     return Centroids(points, links)
 
@@ -100,6 +102,15 @@ def usable(vectors: DataFrame) -> DataFrame:
     return good.where(F.size("embedding") == (length["n"] if length else 0))
 
 
+def distinct_sample(good: DataFrame, most: int = SAMPLE) -> tuple[np.ndarray, int]:
+    """Up to ``most`` distinct vectors of ``good``, chosen by their hash, and about how many there are."""
+    hashed = good.select("embedding", F.xxhash64("embedding").alias("h"))
+    distinct = hashed.agg(F.approx_count_distinct("h", 0.02)).first()[0]
+    few = hashed.where(F.pmod("h", F.lit(1 << 40)) <= int((1 << 40) * min(1.0, 1.2 * most / max(1, distinct))))
+    few = few.groupBy("h").agg(F.first("embedding").alias("embedding")).orderBy("h").limit(most)
+    return _matrix(few.select("embedding").toArrow().column(0).combine_chunks()).astype(np.float32), distinct
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFrame:
     """The ``k`` nearest of ``vectors`` to each of ``queries`` (both vec_id, embedding), other than itself.
 
@@ -109,12 +120,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST)
     """
     spark = vectors.sparkSession
     good = usable(vectors.select("vec_id", "embedding"))
-    total = good.count()
     out = "query_id long, vec_id long, score double"
-    if not total:
+    if good.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = _matrix(good.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow().column(0).combine_chunks()).astype(np.float32)
-    centroids = fit_centroids(sample, max(1, min(MOST_LISTS, total // LIST_VECTORS, len(sample) // 4)))
+    sample, distinct = distinct_sample(good)
+    centroids = fit_centroids(sample, max(1, min(MOST_LISTS, distinct // LIST_VECTORS, len(sample) // 4)))
 
     def join_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -162,6 +162,17 @@ def test_nearest_neighbours(spark):
     assert hits >= 81
 
 
+def test_copies_add_no_centroids(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(3000, 8)).astype(np.float32)
+    points[::3] = points[0]
+    centroids = neighbours.fit_centroids(points, 60)
+    assert len(np.unique(centroids.points, axis=0)) == len(centroids.points) == 60
+    assert (((centroids.points - points[0]) ** 2).sum(axis=1) < 1e-6).sum() <= 1
+    sample, distinct = neighbours.distinct_sample(spark.createDataFrame([(p.tolist(),) for p in points], "embedding array<float>"), 1000)
+    assert len(np.unique(sample, axis=0)) == len(sample) == 1000 and 1800 < distinct < 2200
+
+
 @pytest.mark.parametrize("run", [
     shingle_join.similar_documents, repeats.repeat_digests, licenses.license_labels, mixing.taken_words,
     language.predicted_languages, hidden_markov.document_scores, mixing.mixed_documents,
