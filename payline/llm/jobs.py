@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payline.llm import bpe, hidden_markov, language, licenses, mixing, neighbours, repeats, shingle_join
+from payline.llm import (
+    alignment,
+    bpe,
+    fill_middle,
+    hidden_markov,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    page_text,
+    repeats,
+    shingle_join,
+)
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -47,3 +59,16 @@ def token_digests(spark: SparkSession, base_dir: str, tokenizer_dir: str | None
     """``tokenizer_dir`` holds the rank file; the environment variable TOKENIZER_DIR names it by default."""
     ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
     return bpe.round_trip_digests(_table(spark, base_dir, "documents"), ranks)
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """``tokenizer_dir`` holds both vocabularies; the environment variable TOKENIZER_DIR names it by default."""
+    return alignment.alignment_statistics(_table(spark, base_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
+def fill_middle_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fill_middle.rearranged_digests(_table(spark, base_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_text.page_texts(_table(spark, base_dir, "pages"))
