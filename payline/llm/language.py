@@ -20,8 +20,6 @@ from payline.llm.text_arrays import pieces
 
 BUCKETS = 1 << 16
 PIECE_BYTES = 1 << 20
-CANDIDATES = 6
-MOST_LANGUAGES = 3
 ROUNDS = 8
 #: An n-gram shares letters with its neighbours, so three of them count as one observation.
 OVERLAP = 3.0
@@ -81,9 +79,9 @@ def proportions(buckets: np.ndarray, text: np.ndarray, n_texts: int, log_p: np.n
     weight = counts[:, None].astype(np.float32)
     total = per_text(weight)
 
-    # The languages that explain a text best on their own are candidates for its mixture.
+    # Each text's languages, from the one that explains it best on its own.
     alone = per_text(weight * log_p[buckets])
-    chosen = np.argsort(-alone, axis=1, kind="stable")[:, :CANDIDATES]
+    chosen = np.argsort(-alone, axis=1, kind="stable")
     here = np.take_along_axis(log_p[buckets], chosen[owner], axis=1)
     top = here.max(axis=1, keepdims=True)
     likely = np.exp(here - top)
@@ -98,13 +96,15 @@ def proportions(buckets: np.ndarray, text: np.ndarray, n_texts: int, log_p: np.n
     share, _ = fit(np.full(chosen.shape, 1 / chosen.shape[1], np.float32), ROUNDS)
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1, kind="stable")
     best, best_value = None, None
-    for k in range(1, min(MOST_LANGUAGES, chosen.shape[1]) + 1):
+    for k in range(1, chosen.shape[1] + 1):
         some = np.where(rank < k, np.maximum(share, 1e-6), 0)
         some, value = fit(some / some.sum(axis=1, keepdims=True), ROUNDS // 2 if k > 1 else 0)
         value = value / OVERLAP - (k - 1) * np.log(total[:, 0] + 1)
         better = np.full(len(value), True) if best is None else value > best_value
         best = some if best is None else np.where(better[:, None], some, best)
         best_value = value if best_value is None else np.where(better, value, best_value)
+        if not better.any():  # no text gains by another language
+            break
     rows = np.zeros((len(filled), log_p.shape[1]))
     np.put_along_axis(rows, chosen, best, axis=1)
     out[filled] = rows

@@ -21,8 +21,8 @@ SHARD_SLOTS = 4096
 MAX_PASSES = 3
 WEIGHTS = (1, 2, 3)
 SPANS = 1024
-#: Primes near a million: the step of a permutation is one that doesn't divide the number of blocks.
-STEPS = (1000003, 1000033, 1000037, 1000039, 1000081, 1000099, 1000117, 1000121)
+#: Times that a number outside a permutation's range is moved on; two nearly always do.
+WALKS = 16
 
 
 def count_words(text: Column) -> Column:
@@ -114,7 +114,8 @@ def draw_slots(targets: DataFrame, seed: int = 0, shard_slots: int = SHARD_SLOTS
     ).where("count > 0")
     passed = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("drawn", F.coalesce(F.sum("count").over(passed), F.lit(0)))
-    each = counts.withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1)))
+    # Slots are made shard by shard, not source by source: one source may have most of them.
+    each = counts.repartition("shard").withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1)))
     k = F.col("drawn") + F.col("i")
     each = each.select(
         "shard", _permuted(F.col("first") + F.col("i"), F.col("n"), F.col("shard"), F.lit(seed)).alias("slot"), "source_no",
@@ -125,11 +126,23 @@ def draw_slots(targets: DataFrame, seed: int = 0, shard_slots: int = SHARD_SLOTS
 
 
 def _permuted(i: Column, n: Column, *keys: Column) -> Column:
-    """Place of ``i`` in a pseudorandom permutation of 0 to n - 1 chosen by ``keys``."""
-    steps = F.array(*map(F.lit, STEPS))
-    turned = F.pmod(F.xxhash64(*keys), F.lit(len(STEPS))).cast("int")
-    usable = [F.when(F.pmod(s, n) != 0, s) for j in range(len(STEPS)) for s in [F.get(steps, F.pmod(turned + j, F.lit(len(STEPS))))]]
-    return F.pmod(i * F.coalesce(*usable, F.lit(1)) + F.pmod(F.xxhash64(*keys, F.lit(1)), n), n)
+    """Place of ``i`` in a pseudorandom permutation of 0 to n - 1 chosen by ``keys``.
+
+    A Feistel network shuffles a grid that is less than one row larger than ``n``. Numbers
+    that land beyond ``n`` walk on until they are inside, which keeps it a permutation.
+    """
+    rows = F.ceil(F.sqrt(n.cast("double")))
+    columns = F.ceil(n / rows)
+
+    def shuffled(x: Column) -> Column:
+        row, column = F.floor(x / columns), F.pmod(x, columns)
+        for turn in (0, 1):
+            row = F.pmod(row + F.pmod(F.xxhash64(column, F.lit(turn), *keys), rows), rows)
+            column = F.pmod(column + F.pmod(F.xxhash64(row, F.lit(turn), *keys), columns), columns)
+        return row * columns + column
+
+    walk = F.aggregate(F.sequence(F.lit(1), F.lit(WALKS)), shuffled(i), lambda x, _: F.when(x < n, x).otherwise(shuffled(x)))
+    return F.when(shuffled(i) < n, shuffled(i)).otherwise(walk)
 
 
 def mix(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
@@ -155,7 +168,8 @@ def mix(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -> tuple
         (first - F.col("block") * block_words).alias("part_start"), (first - F.col("start")).alias("first_word"),
         (F.least(end, (F.col("block") + 1) * block_words) - first).alias("n_words"),
     )
-    return slots.join(parts, ["source_no", "block"]), laid
+    # Slots grow with the table, though the plan can't see it before they are made: no broadcast.
+    return slots.join(parts.hint("merge"), ["source_no", "block"]), laid
 
 
 def taken_words(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -173,17 +187,20 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     A document comes up to three times, once for each pass over its source that drew
     from it. Its drawn blocks stand in order with the white space behind each word.
+    Rows that share doc_id and text are documents of their own, each with what was drawn of
+    it; they take their other columns from one of them.
     """
     mixed, _ = mix(docs, seed)
-    drawn = mixed.groupBy("doc_id", "doc_key", "pass").agg(
-        F.sort_array(F.collect_set(F.struct("first_word", "n_words"))).alias("parts")
+    same_id = F.coalesce("doc_id", F.lit(0))
+    drawn = mixed.groupBy(same_id.alias("_id"), F.col("doc_key").alias("_key"), "doc_start", "pass").agg(
+        F.sort_array(F.collect_set(F.struct("first_word", "n_words"))).alias("_parts")
     )
-    drawn = drawn.groupBy(F.col("doc_id").alias("_id"), F.col("doc_key").alias("_key")).agg(F.collect_list("parts").alias("passes"))
+    drawn = drawn.groupBy("_id", "_key").agg(F.collect_list("_parts").alias("_passes"))
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.withColumn("_doc_key", F.xxhash64("doc_id", text, F.lit(seed)))
-    kept = keyed.join(drawn, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_doc_key") == F.col("_key")))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", text, F.lit(seed))).withColumn("_id", same_id)
+    kept = keyed.join(drawn, ["_id", "_key"]).dropDuplicates(["_id", "_key"])
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    kept = kept.withColumn("_words", words).withColumn("_parts", F.explode("passes"))
+    kept = kept.withColumn("_words", words).withColumn("_parts", F.explode("_passes"))
     cut = lambda p: F.array_join(F.slice("_words", (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), "")
     kept = kept.withColumn("text", F.array_join(F.transform("_parts", cut), ""))
     if "n_chars" in docs.columns:

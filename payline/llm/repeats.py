@@ -138,7 +138,7 @@ def _seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     last_cell, seen = None, np.zeros(0, np.uint64)
     for whole in batches:
-        for batch, data, starts in pieces(iter([whole]), "context", 8 * PIECE_BYTES):
+        for batch, data, starts in pieces(iter([whole]), "context", PIECE_BYTES):
             hashes = _hashes(data, LENGTH)
             row = np.repeat(np.arange(len(starts) - 1), np.diff(starts) - LENGTH + 1)
             count = np.diff(starts) - LENGTH + 1
@@ -228,7 +228,7 @@ def remove_repeats(docs: DataFrame, cell_stretches: int = CELL_STRETCHES) -> Dat
     runs = runs.groupBy("doc_key").agg(F.collect_list("start").alias("starts"), F.collect_list("places").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, at in pieces(batches, "text", 8 * PIECE_BYTES):
+        for batch, data, at in pieces(batches, "text", PIECE_BYTES):
             kept, removed, spans = [], [], []
             for i, (start, places) in enumerate(zip(batch.column("starts"), batch.column("places"))):
                 text = data[at[i] : at[i + 1]]
