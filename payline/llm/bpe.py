@@ -58,7 +58,7 @@ def split(text: str) -> list[str]:
 
 
 #: Pre-tokens remembered by a worker; the memory is emptied when full.
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 LONGEST_REMEMBERED = 64
 #: Bytes of text that are encoded together, or one longer text.
 TOGETHER = 1 << 20
