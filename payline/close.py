@@ -7,14 +7,15 @@ Nothing is collected: every attribute is a lazy DataFrame.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payline import staging
 from payline.operators.relational import materialize
 from payline.plans import developer, promoter, supervisor
-from payline.reconcile import answer_keys, promoter as promoter_rc, supervisor as supervisor_rc
+from payline.reconcile import answer_keys, developer as developer_rc, promoter as promoter_rc, supervisor as supervisor_rc
 from payline.sources.tables import read_table
 
 
@@ -42,6 +43,14 @@ class MonthlyClose:
             self.__dict__[name] = materialize(getattr(self, name))
         return self
 
+    def store(self, folder: str, *names: str) -> MonthlyClose:
+        """Write the named results to ``folder``, in order, and read them from there from now on."""
+        for name in names:
+            path = f"{folder}/{name}"
+            getattr(self, name).write.parquet(path)
+            self.__dict__[name] = self.spark.read.parquet(path)
+        return self
+
     # Staged tables -------------------------------------------------------
     @cached_property
     def targets(self) -> DataFrame:
@@ -121,6 +130,10 @@ class MonthlyClose:
     def difference_types(self) -> DataFrame:
         return promoter_rc.difference_type(self.promoter_compared, self.targets)
 
+    @cached_property
+    def difference_detail(self) -> DataFrame:
+        return promoter_rc.difference_detail(self.difference_types, self.promoter_compared, self.promoter_scored)
+
     # Supervisor plan -------------------------------------------------------
     @cached_property
     def supervisor_adherence(self) -> DataFrame:
@@ -148,6 +161,18 @@ class MonthlyClose:
     def hid_long(self) -> DataFrame:
         return developer.hid_long(self.agents, self.actuals)
 
+    @cached_property
+    def hid_scored(self) -> DataFrame:
+        return developer.hid_scorecard(self.agents, self.actuals)
+
+    @cached_property
+    def hid_compared(self) -> DataFrame:
+        return developer_rc.hid_reconcile(self.hid_scored, developer_rc.hid_answer_key(self.raw("legacy_developer_scores")))
+
+    @cached_property
+    def cf_scored(self) -> DataFrame:
+        return developer.cf_scorecard(self.cf_long)
+
     @cached_property
     def cf_population(self) -> DataFrame:
         return developer.cf_population(self.agents, self.cf_exclusions, self.cf_inclusions, self.spark)
@@ -155,3 +180,21 @@ class MonthlyClose:
     @cached_property
     def cf_long(self) -> DataFrame:
         return developer.cf_long(self.cf_population, self.actuals, self.adherence)
+
+    # All plans ---------------------------------------------------------------
+    @cached_property
+    def results(self) -> DataFrame:
+        """Total, payout and band of everyone scored; CF developers have a provisional total only."""
+        plans = [
+            ("PROMOTOR DE VENDAS", self.promoter_scored, "ChaveCentroRota"), ("SUPERVISOR DE VENDAS", self.supervisor_scored, "ChaveSupervisor"),
+            ("DESENVOLVEDOR HID", self.hid_scored, "ChaveCentroRota"),
+        ]
+        rows = [
+            df.select(F.lit(role).alias("Figura"), F.col(key).alias("Chave"), "AtingimentoTotal", "EscalaAtingida", "StatusPerformance", F.lit(False).alias("Provisorio"))
+            for role, df, key in plans
+        ]
+        rows.append(self.cf_scored.select(
+            F.lit("DESENVOLVEDOR CF").alias("Figura"), F.col("ChaveCentroRota").alias("Chave"), F.col("AtingimentoTotalDiagnosticoParcial").alias("AtingimentoTotal"),
+            F.lit(None).cast("double").alias("EscalaAtingida"), F.lit(None).cast("string").alias("StatusPerformance"), F.lit(True).alias("Provisorio"),
+        ))
+        return reduce(DataFrame.unionByName, rows)

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from payline.close import MonthlyClose
 from payline.functions.text import clean_columns
-from payline.plans import developer, promoter, supervisor
-from payline.reconcile import promoter as promoter_rc, supervisor as supervisor_rc
+from payline.operators.relational import materialize
+from payline.plans import developer, promoter, scenarios, supervisor
+from payline.reconcile import deliveries as delivery_rc, developer as developer_rc, promoter as promoter_rc, supervisor as supervisor_rc
 from payline.reconcile.trace import entity_trace as trace_sections
 from payline.sources.tables import REQUIRED_COLUMNS, read_table, schema_violations
-from payline.staging.tables import ROUTE_ROSTER_COLUMNS
+from payline.sources import deliveries as delivered
+from payline.staging import deliveries as delivery_staging, rejected
+from payline.staging.tables import ROUTE_ROSTER_COLUMNS, plan_ladder
 from payline.reports import layout
 from payline.summaries import reports
 
@@ -394,6 +397,116 @@ def cf_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cf_summary(close.cf_long, close.cf_population, close.hid_long)
 
 
+def hid_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HID scores against the legacy HID results."""
+    return MonthlyClose(spark, base_dir).hid_compared
+
+
+def hid_reconcile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches, missing and critical rows of the HID comparison."""
+    return developer_rc.hid_reconcile_summary(MonthlyClose(spark, base_dir).hid_compared)
+
+
+def developer_answer_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Legacy HID results and CF routes, staged and tagged."""
+    raw = MonthlyClose(spark, base_dir).raw
+    return developer_rc.developer_answer_keys(
+        developer_rc.hid_answer_key(raw("legacy_developer_scores")), developer_rc.cf_answer_roster(raw("legacy_cf_structure"))
+    )
+
+
+# Delivered files ------------------------------------------------------------------
+
+def file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivered file, and the one chosen per delivery and folder."""
+    return delivered.manifest(read_table(spark, base_dir, "source_files"))
+
+
+def delivery_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each delivery's promoter roster, with the answer key as fallback source."""
+    return delivery_staging.delivery_roster(read_table(spark, base_dir, "source_files")).select(*delivery_staging.ROSTER_COLUMNS)
+
+
+def answer_key_from_workbook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Legacy promoter results read from the delivered answer-key workbooks."""
+    return delivery_staging.delivery_answer_keys(read_table(spark, base_dir, "source_files"))
+
+
+def monthly_red_from_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly RED actuals read from the delivered CSV files."""
+    return delivery_staging.monthly_red_from_csv(read_table(spark, base_dir, "source_files"))
+
+
+def weights_from_workbook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPI weights of both sales plans read from the delivered workbooks."""
+    return delivery_staging.delivery_weights(read_table(spark, base_dir, "source_files"))
+
+
+def ladder_from_workbook(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payout ladders of both sales plans read from the delivered workbooks."""
+    return delivery_staging.delivery_ladders(read_table(spark, base_dir, "source_files"))
+
+
+def delivery_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivery scored from its own roster and checked against its own answer key."""
+    close, files = MonthlyClose(spark, base_dir), read_table(spark, base_dir, "source_files")
+    roster = delivery_staging.delivery_roster(files)
+    scored = materialize(delivery_rc.score_deliveries(
+        roster, close.targets, close.actuals, close.adherence, close.route_weights, plan_ladder(close.ladder, "PROMOTOR")
+    ))
+    compared = delivery_rc.compare_deliveries(scored, materialize(delivery_staging.delivery_answer_keys(files)))
+    return delivery_rc.delivery_status(files, scored, compared)
+
+
+# Questions about the close ----------------------------------------------------------
+
+def difference_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every route that differs from the legacy result, with its components, in report order."""
+    return MonthlyClose(spark, base_dir).pin("promoter_scored", "promoter_compared").difference_detail
+
+
+def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw row that staging leaves out, with the reason."""
+    raw = MonthlyClose(spark, base_dir).raw
+    return rejected.rejected_rows(*map(raw, ("kpi_actuals", "route_roster", "route_adherence", "supervisor_roster")))
+
+
+def late_import_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routes whose result would change if the last import of an actual counted."""
+    c = MonthlyClose(spark, base_dir)
+    return scenarios.late_import_impact(c.roster, c.targets, c.actuals, c.adherence, c.route_weights, plan_ladder(c.ladder, "PROMOTOR"))
+
+
+def gate_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What both sales plans would pay with other adherence limits."""
+    return scenarios.gate_scenarios(MonthlyClose(spark, base_dir))
+
+
+def next_tier_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each route is from the next payout tier."""
+    c = MonthlyClose(spark, base_dir)
+    return scenarios.next_tier_gap(c.promoter_scored, plan_ladder(c.ladder, "PROMOTOR"))
+
+
+def promoter_payout_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each promoter on the staff list with the payout of their route."""
+    c = MonthlyClose(spark, base_dir)
+    return scenarios.payout_list(c.promoter_scored, c.agents)
+
+
+def team_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Promoter results per state, region and supervisor, with subtotals."""
+    c = MonthlyClose(spark, base_dir)
+    base = promoter.promoter_base(c.roster, c.targets, c.actuals, carry=["UF", "Gerencia", "Supervisor"])
+    return scenarios.team_results(promoter.score_promoters(base, c.adherence, c.route_weights, plan_ladder(c.ladder, "PROMOTOR")))
+
+
+def monthly_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole close into a new folder; returns the result of everyone scored."""
+    from payline.runs import new_run_dir, run_monthly_close
+
+    return run_monthly_close(spark, base_dir, new_run_dir(spark, "monthly-close"))
+
 
 # Exchange files and reports ---------------------------------------------------------
 

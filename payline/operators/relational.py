@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -85,7 +85,7 @@ def with_tier(
     return found.withColumn(name, F.get("_reached", F.size("_reached") - 1)["payout"]).drop("_tiers", "_reached")
 
 
-def presence_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def presence_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Full outer join on ``key`` tagged ``_merge`` = both, left_only or right_only."""
     lm = left.withColumn("_in_left", F.lit(True))
     rm = right.withColumn("_in_right", F.lit(True))
@@ -196,3 +196,20 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{scratch_root(df.sparkSession)}/materialized-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows of ``df`` from 1 without gaps in the given total order.
+
+    Spark sorts the table in ranges, spread over its tasks. The sorted table is written
+    once, as another sort might cut other ranges; then the rows of each range are counted
+    and a row's number is its place in its range plus the rows of the ranges before it.
+    """
+    ranked = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    in_range = F.shiftright("_id", 33)  # the upper bits of the id name the range, the lower ones count within it
+    counts = ranked.groupBy(in_range.alias("_range")).agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))  # one row a range
+    offsets = counts.select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    place = F.col("_id").bitwiseAND((1 << 33) - 1) + F.col("_before") + 1
+    numbered = ranked.withColumn("_range", in_range).join(offsets, "_range")
+    return numbered.select(place.alias(name), *df.columns)

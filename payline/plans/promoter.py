@@ -14,7 +14,9 @@ projections.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payline.functions.scoring import ADHERENCE_GATE, band, joined_notes, null_skipping_sum, performance
@@ -81,14 +83,16 @@ def first_red_rpt(facts: DataFrame, value: str, prefix: str) -> DataFrame:
     )
 
 
-def promoter_base(roster: DataFrame, targets: DataFrame, actuals: DataFrame) -> DataFrame:
+def promoter_base(roster: DataFrame, targets: DataFrame, actuals: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per roster route with its first RED/RPT targets and actuals and their provenance.
 
     The roster's own measures are carried as ``*EstruturaOriginal`` and never
-    scored; ``row_no`` is the roster line the route came from.
+    scored; ``row_no`` is the roster line the route came from. Roster columns named in
+    ``carry`` are kept.
     """
     base = roster.select(
         KEY,
+        *carry,
         "row_no",
         "Centro",
         "Rota",
@@ -114,6 +118,7 @@ def promoter_base(roster: DataFrame, targets: DataFrame, actuals: DataFrame) ->
             "FonteRealizadoRPT"
         ),
         "row_no",
+        *carry,
     )
 
 
@@ -148,8 +153,13 @@ def promoter_diagnostics(scored: DataFrame):
     )
 
 
-def score_promoters(base: DataFrame, adherence: DataFrame, weights: DataFrame, ladder: DataFrame) -> DataFrame:
-    """Score every promoter base route. Returns the scorecard columns plus the base provenance."""
+def score_promoters(
+    base: DataFrame, adherence: DataFrame, weights: DataFrame, ladder: DataFrame, limit: float | Column = ADHERENCE_GATE
+) -> DataFrame:
+    """Score every promoter base route. Returns the scorecard columns plus all others of the base.
+
+    An adherence below ``limit`` zeroes the RED attainment.
+    """
     c = F.col
     adh = adherence.select(
         KEY,
@@ -163,12 +173,12 @@ def score_promoters(base: DataFrame, adherence: DataFrame, weights: DataFrame, l
     adherence_v = c("AderenciaRED")
     gate = (
         F.when(adherence_v.isNull(), F.lit(GATE_NO_ADHERENCE))
-        .when(adherence_v < ADHERENCE_GATE, F.lit(GATE_LOW))
+        .when(adherence_v < limit, F.lit(GATE_LOW))
         .otherwise(F.lit(GATE_OK))
     )
     perf_red = performance(c("MetaRED"), c("RealizadoRED"))
     ating_red = F.when(adherence_v.isNull(), F.lit(None).cast("double")).when(
-        adherence_v < ADHERENCE_GATE, F.lit(0.0)
+        adherence_v < limit, F.lit(0.0)
     ).otherwise(perf_red * c("PesoRED"))
 
     is_pa = F.coalesce(c("TipoRota") == "PA", F.lit(False))

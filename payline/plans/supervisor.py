@@ -9,11 +9,13 @@ supervisor's own route are used only to audit the roster's numbers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payline.functions.scoring import ADHERENCE_GATE, band, joined_notes, null_skipping_sum, performance
-from payline.operators.relational import first_values, map_lookup, with_tier
+from payline.operators.relational import first_values, with_tier
 from payline.staging.tables import SUPERVISOR_KPIS
 
 KEY = "ChaveSupervisor"
@@ -75,48 +77,54 @@ def supervisor_adherence(roster: DataFrame, adherence: DataFrame) -> DataFrame:
                     status.alias("StatusAderenciaRED"))
 
 
-def score_supervisors(roster: DataFrame, adherence: DataFrame, weights: DataFrame, ladder: DataFrame) -> DataFrame:
-    """Score every staged supervisor on the seven KPIs."""
+def score_supervisors(
+    roster: DataFrame, adherence: DataFrame, weights: DataFrame, ladder: DataFrame, limit: float | Column = ADHERENCE_GATE, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Score every staged supervisor on the seven KPIs.
+
+    Weights are those of the supervisor's type, else of the default plan. An adherence
+    below ``limit`` zeroes the gated KPIs. Roster columns named in ``carry`` are kept.
+    """
     c = F.col
-    weight_of, has_weight = map_lookup(weights, "ChavePeso", "Peso")
+    by_kpi = [F.max(F.when(c("KPI") == k, c("Peso"))).alias(k) for k in SUPERVISOR_KPIS]
+    own = weights.groupBy(c("TipoSupervisor").alias("_tipo")).agg(F.struct(*by_kpi).alias("_own"))
+    default = weights.where("TipoSupervisor = ''").agg(F.struct(*by_kpi).alias("_default")).scalar()
     adh = adherence.select(KEY, "AderenciaRED", "StatusAderenciaRED")
-    s = roster.join(adh, KEY, "left")
+    s = roster.join(adh, KEY, "left").withColumn("_tipo", F.coalesce("TipoSupervisor", F.lit("")))
+    s = s.join(own, "_tipo", "left").withColumn("_default", default)
     a = c("AderenciaRED")
     cols: list[Column] = [
         c(KEY), c("Centro"), c("Supervisao"), c("TipoSupervisor"), a,
         F.when(a.isNull(), F.lit("Sem aderencia numerica - gabarito calcula normalmente"))
-        .when(a < ADHERENCE_GATE, F.lit("Zerado por aderencia RED < 85%"))
+        .when(a < limit, F.lit("Zerado por aderencia RED < 85%"))
         .otherwise(F.lit("Aderencia numerica >= 85%")).alias("StatusGatilhoRED"),
     ]
-    tipo = F.coalesce(c("TipoSupervisor"), F.lit(""))
     attainments = []
     notes = [(a.isNull(), "Sem aderencia RED")]
     for kpi in SUPERVISOR_KPIS:
         meta, real = c(f"Meta{kpi}Estrutura"), c(f"Realizado{kpi}Estrutura")
-        own_key, default_key = F.concat(tipo, F.lit(kpi)), F.lit(kpi)
-        found_own, found_default = has_weight(own_key), has_weight(default_key)
-        peso = F.when(found_own, weight_of(own_key)).when(found_default, weight_of(default_key))
+        peso = F.coalesce(c(f"_own.{kpi}"), c(f"_default.{kpi}"))
         perf = performance(meta, real)
         ating = perf * peso
         if kpi in GATED_KPIS:
-            ating = F.when(F.coalesce(a < ADHERENCE_GATE, F.lit(False)), F.lit(0.0)).otherwise(ating)
+            ating = F.when(F.coalesce(a < limit, F.lit(False)), F.lit(0.0)).otherwise(ating)
         attainments.append(ating)
-        notes.append((meta.isNotNull() & ~(found_own | found_default), f"Sem peso {kpi}"))
+        notes.append((meta.isNotNull() & peso.isNull(), f"Sem peso {kpi}"))
         cols += [
             meta.alias(f"Meta{kpi}"), real.alias(f"Realizado{kpi}"), peso.alias(f"Peso{kpi}"),
-            F.when(found_own | found_default, F.lit("Peso encontrado")).otherwise(F.lit("Peso nao encontrado"))
+            F.when(peso.isNotNull(), F.lit("Peso encontrado")).otherwise(F.lit("Peso nao encontrado"))
             .alias(f"StatusPeso{kpi}"),
             perf.alias(f"Performance{kpi}"), ating.alias(f"Atingimento{kpi}"),
         ]
     notes.append((c("QtdDuplicidadeChaveSupervisor") > 1, DUPLICATE_NOTE))
     cols += [
         null_skipping_sum(attainments).alias("AtingimentoTotal"),
-        joined_notes(notes, "; ").alias("Diagnostico"),
+        joined_notes(notes, "; ").alias("Diagnostico"), *carry,
     ]
     scored = s.select(*cols)
     scored = with_tier(scored, "EscalaAtingida", "AtingimentoTotal", ladder)
     scored = scored.withColumn("StatusPerformance", band(c("AtingimentoTotal")))
-    return scored.select(*SUPERVISOR_SCORECARD_COLUMNS)
+    return scored.select(*SUPERVISOR_SCORECARD_COLUMNS, *carry)
 
 
 def supervisor_long(scored: DataFrame) -> DataFrame:

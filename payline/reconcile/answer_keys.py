@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payline.functions.text import answer_value_status, clean_columns
@@ -40,19 +42,28 @@ SUPERVISOR_ANSWER_KEY_COLUMNS = (
 ) + tuple(f"{f}{k}Gabarito" for k in SUPERVISOR_KPIS for f in ("Performance", "Peso", "Atingimento"))
 
 
-def promoter_answer_key(raw: DataFrame) -> DataFrame:
-    """Legacy promoter results: one row per route key (lowest ``row_no``), measures parsed."""
+def promoter_answer_key(raw: DataFrame, by: Sequence[str] = (), site_header: str = "CENTRO") -> DataFrame:
+    """Legacy promoter results: one row per route key (lowest ``row_no``), measures parsed.
+
+    With ``by``, one per route key and values of these columns. ``site_header`` is what
+    a repeated header line has in the site column.
+    """
     src = raw.select("*", answer_value_status("total").alias("StatusValorGabarito"))
     c = clean_columns(
-        src, keep=["row_no", "StatusValorGabarito"],
+        src, keep=["row_no", "StatusValorGabarito", *by],
         text={"UF": "uf", "Gerencia": "gerencia", "Supervisor": "supervisor", "Rota": "rota", "Centro": "centro",
               "StatusPerformanceGabarito": "status"},
         numbers={dst: src_col for src_col, dst in PROMOTER_MEASURES},
     )
     centro, rota = F.col("Centro"), F.col("Rota")
-    valid = centro.isNotNull() & rota.isNotNull() & (rota != "ROTA") & (centro != "CENTRO")
+    valid = centro.isNotNull() & rota.isNotNull() & (rota != "ROTA") & (centro != site_header)
     rows = c.where(valid).withColumn("ChaveCentroRota", F.concat(centro, rota))
-    return keep_first(rows, ["ChaveCentroRota"]).select(*PROMOTER_ANSWER_KEY_COLUMNS)
+    return keep_first(rows, [*by, "ChaveCentroRota"]).select(*by, *PROMOTER_ANSWER_KEY_COLUMNS)
+
+
+def supervisor_match_key(centro: Column, supervisao: Column, centro_error: Column) -> Column:
+    """Site + supervision, or 'ERRO_CENTRO::<supervision>' where the site is an error; null without supervision."""
+    return F.when(centro_error, F.concat(F.lit("ERRO_CENTRO::"), supervisao)).otherwise(F.concat(centro, supervisao))
 
 
 def supervisor_answer_key(raw: DataFrame) -> DataFrame:
@@ -75,7 +86,7 @@ def supervisor_answer_key(raw: DataFrame) -> DataFrame:
     )
     sup = F.col("Supervisao")
     centro_error = F.col("Centro").isNull() | F.col("_centro_erro")
-    key = F.when(centro_error, F.concat(F.lit("ERRO_CENTRO::"), sup)).otherwise(F.concat(F.col("Centro"), sup))
+    key = supervisor_match_key(F.col("Centro"), sup, centro_error)
     rows = c.where(sup.isNotNull() & F.col("StatusPerformanceGabarito").isNotNull() & (sup != "SUPERVISAO")).select(
         key.alias("ChaveSupervisorGabarito"), "*", centro_error.alias("CentroErro")
     ).drop("_centro_erro")

@@ -9,10 +9,12 @@ scored side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payline.operators.relational import presence_join
+from payline.operators.relational import presence_join, with_positions
 
 KEY = "ChaveCentroRota"
 TOLERANCE = 0.0001
@@ -59,14 +61,15 @@ COMPONENT_RECONCILE_COLUMNS = (KEY,) + tuple(
 ) + ("CausaRaiz",)
 
 
-def promoter_reconcile(scored: DataFrame, answer_key: DataFrame) -> DataFrame:
+def promoter_reconcile(scored: DataFrame, answer_key: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Verdict per route from the full outer join of our scores with the answer key.
 
-    Keeps the scored route's diagnostics and RPT status for later slices.
+    Keeps the scored route's diagnostics and RPT status for later slices. With ``by``,
+    routes are compared only within equal values of these columns.
     """
-    ours = scored.select(KEY, "AtingimentoTotal", "EscalaAtingida", "Diagnostico", "StatusRPT")
-    theirs = answer_key.select(KEY, "AtingimentoTotalGabarito", "EscalaAtingidaGabarito", "StatusValorGabarito")
-    j = presence_join(ours, theirs, KEY)
+    ours = scored.select(*by, KEY, "AtingimentoTotal", "EscalaAtingida", "Diagnostico", "StatusRPT")
+    theirs = answer_key.select(*by, KEY, "AtingimentoTotalGabarito", "EscalaAtingidaGabarito", "StatusValorGabarito")
+    j = presence_join(ours, theirs, [*by, KEY])
     c = F.col
     d_total = c("AtingimentoTotal") - c("AtingimentoTotalGabarito")
     d_pay = c("EscalaAtingida") - c("EscalaAtingidaGabarito")
@@ -84,7 +87,7 @@ def promoter_reconcile(scored: DataFrame, answer_key: DataFrame) -> DataFrame:
         .otherwise(F.lit(DIFFERENT))
     )
     return j.select(
-        KEY, "_merge", "AtingimentoTotal", "AtingimentoTotalGabarito", "EscalaAtingida", "EscalaAtingidaGabarito",
+        *by, KEY, "_merge", "AtingimentoTotal", "AtingimentoTotalGabarito", "EscalaAtingida", "EscalaAtingidaGabarito",
         d_total.alias("DiferencaAtingimento"), d_pay.alias("DiferencaEscala"), "StatusValorGabarito",
         status.alias("StatusComparacao"), "Diagnostico", "StatusRPT",
     )
@@ -168,3 +171,21 @@ def difference_type(compared: DataFrame, targets: DataFrame) -> DataFrame:
         .otherwise(F.lit(TYPE_FINE_RED))
     )
     return j.withColumn("TipoDiferenca", refined).drop("_tem_meta", "_tem_rpt")
+
+
+def difference_detail(types: DataFrame, compared: DataFrame, scored: DataFrame) -> DataFrame:
+    """Every differing route with both results and its components, numbered in report order (``Posicao``).
+
+    The report is sorted by difference type, then by signed difference of total and of
+    payout, largest first, nulls last, then by route.
+    """
+    totals = compared.select(
+        KEY, "AtingimentoTotal", "AtingimentoTotalGabarito", F.col("DiferencaAtingimento").alias("DifAtingimento"), "EscalaAtingida", "EscalaAtingidaGabarito",
+        F.col("DiferencaEscala").alias("DifEscala"),
+    )
+    parts = scored.select(
+        KEY, "StatusPerformance", "Diagnostico", "AderenciaRED", "MetaRED", "RealizadoRED", "AtingimentoRED", "MetaRPT", "RealizadoRPT", "AtingimentoRPT", "StatusRPT"
+    )
+    detail = types.select(KEY, "TipoDiferenca").join(totals, KEY).join(parts, KEY)
+    order = [F.asc("TipoDiferenca"), F.desc_nulls_last("DifAtingimento"), F.desc_nulls_last("DifEscala"), F.asc(KEY)]
+    return with_positions(detail, order, "Posicao")

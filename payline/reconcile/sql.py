@@ -279,9 +279,11 @@ SUPERVISOR_COMPARED_CTE = f"""
 sup_joined AS (
   SELECT coalesce(s.ChaveSupervisor, g.ChaveSupervisorGabarito) AS ChaveSupervisor,
     s.ChaveSupervisor IS NOT NULL AS in_ours, g.ChaveSupervisorGabarito IS NOT NULL AS in_legacy,
-    coalesce(g.CentroErro, false) AS CentroErro, s.StatusPerformance, g.StatusPerformanceGabarito,
+    coalesce(s.CentroErro, false) OR coalesce(g.CentroErro, false) AS CentroErro, s.StatusPerformance, g.StatusPerformanceGabarito,
     {', '.join(f"s.{f} AS {f}, g.{f}Gabarito AS {f}Gabarito" for f in _FIELDS)}
-  FROM sup_scored s FULL OUTER JOIN sup_answer_key g ON s.ChaveSupervisor = g.ChaveSupervisorGabarito
+  FROM (SELECT *, Centro IS NULL OR {is_error('Centro')} AS CentroErro FROM sup_scored) s
+    FULL OUTER JOIN sup_answer_key g
+    ON CASE WHEN s.CentroErro THEN 'ERRO_CENTRO::' || s.Supervisao ELSE s.Centro || s.Supervisao END = g.ChaveSupervisorGabarito
 ),
 sup_verdicts AS (
   SELECT ChaveSupervisor, in_ours, in_legacy, CentroErro,

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payline.functions.text import is_sheet_error
 from payline.operators.relational import numeric_verdict
+from payline.reconcile.answer_keys import supervisor_match_key
 from payline.staging.tables import SUPERVISOR_KPIS
 
 TOLERANCE = 0.0001
@@ -24,16 +26,25 @@ CRITICAL_FIELDS = tuple(f for f in FIELDS if not f.startswith("Peso"))
 
 
 def supervisor_reconcile(scored: DataFrame, answer_key: DataFrame) -> DataFrame:
-    """Full outer join of the scorecard and the answer key with a verdict per field."""
-    ours = scored.select("ChaveSupervisor", "StatusPerformance", *FIELDS).withColumn("_l", F.lit(True))
+    """Full outer join of the scorecard and the answer key with a verdict per field.
+
+    Both sides are matched by the answer key's rule: a supervisor whose site is null or an
+    error text has a key that names the error, and is never comparable.
+    """
+    centro_error = F.col("Centro").isNull() | is_sheet_error("Centro")
+    ours = scored.select(
+        supervisor_match_key(F.col("Centro"), F.col("Supervisao"), centro_error).alias("_key"), centro_error.alias("_l_error"),
+        "ChaveSupervisor", "StatusPerformance", *FIELDS,
+    ).withColumn("_l", F.lit(True))
     theirs = answer_key.select(
-        F.col("ChaveSupervisorGabarito").alias("ChaveSupervisor"), "CentroErro", "StatusPerformanceGabarito",
+        F.col("ChaveSupervisorGabarito").alias("_key"), F.col("CentroErro").alias("_r_error"), "StatusPerformanceGabarito",
         *[f"{f}Gabarito" for f in FIELDS],
     ).withColumn("_r", F.lit(True))
-    j = ours.join(theirs, "ChaveSupervisor", "full")
+    j = ours.join(theirs, "_key", "full").withColumn("ChaveSupervisor", F.when(F.col("_l"), F.col("ChaveSupervisor")).otherwise(F.col("_key")))
+    j = j.withColumn("CentroErro", F.coalesce("_l_error", F.lit(False)) | F.coalesce("_r_error", F.lit(False)))
     c = F.col
     both = F.coalesce(c("_l") & c("_r"), F.lit(False))
-    error_site = F.coalesce(c("CentroErro"), F.lit(False))
+    error_site = c("CentroErro")
     status = (
         F.when(error_site, F.lit(KEY_ERROR_SITE))
         .when(both, F.lit(KEY_COMPARABLE))
@@ -78,7 +89,7 @@ def supervisor_reconcile_summary(compared: DataFrame) -> DataFrame:
         F.count_if(c("_merge") != "right_only").alias("linhas_pipeline"),
         F.count_if(c("_merge") != "left_only").alias("linhas_gabarito"),
         F.count_if(comparable).alias("comparaveis"),
-        F.count_if(F.coalesce(c("CentroErro"), F.lit(False))).alias("excecoes_centro"),
+        F.count_if("CentroErro").alias("excecoes_centro"),
         F.count_if(comparable & (c("VerdictTotal") == "OK")).alias("total_ok_estrito"),
         F.count_if(comparable & c("VerdictTotal").isin("OK", "OK_EQUIVALENTE_ZERO")).alias("total_ok_equivalente"),
         F.count_if(c("BandaIgual")).alias("banda_ok"),

@@ -21,6 +21,7 @@ from payline.operators.relational import scratch_root, tagged_union
 from payline.plans import promoter, supervisor
 from payline.reconcile import promoter as promoter_rc, supervisor as supervisor_rc
 from payline.reports.layout import answer_key_layout
+from payline.sources.tables import REQUIRED_COLUMNS, require_columns
 from payline.summaries import reports
 
 
@@ -117,9 +118,41 @@ def run_supervisor_close(spark: SparkSession, input_dir: str, output_dir: str) -
     }))
 
 
+STAGED = (
+    "targets", "actuals", "monthly_red", "agents", "roster", "adherence", "route_weights", "ladder", "supervisor_roster", "supervisor_weights",
+    "promoter_answer_key", "supervisor_answer_key",
+)
+SCORED = ("promoter_scored", "supervisor_scored", "hid_scored", "cf_scored")
+COMPARED = ("promoter_compared", "supervisor_compared", "hid_compared")
+
+
+def run_monthly_close(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Close a month for all four plans and return everyone's result.
+
+    Missing required columns stop the run before anything is written. Staged tables are
+    written first and scored from there, then come scorecards, comparisons with the
+    legacy results and the combined table. Each run has a folder of its own under
+    ``output_dir``. It is listed in the table ``runs`` only when complete, so
+    :func:`latest_output` reads the last complete run, whatever a stopped one left.
+    """
+    close = MonthlyClose(spark, input_dir)
+    for table in REQUIRED_COLUMNS:
+        require_columns(close.raw(table), table)
+    run = uuid.uuid4().hex
+    close.store(f"{output_dir}/{run}", *STAGED, *SCORED, *COMPARED, "results")
+    spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished")).write.mode("append").parquet(f"{output_dir}/runs")
+    return close.results
+
+
+def latest_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """A table of the last complete run under ``output_dir``."""
+    run = spark.read.parquet(f"{output_dir}/runs").agg(F.max_by("run", "finished")).first()[0]
+    return spark.read.parquet(f"{output_dir}/{run}/{name}")
+
+
 def write_result_report(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:
     """The promoter result report: scorecard, long table, comparison, its summary, non-OK rows, diagnostics."""
-    c = MonthlyClose(spark, input_dir)
+    c = MonthlyClose(spark, input_dir).pin("promoter_scored", "promoter_compared")
     compared = c.promoter_compared
     return write_tables(spark, folder, {
         "resultado": promoter.promoter_scorecard(c.promoter_scored),
@@ -134,7 +167,7 @@ def write_result_report(spark: SparkSession, input_dir: str, folder: str) -> Dat
 
 def write_comparison_report(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:
     """The ten-table comparison report for business review."""
-    c = MonthlyClose(spark, input_dir)
+    c = MonthlyClose(spark, input_dir).pin("promoter_base", "promoter_scored", "promoter_compared", "difference_types")
     compared, types = c.promoter_compared, c.difference_types
     explained = reports.explained_differences(compared, types)
     no_source = c.promoter_scored.where(

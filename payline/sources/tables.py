@@ -25,6 +25,9 @@ RAW_TABLES = (
     "route_weights",
     "supervisor_weights",
     "payout_ladder",
+    "legacy_developer_scores",
+    "legacy_cf_structure",
+    "source_files",
 )
 
 # Columns each staging job cannot work without, per raw table.

@@ -101,12 +101,32 @@ def _placed_cells(sheet) -> Iterator[tuple]:
             yield row, col, cell
 
 
-def decode_workbook(path: str, data: bytes) -> list[tuple]:
-    """Stored cell values of every sheet of one workbook, as cell-table tuples.
+def _stored(cell, shared: list[str]) -> tuple[str, str | None, float | None]:
+    """Kind, text and number of a cell; one without a value is ``blank``."""
+    kind = cell.get("t", "n")
+    v = cell.find("m:v", _NS)
+    raw = v.text if v is not None else None
+    if kind == "inlineStr":
+        node = cell.find("m:is", _NS)
+        return "text", _text_of(node) if node is not None else "", None
+    if kind == "str":
+        return "text", raw or "", None
+    if kind == "e":
+        return "error", raw, None
+    if raw is None:
+        return "blank", None, None
+    if kind == "s":
+        return "text", shared[int(raw)], None
+    if kind == "b":
+        return "bool", "TRUE" if raw == "1" else "FALSE", None
+    try:
+        return "number", raw, float(raw)
+    except ValueError:
+        return "text", raw, None
 
-    A sheet without any gives one tuple of kind ``empty_sheet`` at row and column -1.
-    """
-    out = []
+
+def read_sheets(data: bytes) -> Iterator[tuple[str, Iterator[tuple]]]:
+    """Each sheet of a workbook: its name and its cells (row, col, kind, text, num), blank ones included."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         names = set(z.namelist())
         shared = []
@@ -122,29 +142,18 @@ def decode_workbook(path: str, data: bytes) -> list[tuple]:
         for idx, sheet in enumerate(book.findall("m:sheets/m:sheet", _NS)):
             target = rels.get(sheet.get(_REL_NS), f"xl/worksheets/sheet{idx + 1}.xml")
             root = ElementTree.fromstring(z.read(target))
-            stored = len(out)
-            for row, col, cell in _placed_cells(root):
-                kind = cell.get("t", "n")
-                v = cell.find("m:v", _NS)
-                raw = v.text if v is not None else None
-                if kind == "s" and raw is not None:
-                    out.append((path, sheet.get("name"), idx, row, col, "text", shared[int(raw)], None))
-                elif kind == "inlineStr":
-                    node = cell.find("m:is", _NS)
-                    out.append((path, sheet.get("name"), idx, row, col, "text", _text_of(node) if node is not None else "", None))
-                elif kind == "str":
-                    out.append((path, sheet.get("name"), idx, row, col, "text", raw or "", None))
-                elif kind == "b" and raw is not None:
-                    out.append((path, sheet.get("name"), idx, row, col, "bool", "TRUE" if raw == "1" else "FALSE", None))
-                elif kind == "e":
-                    out.append((path, sheet.get("name"), idx, row, col, "error", raw, None))
-                elif raw is not None:
-                    try:
-                        out.append((path, sheet.get("name"), idx, row, col, "number", raw, float(raw)))
-                    except ValueError:
-                        out.append((path, sheet.get("name"), idx, row, col, "text", raw, None))
-            if len(out) == stored:
-                out.append((path, sheet.get("name"), idx, -1, -1, "empty_sheet", None, None))
+            yield sheet.get("name"), ((row, col, *_stored(cell, shared)) for row, col, cell in _placed_cells(root))
+
+
+def decode_workbook(path: str, data: bytes) -> list[tuple]:
+    """Stored cell values of every sheet of one workbook, as cell-table tuples.
+
+    A sheet without any gives one tuple of kind ``empty_sheet`` at row and column -1.
+    """
+    out = []
+    for idx, (name, cells) in enumerate(read_sheets(data)):
+        stored = [(path, name, idx, *cell) for cell in cells if cell[2] != "blank"]
+        out += stored or [(path, name, idx, -1, -1, "empty_sheet", None, None)]
     return out
 
 
@@ -161,24 +170,28 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
 
 
+def decoded_cells(files: DataFrame) -> DataFrame:
+    """The cell table of workbooks given as (path, content)."""
+    return files.select("path", "content").mapInArrow(_decode_batches, CELL_SCHEMA)
+
+
 def workbook_cells(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """Decode every workbook under ``folder`` into the cell table, one file per task at a time."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
     name = F.element_at(F.split(F.col("path"), "/"), -1)
-    workbooks = files.where(name.rlike(WORKBOOK_PATTERN) & ~name.startswith(LOCK_PREFIX)).select("path", "content")
-    return workbooks.mapInArrow(_decode_batches, CELL_SCHEMA)
+    return decoded_cells(files.where(name.rlike(WORKBOOK_PATTERN) & ~name.startswith(LOCK_PREFIX)))
 
 
 # Relational steps on the cell table -------------------------------------------------------
 
-def normalized_header(text: Column) -> Column:
-    """Header text as compared with aliases: accents dropped, upper case, runs outside A-Z0-9% as '_'."""
+def normalized_header(text: Column, signs: str = "%") -> Column:
+    """Header text as compared with aliases: accents dropped, upper case, runs outside A-Z0-9 and ``signs`` as '_'."""
     plain = F.translate(
         F.regexp_replace(F.upper(strip_ws(text)), r"\p{M}", ""),  # accents typed as separate marks
         "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ",
         "AAAAAEEEEIIIIOOOOOUUUUCN",
     )
-    return F.regexp_replace(F.regexp_replace(plain, "[^A-Z0-9%]+", "_"), "^_+|_+$", "")
+    return F.regexp_replace(F.regexp_replace(plain, f"[^A-Z0-9{signs}]+", "_"), "^_+|_+$", "")
 
 
 def header_cells(cells: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from payline.functions.sqltext import adherence_status, clean, clean_route, dire
 STG_TARGETS_CTE = f"""
 stg_targets AS (
   SELECT row_no, Chave, KPI, Centro, Rota, Centro || Rota AS ChaveCentroRota,
-    CASE WHEN Centro || Rota IS NOT NULL OR KPI IS NOT NULL
-         THEN coalesce(Centro || Rota, '') || coalesce(KPI, '') END AS ChaveIndicador,
+    CASE WHEN coalesce(Centro, Rota, KPI) IS NOT NULL THEN concat(Centro, Rota, KPI) END AS ChaveIndicador,
     {weight_key('KPI')} AS KpiPeso, {direction('KPI')} AS TipoCalculo, Meta, RealizadoArquivoMetas
   FROM (SELECT row_no, {clean('chave')} AS Chave, {clean('kpi')} AS KPI, {clean('centro')} AS Centro,
           {clean('rota')} AS Rota, {num('meta')} AS Meta, {num('realizado')} AS RealizadoArquivoMetas

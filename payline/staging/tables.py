@@ -10,6 +10,8 @@ keys are site + route with no separator.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,11 +52,11 @@ def stage_targets(raw: DataFrame) -> DataFrame:
         raw, keep=["row_no"],
         text={"Chave": "chave", "KPI": "kpi", "Centro": "centro", "Rota": "rota"},
         numbers={"Meta": "meta", "RealizadoArquivoMetas": "realizado"},
-    ).withColumn("ChaveCentroRota", route_key(F.col("Centro"), F.col("Rota")))
-    kpi, key = F.col("KPI"), F.col("ChaveCentroRota")
+    )
+    kpi, parts = F.col("KPI"), ("Centro", "Rota", "KPI")
     return c.select(
-        "row_no", "Chave", "KPI", "Centro", "Rota", "ChaveCentroRota",
-        F.when(key.isNotNull() | kpi.isNotNull(), F.concat_ws("", key, kpi)).alias("ChaveIndicador"),
+        "row_no", "Chave", "KPI", "Centro", "Rota", route_key(F.col("Centro"), F.col("Rota")).alias("ChaveCentroRota"),
+        F.when(F.coalesce(*parts).isNotNull(), F.concat_ws("", *parts)).alias("ChaveIndicador"),
         kpi_weight_key(kpi).alias("KpiPeso"),
         kpi_direction(kpi).alias("TipoCalculo"),
         "Meta", "RealizadoArquivoMetas",
@@ -121,23 +123,23 @@ def promoter_agents(agents: DataFrame) -> DataFrame:
     return agents.where(F.col("Figura") == "PROMOTOR DE VENDAS")
 
 
-def route_roster_rows(raw: DataFrame) -> DataFrame:
+def route_roster_rows(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Valid promoter roster lines, keyed, before keeping one per key.
 
     Repeated header lines (ROTA, UNIDADE, CENTRO) and lines without site or route
-    are dropped.
+    are dropped. Columns named in ``carry`` are kept unchanged.
     """
     require_columns(raw, "route_roster")
     src = raw.select("*", F.col("unidade").alias("UnidadeOriginal"))
     c = clean_columns(
-        src, keep=["row_no", "UnidadeOriginal"],
+        src, keep=["row_no", "UnidadeOriginal", *carry],
         text={"Centro": "unidade", "Rota": "rota", "UF": "uf", "Gerencia": "gerencia", "Supervisor": "supervisor"},
         numbers={"MetaRED": "meta_red", "RealizadoRED": "real_red", "MetaRPT": "meta_rpt", "RealizadoRPT": "real_rpt"},
     )
     centro, rota = F.col("Centro"), F.col("Rota")
     valid = centro.isNotNull() & rota.isNotNull() & (rota != "ROTA") & ~centro.isin("UNIDADE", "CENTRO")
     return c.where(valid).select(
-        "row_no",
+        "row_no", *carry,
         route_key(centro, rota).alias("ChaveCentroRota"),
         "Centro", "Rota",
         route_type(rota).alias("TipoRota"),
@@ -197,12 +199,12 @@ def stage_route_weights(raw: DataFrame) -> DataFrame:
     return first.withColumn("ChaveTipoKPI", F.concat("TipoRota", "KpiPeso"))
 
 
-def stage_ladder(raw: DataFrame) -> DataFrame:
+def stage_ladder(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Payout ladders of both plans, one row per kept tier.
 
     Promoter tiers need from, to and payout; a tier starting in [1, 2] whose
     upper bound is above 10 gets the bound from + 0.0099. Supervisor tiers need
-    from and payout and are not repaired.
+    from and payout and are not repaired. Columns named in ``carry`` are kept unchanged.
     """
     require_columns(raw, "payout_ladder")
     src = raw.select(
@@ -211,7 +213,7 @@ def stage_ladder(raw: DataFrame) -> DataFrame:
         .alias("_plan_kind"),
     )
     typed = clean_columns(
-        src, keep=["row_no", "_plan_kind"],
+        src, keep=["row_no", "_plan_kind", *carry],
         numbers={"FaixaDe": "faixa_de", "FaixaAte": "faixa_ate", "Acelerado": "acelerado", "EscalaAtingida": "ganha"},
     )
     typed = typed.withColumnRenamed("_plan_kind", "Plano")
@@ -221,7 +223,7 @@ def stage_ladder(raw: DataFrame) -> DataFrame:
     )
     repair = promoter & F.col("FaixaDe").between(1, 2) & (F.col("FaixaAte") > 10)
     return typed.where(keep).select(
-        "row_no", "Plano", "FaixaDe",
+        "row_no", *carry, "Plano", "FaixaDe",
         F.when(repair, F.col("FaixaDe") + 0.0099).otherwise(F.col("FaixaAte")).alias("FaixaAte"),
         "Acelerado", "EscalaAtingida",
     )
