@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from payline.close import MonthlyClose
 from payline.functions.text import clean_columns
-from payline.operators.relational import materialize
 from payline.plans import developer, promoter, scenarios, supervisor
-from payline.reconcile import deliveries as delivery_rc, developer as developer_rc, promoter as promoter_rc, supervisor as supervisor_rc
+from payline.reconcile import developer as developer_rc, promoter as promoter_rc, supervisor as supervisor_rc
 from payline.reconcile.trace import entity_trace as trace_sections
 from payline.sources.tables import REQUIRED_COLUMNS, read_table, schema_violations
 from payline.sources import deliveries as delivered
@@ -422,6 +421,31 @@ def file_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivered.manifest(read_table(spark, base_dir, "source_files"))
 
 
+def workbook_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sheets of every delivered workbook with their size and headers."""
+    return delivered.inventory(read_table(spark, base_dir, "source_files"))
+
+
+def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns of every delivered workbook under each possible header row."""
+    return delivered.column_profile(read_table(spark, base_dir, "source_files"))
+
+
+def workbook_grid_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headers, blocks and columns as found in the delivered workbooks."""
+    return delivery_staging.sheet_layout(read_table(spark, base_dir, "source_files"))
+
+
+def workbook_adherence_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Route adherence read from the delivered workbooks."""
+    return delivery_staging.delivery_adherence(read_table(spark, base_dir, "source_files")).select("entrega", *STAGE_ADHERENCE_COLUMNS)
+
+
+def workbook_supervisor_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Supervisor rosters read from the delivered workbooks."""
+    return delivery_staging.delivery_supervisors(read_table(spark, base_dir, "source_files")).select("entrega", *STAGE_SUPERVISOR_ROSTER_COLUMNS)
+
+
 def delivery_roster(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each delivery's promoter roster, with the answer key as fallback source."""
     return delivery_staging.delivery_roster(read_table(spark, base_dir, "source_files")).select(*delivery_staging.ROSTER_COLUMNS)
@@ -449,13 +473,9 @@ def ladder_from_workbook(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delivery_close(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every delivery scored from its own roster and checked against its own answer key."""
-    close, files = MonthlyClose(spark, base_dir), read_table(spark, base_dir, "source_files")
-    roster = delivery_staging.delivery_roster(files)
-    scored = materialize(delivery_rc.score_deliveries(
-        roster, close.targets, close.actuals, close.adherence, close.route_weights, plan_ladder(close.ladder, "PROMOTOR")
-    ))
-    compared = delivery_rc.compare_deliveries(scored, materialize(delivery_staging.delivery_answer_keys(files)))
-    return delivery_rc.delivery_status(files, scored, compared)
+    from payline.runs import new_run_dir, run_delivery_close
+
+    return run_delivery_close(spark, base_dir, new_run_dir(spark, "delivery-close"))
 
 
 # Questions about the close ----------------------------------------------------------

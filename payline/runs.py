@@ -19,9 +19,10 @@ from payline import staging
 from payline.close import MonthlyClose
 from payline.operators.relational import scratch_root, tagged_union
 from payline.plans import promoter, supervisor
-from payline.reconcile import promoter as promoter_rc, supervisor as supervisor_rc
+from payline.reconcile import deliveries as delivery_rc, promoter as promoter_rc, supervisor as supervisor_rc
 from payline.reports.layout import answer_key_layout
-from payline.sources.tables import REQUIRED_COLUMNS, require_columns
+from payline.sources.tables import REQUIRED_COLUMNS, read_table, require_columns
+from payline.staging import deliveries
 from payline.summaries import reports
 
 
@@ -126,28 +127,62 @@ SCORED = ("promoter_scored", "supervisor_scored", "hid_scored", "cf_scored")
 COMPARED = ("promoter_compared", "supervisor_compared", "hid_compared")
 
 
+def _complete(spark: SparkSession, output_dir: str, run: str) -> None:
+    """List a run as complete; readers of :func:`latest_output` see it from now on."""
+    spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished")).write.mode("append").parquet(f"{output_dir}/runs")
+
+
+def latest_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """A table of the last complete run under ``output_dir``, whatever a stopped run left there."""
+    run = spark.read.parquet(f"{output_dir}/runs").agg(F.max_by("run", "finished")).first()[0]
+    return spark.read.parquet(f"{output_dir}/{run}/{name}")
+
+
 def run_monthly_close(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Close a month for all four plans and return everyone's result.
 
     Missing required columns stop the run before anything is written. Staged tables are
     written first and scored from there, then come scorecards, comparisons with the
-    legacy results and the combined table. Each run has a folder of its own under
-    ``output_dir``. It is listed in the table ``runs`` only when complete, so
-    :func:`latest_output` reads the last complete run, whatever a stopped one left.
+    legacy results and the combined table ``results``. Each run has a folder of its own
+    under ``output_dir``, so the outputs of the run before stay readable until it is complete.
     """
     close = MonthlyClose(spark, input_dir)
     for table in REQUIRED_COLUMNS:
         require_columns(close.raw(table), table)
     run = uuid.uuid4().hex
     close.store(f"{output_dir}/{run}", *STAGED, *SCORED, *COMPARED, "results")
-    spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished")).write.mode("append").parquet(f"{output_dir}/runs")
+    _complete(spark, output_dir, run)
     return close.results
 
 
-def latest_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """A table of the last complete run under ``output_dir``."""
-    run = spark.read.parquet(f"{output_dir}/runs").agg(F.max_by("run", "finished")).first()[0]
-    return spark.read.parquet(f"{output_dir}/{run}/{name}")
+def run_delivery_close(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Stage all delivered files, score and compare every delivery, and return the status of each.
+
+    Writes the staged tables, what is wrong with files (``problems``), the scorecard and the
+    comparison of all deliveries and their ``status``, in a folder of its own as
+    :func:`run_monthly_close` does. A broken file only affects its delivery.
+    """
+    close, files = MonthlyClose(spark, input_dir), read_table(spark, input_dir, "source_files")
+    run = uuid.uuid4().hex
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{output_dir}/{run}/{name}")
+        return spark.read.parquet(f"{output_dir}/{run}/{name}")
+
+    stored("problems", deliveries.source_problems(files))
+    stored("monthly_red", deliveries.monthly_red_from_csv(files))
+    weights = stored("weights", deliveries.delivery_weights(files))
+    stored("weight_totals", weights.groupBy("entrega", "Plano", "Tipo").agg(F.count("*").alias("QtdKPI"), F.sum("Peso").alias("SomaPeso")))
+    ladders = stored("ladders", deliveries.delivery_ladders(files))
+    for plan in ("PROMOTOR", "SUPERVISOR"):
+        stored(f"ladder_{plan.lower()}", staging.plan_ladder(ladders, plan))
+    roster, answers = stored("roster", deliveries.delivery_roster(files)), stored("answer_keys", deliveries.delivery_answer_keys(files))
+    ladder = staging.plan_ladder(close.ladder, "PROMOTOR")
+    scored = stored("scored", delivery_rc.score_deliveries(roster, close.targets, close.actuals, close.adherence, close.route_weights, ladder))
+    compared = stored("compared", delivery_rc.compare_deliveries(scored, answers))
+    status = stored("status", delivery_rc.delivery_status(files, scored, compared))
+    _complete(spark, output_dir, run)
+    return status
 
 
 def write_result_report(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:

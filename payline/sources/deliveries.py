@@ -13,9 +13,10 @@ import io
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payline.functions.text import clean_text, parse_number
 from payline.sources.workbook import LOCK_PREFIX, WORKBOOK_PATTERN, normalized_header, read_sheets
 
 CSV_FOLDER = "red_mes_rota"
@@ -23,11 +24,11 @@ CSV_PATTERN = r"(?i)\.csv$"
 #: Header rows are looked for in the first lines of a sheet.
 HEADER_LINES = 30
 
-_LINES = pa.list_(pa.struct([("row", pa.int32()), ("cells", pa.map_(pa.int32(), pa.string()))]))
+_LINES = pa.list_(pa.struct([("row", pa.int32()), ("cells", pa.map_(pa.int32(), pa.string())), ("errors", pa.map_(pa.int32(), pa.string()))]))
 _SHEETS = pa.list_(pa.struct([("name", pa.string()), ("width", pa.int32()), ("lines", _LINES)]))
 DECODED = (
     "file_id long, entrega string, pasta string, arquivo string, error string, "
-    "sheets array<struct<name: string, width: int, lines: array<struct<row: int, cells: map<int, string>>>>>"
+    "sheets array<struct<name: string, width: int, lines: array<struct<row: int, cells: map<int, string>, errors: map<int, string>>>>>"
 )
 
 
@@ -46,6 +47,10 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
+def _line(row: int, cells: dict, errors: dict = {}) -> dict:
+    return {"row": row, "cells": list(cells.items()), "errors": list(errors.items())}
+
+
 def _book(data: bytes) -> list[dict]:
     sheets = []
     for name, cells in read_sheets(data):
@@ -53,9 +58,9 @@ def _book(data: bytes) -> list[dict]:
         width = 0
         for row, col, kind, text, _ in cells:
             width = max(width, col + 1)
-            if kind not in ("blank", "error"):
-                lines.setdefault(row, []).append((col, text))
-        sheets.append({"name": name, "width": width, "lines": [{"row": r, "cells": list(dict(c).items())} for r, c in sorted(lines.items())]})
+            if kind != "blank":
+                lines.setdefault(row, ({}, {}))[kind == "error"][col] = text
+        sheets.append({"name": name, "width": width, "lines": [_line(row, *maps) for row, maps in sorted(lines.items())]})
     return sheets
 
 
@@ -63,7 +68,7 @@ def _records(data: bytes) -> list[dict]:
     """A semicolon CSV file as one sheet: its records, the header included, are numbered without blank lines."""
     csv.field_size_limit(max(len(data), 1 << 17))
     records = [r for r in csv.reader(io.StringIO(data.decode("utf-8-sig", "replace"), newline=""), delimiter=";") if r]
-    return [{"name": "", "width": max(map(len, records), default=0), "lines": [{"row": i, "cells": list(enumerate(r))} for i, r in enumerate(records)]}]
+    return [{"name": "", "width": max(map(len, records), default=0), "lines": [_line(i, dict(enumerate(r))) for i, r in enumerate(records)]}]
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +91,11 @@ def decoded(files: DataFrame, chosen: DataFrame) -> DataFrame:
     return files.join(chosen.select("file_id"), "file_id", "left_semi").select("file_id", "entrega", "pasta", "arquivo", "conteudo").mapInArrow(_decode, DECODED)
 
 
+def all_workbooks(files: DataFrame) -> DataFrame:
+    """Every delivered workbook, chosen or not, decoded."""
+    return decoded(files, manifest(files).where((F.col("pasta") != CSV_FOLDER) & F.col("Legivel")))
+
+
 def chosen_files(files: DataFrame, *folders: str) -> DataFrame:
     """The decoded chosen file of each delivery and folder."""
     wanted = files.where(F.col("pasta").isin(*folders))
@@ -129,3 +139,52 @@ def lines_after(lines: Column, row: Column) -> Column:
 def cell(position: Column | int, line: str = "line") -> Column:
     """The text of an exploded line at a position; null where the cell is blank or the position is."""
     return F.try_element_at(F.col(line)["cells"], position if isinstance(position, Column) else F.lit(position))
+
+
+def inventory(files: DataFrame) -> DataFrame:
+    """Per workbook and sheet: lines below the first, columns, and the first line's texts joined by '|'.
+
+    An unreadable workbook has one row with an empty sheet name, zero counts and its error.
+    """
+    opened = all_workbooks(files)
+    sheets = opened.select("file_id", "entrega", "pasta", "arquivo", "error", F.explode_outer("sheets").alias("s"))
+    lines = F.col("s.lines")
+    texts = F.transform(F.array_sort(F.map_entries(F.get(lines, F.lit(0))["cells"])), lambda e: e["value"])
+    return sheets.select(
+        "file_id", "entrega", "pasta", "arquivo", F.coalesce("s.name", F.lit("")).alias("Aba"),
+        F.coalesce(F.get(lines, F.size(lines) - 1)["row"] - F.get(lines, F.lit(0))["row"], F.lit(0)).cast("long").alias("LinhasDados"),
+        F.coalesce("s.width", F.lit(0)).cast("long").alias("Colunas"),
+        F.coalesce(F.concat(F.lit("ERRO: "), "error"), F.array_join(texts, "|"), F.lit("")).alias("Cabecalhos"),
+    )
+
+
+#: A column of percentages has at least so many numbers, and so large a part of them in this range.
+PERCENT_NUMBERS, PERCENT_SHARE, PERCENT_RANGE = 10, 0.8, (0, 1.5)
+
+
+def column_profile(files: DataFrame, candidates: int = 12, examples: int = 5) -> DataFrame:
+    """What stands below each possible header of every workbook column, to tell which are percentages.
+
+    Any of the first ``candidates`` rows may be the header. Cells are counted once, by the
+    last of these rows that is above them; the counts are then added up from the bottom.
+    """
+    sheets = all_workbooks(files).select("file_id", F.posexplode("sheets").alias("sheet_no", "s"))
+    lines = sheets.select("file_id", "sheet_no", F.col("s.name").alias("Aba"), F.explode("s.lines").alias("line"))
+    cells = lines.select("file_id", "sheet_no", "Aba", F.col("line.row").alias("row"), F.explode("line.cells").alias("col", "text"))
+    number, text = parse_number("text"), clean_text("text")
+    part = cells.withColumns({"part": F.least("row", F.lit(candidates)), "number": number}).groupBy("file_id", "sheet_no", "Aba", "col", "part").agg(
+        F.max(F.when(F.col("row") < candidates, F.col("text"))).alias("header"), F.count_if(text.isNotNull()).alias("filled"), F.count("number").alias("numbers"),
+        F.count_if(F.col("number").between(*PERCENT_RANGE)).alias("in_range"), F.min("number").alias("low"), F.max("number").alias("high"),
+        F.slice(F.sort_array(F.collect_list(F.struct("row", "text"))), 1, examples).alias("first"),  # as long as a sheet at most
+    )
+    below = Window.partitionBy("file_id", "sheet_no", "col").orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda c: F.coalesce(F.sum(c).over(below), F.lit(0)).cast("long")
+    shown = F.slice(F.sort_array(F.flatten(F.collect_list("first").over(below))), 1, examples)
+    name = F.coalesce(F.nullif(normalized_header(F.col("header")), F.lit("")), F.concat(F.lit("Unnamed: "), "col"))
+    found = part.select(
+        "file_id", "Aba", F.col("part").alias("LinhaCabecalho"), F.col("col").alias("PosicaoColuna"), name.alias("Coluna"), total("filled").alias("Preenchidos"),
+        total("numbers").alias("Numericos"), F.min("low").over(below).alias("Minimo"), F.max("high").over(below).alias("Maximo"),
+        F.array_join(F.transform(shown, lambda e: e["text"]), " | ").alias("Exemplos"), total("in_range").alias("_in_range"),
+    ).where(F.col("LinhaCabecalho") < candidates)
+    is_percent = (F.col("Numericos") >= PERCENT_NUMBERS) & (F.col("_in_range") >= PERCENT_SHARE * F.col("Numericos")) & F.col("Coluna").rlike("%|ADERENCIA")
+    return found.withColumn("ParecePercentual", is_percent).drop("_in_range")

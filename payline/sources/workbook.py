@@ -1,17 +1,6 @@
-"""Spreadsheet workbooks as Spark tables.
+"""Stored values of spreadsheet workbooks (``.xlsx``, ``.xlsm``), read with the standard library.
 
-A folder of ``.xlsx``/``.xlsm`` files is listed with the ``binaryFile`` source
-(without reading contents), and decoded on the executors into one **cell
-table** row per stored cell: ``(file, sheet, sheet_idx, row, col, kind, text,
-num)``, rows and columns 0-based. Decoding reads the stored values with
-``zipfile`` and ``xml.etree``; formulas are not evaluated. A workbook cannot be
-split, so parallelism comes from the number of files. A file that cannot be
-read yields one row of kind ``file_error`` with its message.
-
-Everything after decoding is relational: header rows are found by joining
-header cells to an alias table, sheets become named tables by joining body
-cells to their header cells, and inventories and column profiles are
-aggregations of the cell table.
+Formulas are not evaluated. Cells without an address follow the one before them.
 """
 
 from __future__ import annotations
@@ -19,22 +8,13 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payline.functions.text import clean_text, parse_number, strip_ws
-
-CELL_SCHEMA = (
-    "file string, sheet string, sheet_idx int, row long, col int, kind string, text string, num double"
-)
-_ARROW_SCHEMA = pa.schema([
-    ("file", pa.string()), ("sheet", pa.string()), ("sheet_idx", pa.int32()), ("row", pa.int64()),
-    ("col", pa.int32()), ("kind", pa.string()), ("text", pa.string()), ("num", pa.float64()),
-])
+from payline.functions.text import strip_ws
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -46,39 +26,6 @@ WORKBOOK_PATTERN = r"(?i)\.(xlsx|xlsm)$"
 LOCK_PREFIX = "~$"
 
 
-# Listing ------------------------------------------------------------------------
-
-def file_manifest(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """Workbooks under ``folder`` (path, name, size, modified), without reading their contents.
-
-    Lock files (``~$...``) and other extensions are left out; a missing folder
-    gives an empty table.
-    """
-    schema = "path string, name string, length long, modificationTime timestamp"
-    try:
-        files = (
-            spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
-            .select("path", "length", "modificationTime")
-        )
-    except Exception as err:  # a missing folder is an empty manifest
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    name = F.element_at(F.split(F.col("path"), "/"), -1)
-    return files.select("path", name.alias("name"), "length", "modificationTime").where(
-        F.col("name").rlike(WORKBOOK_PATTERN) & ~F.col("name").startswith(LOCK_PREFIX)
-    )
-
-
-def first_per_source(manifest: DataFrame, source: Column) -> DataFrame:
-    """The first workbook (by lower-cased path) of each source."""
-    return manifest.groupBy(source.alias("source")).agg(
-        F.min_by("path", F.lower(F.col("path"))).alias("path"), F.count(F.lit(1)).alias("files")
-    )
-
-
-# Decoding ----------------------------------------------------------------------------
-
 def _col_index(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -145,45 +92,6 @@ def read_sheets(data: bytes) -> Iterator[tuple[str, Iterator[tuple]]]:
             yield sheet.get("name"), ((row, col, *_stored(cell, shared)) for row, col, cell in _placed_cells(root))
 
 
-def decode_workbook(path: str, data: bytes) -> list[tuple]:
-    """Stored cell values of every sheet of one workbook, as cell-table tuples.
-
-    A sheet without any gives one tuple of kind ``empty_sheet`` at row and column -1.
-    """
-    out = []
-    for idx, (name, cells) in enumerate(read_sheets(data)):
-        stored = [(path, name, idx, *cell) for cell in cells if cell[2] != "blank"]
-        out += stored or [(path, name, idx, -1, -1, "empty_sheet", None, None)]
-    return out
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths, contents = batch.column("path").to_pylist(), batch.column("content").to_pylist()
-        for path, data in zip(paths, contents):
-            try:
-                rows = decode_workbook(path, data)
-            except Exception as err:  # one unreadable file must not stop the others
-                rows = [(path, "", -1, -1, -1, "file_error", f"ERRO: {type(err).__name__}: {err}", None)]
-            if rows:
-                columns = [pa.array(list(c), type=f.type) for c, f in zip(zip(*rows), _ARROW_SCHEMA)]
-                yield pa.RecordBatch.from_arrays(columns, schema=_ARROW_SCHEMA)
-
-
-def decoded_cells(files: DataFrame) -> DataFrame:
-    """The cell table of workbooks given as (path, content)."""
-    return files.select("path", "content").mapInArrow(_decode_batches, CELL_SCHEMA)
-
-
-def workbook_cells(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """Decode every workbook under ``folder`` into the cell table, one file per task at a time."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
-    name = F.element_at(F.split(F.col("path"), "/"), -1)
-    return decoded_cells(files.where(name.rlike(WORKBOOK_PATTERN) & ~name.startswith(LOCK_PREFIX)))
-
-
-# Relational steps on the cell table -------------------------------------------------------
-
 def normalized_header(text: Column, signs: str = "%") -> Column:
     """Header text as compared with aliases: accents dropped, upper case, runs outside A-Z0-9 and ``signs`` as '_'."""
     plain = F.translate(
@@ -192,342 +100,3 @@ def normalized_header(text: Column, signs: str = "%") -> Column:
         "AAAAAEEEEIIIIOOOOOUUUUCN",
     )
     return F.regexp_replace(F.regexp_replace(plain, f"[^A-Z0-9{signs}]+", "_"), "^_+|_+$", "")
-
-
-def header_cells(cells: DataFrame) -> DataFrame:
-    """Cells with a normalized header name and, for repeats in one row, suffixes ``_1``, ``_2``...
-
-    A blank header becomes ``Unnamed: <col>``.
-    """
-    from pyspark.sql import Window
-
-    named = cells.where(F.col("kind") != "file_error").select(
-        "file", "sheet", "row", "col",
-        F.when(F.coalesce(normalized_header(F.col("text")), F.lit("")) == "", F.concat(F.lit("Unnamed: "), F.col("col")))
-        .otherwise(normalized_header(F.col("text"))).alias("name"),
-    )
-    w = Window.partitionBy("file", "sheet", "row", "name").orderBy("col")
-    k = F.row_number().over(w) - 1
-    return named.select(
-        "file", "sheet", "row", "col",
-        F.when(k == 0, F.col("name")).otherwise(F.concat(F.col("name"), F.lit("_"), k.cast("string"))).alias("name"),
-    )
-
-
-def detect_header_rows(
-    cells: DataFrame, aliases: Sequence[str], max_scan_rows: int = 30, default_row: int | None = 0
-) -> DataFrame:
-    """Per sheet, the first of the top ``max_scan_rows`` rows holding any of ``aliases``.
-
-    Sheets with no match get ``default_row`` (or are dropped when it is None).
-    """
-    spark = cells.sparkSession
-    alias_df = F.broadcast(spark.createDataFrame([(a,) for a in aliases], "name string"))
-    heads = header_cells(cells.where(F.col("row") < max_scan_rows))
-    found = heads.join(alias_df, "name", "left_semi").groupBy("file", "sheet").agg(F.min("row").alias("header_row"))
-    if default_row is None:
-        return found
-    sheets = cells.where(F.col("kind") != "file_error").select("file", "sheet").distinct()
-    return sheets.join(found, ["file", "sheet"], "left").select(
-        "file", "sheet", F.coalesce(F.col("header_row"), F.lit(default_row).cast("long")).alias("header_row")
-    )
-
-
-def sheet_rows(cells: DataFrame, header_rows: DataFrame) -> DataFrame:
-    """Body rows under each sheet's header row as (file, sheet, row, values map of header name -> text).
-
-    Blank rows below the header are dropped. Numbers keep their stored text.
-    """
-    heads = header_cells(cells).join(header_rows.withColumnRenamed("header_row", "row"), ["file", "sheet", "row"])
-    body = cells.where(F.col("kind") != "file_error").alias("b").join(
-        header_rows.alias("h"), ["file", "sheet"]
-    ).where(F.col("b.row") > F.col("h.header_row"))
-    named = body.join(heads.select("file", "sheet", "col", "name"), ["file", "sheet", "col"])
-    value = F.when(F.col("kind") == "error", F.lit(None).cast("string")).otherwise(F.col("text"))
-    rows = named.groupBy("file", "sheet", F.col("b.row").alias("row")).agg(
-        F.map_from_entries(F.collect_list(F.struct("name", value.alias("v")))).alias("values"),
-        F.count_if(F.coalesce(strip_ws(value), F.lit("")) != "").alias("_filled"),
-    )
-    return rows.where(F.col("_filled") > 0).drop("_filled")
-
-
-def named_columns(rows: DataFrame, mapping: dict[str, Sequence[str]]) -> DataFrame:
-    """Project a ``sheet_rows`` table to output columns; each takes the first alias present in the row."""
-    cols = [F.coalesce(*[F.col("values")[a] for a in aliases]).alias(out) for out, aliases in mapping.items()]
-    return rows.select("file", "sheet", "row", *cols)
-
-
-def inventory(cells: DataFrame) -> DataFrame:
-    """Per workbook and sheet: data rows, columns and first-row headers joined by '|'.
-
-    An unreadable file gives one row with an empty sheet name, zero counts and its error.
-    """
-    ok = cells.where(F.col("kind") != "file_error")
-    per_sheet = ok.groupBy("file", "sheet", "sheet_idx").agg(
-        F.max("row").alias("_last_row"), (F.max("col") + 1).cast("long").alias("Colunas"),
-        F.min("row").alias("_first_row"),
-    )
-    first_cells = ok.join(per_sheet.select("file", "sheet", F.col("_first_row").alias("row")), ["file", "sheet", "row"])
-    headers = first_cells.groupBy("file", "sheet").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("col", "text"))), lambda s: s["text"]), "|")
-        .alias("Cabecalhos")
-    )
-    sheets = per_sheet.join(headers, ["file", "sheet"], "left").select(
-        F.col("file").alias("Arquivo"), F.col("sheet").alias("Aba"), "sheet_idx",
-        (F.col("_last_row") - F.col("_first_row")).cast("long").alias("LinhasDados"), "Colunas",
-        F.coalesce(F.col("Cabecalhos"), F.lit("")).alias("Cabecalhos"),
-    )
-    errors = cells.where(F.col("kind") == "file_error").select(
-        F.col("file").alias("Arquivo"), F.lit("").alias("Aba"), F.lit(-1).alias("sheet_idx"),
-        F.lit(0).cast("long").alias("LinhasDados"), F.lit(0).cast("long").alias("Colunas"),
-        F.col("text").alias("Cabecalhos"),
-    )
-    return sheets.unionByName(errors)
-
-
-def column_profile(cells: DataFrame, candidate_rows: int = 12, examples: int = 5) -> DataFrame:
-    """Profile columns under each candidate header row (0 .. candidate_rows-1) of every sheet.
-
-    Per sheet, candidate header row and column: filled and numeric counts, min
-    and max of the numbers, the first few values, and whether the column looks
-    like a percentage (10+ numbers, 80%+ of them in [0, 1.5], and '%' or
-    ADERENCIA in its header name).
-    """
-    from pyspark.sql import Window
-
-    ok = cells.where(F.col("kind") != "file_error")
-    heads = header_cells(ok.where(F.col("row") < candidate_rows)).select(
-        "file", "sheet", F.col("row").alias("header_row"), "col", F.col("name").alias("Coluna")
-    )
-    body = ok.select("file", "sheet", "col", "row", "kind", "text", "num")
-    joined = body.join(heads, ["file", "sheet", "col"]).where(F.col("row") > F.col("header_row"))
-    value_num = F.when(F.col("kind") == "number", F.col("num")).otherwise(parse_number(F.col("text")))
-    joined = joined.withColumn("_n", value_num)
-    w = Window.partitionBy("file", "sheet", "header_row", "col").orderBy("row")
-    firsts = joined.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= examples)
-    ex = firsts.groupBy("file", "sheet", "header_row", "col").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("row", "text"))), lambda s: s["text"]), " | ")
-        .alias("Exemplos")
-    )
-    prof = joined.groupBy("file", "sheet", "header_row", "col", "Coluna").agg(
-        F.count_if(clean_text(F.col("text")).isNotNull()).alias("Preenchidos"),
-        F.count_if(F.col("_n").isNotNull()).alias("Numericos"),
-        F.min("_n").alias("Minimo"), F.max("_n").alias("Maximo"),
-        F.count_if(F.col("_n").between(0, 1.5)).alias("_in_range"),
-    )
-    pct_name = F.col("Coluna").contains("%") | F.col("Coluna").contains("ADERENCIA")
-    looks_pct = (F.col("Numericos") >= 10) & (F.col("_in_range") >= F.col("Numericos") * 0.8) & pct_name
-    return prof.join(ex, ["file", "sheet", "header_row", "col"], "left").select(
-        F.col("file").alias("Arquivo"), F.col("sheet").alias("Aba"), F.col("header_row").alias("LinhaCabecalho"),
-        F.col("col").alias("PosicaoColuna"), "Coluna", "Preenchidos", "Numericos", "Minimo", "Maximo",
-        "Exemplos", looks_pct.alias("ParecePercentual"),
-    )
-
-
-# Blocks located inside a sheet -------------------------------------------------------------
-
-def _cell_value() -> Column:
-    """A cell's stored text, with spreadsheet error cells read as null."""
-    return F.when(F.col("kind") == "error", F.lit(None).cast("string")).otherwise(F.col("text"))
-
-
-def _wide(body: DataFrame, keys: Sequence[str], width: int, value: Column | None = None) -> DataFrame:
-    """Group body cells (with a 0-based ``pos``) into one row per key, columns ``v0 .. v{width-1}``.
-
-    ``value`` is what a cell holds, by default its text without errors. Rows whose
-    cells are all blank are dropped.
-    """
-    value = _cell_value() if value is None else value
-    vals = [F.max(F.when(F.col("pos") == i, value)).alias(f"v{i}") for i in range(width)]
-    rows = body.groupBy(*keys).agg(*vals)
-    filled = F.lit(False)
-    for i in range(width):
-        filled = filled | (F.coalesce(strip_ws(F.col(f"v{i}")), F.lit("")) != "")
-    return rows.where(filled)
-
-
-def anchor_cells(cells: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Per sheet, the first cell in row-major order whose normalized text contains every word.
-
-    Returns (file, sheet, anchor_row, anchor_col); sheets without such a cell are absent.
-    """
-    name = normalized_header(F.col("text"))
-    hit = F.lit(True)
-    for w in words:
-        hit = hit & name.contains(w)
-    first = cells.where((F.col("kind") == "text") & hit).groupBy("file", "sheet").agg(
-        F.min(F.struct("row", "col")).alias("_a")
-    )
-    return first.select("file", "sheet", F.col("_a.row").alias("anchor_row"), F.col("_a.col").alias("anchor_col"))
-
-
-def anchored_block(
-    cells: DataFrame,
-    anchors: DataFrame,
-    width: int,
-    header_words: Sequence[str] = ("DE", "PARA"),
-    scan_rows: int = 10,
-    scan_cols: int = 6,
-) -> DataFrame:
-    """The ``width`` columns starting at each anchor's column, below the block's header row.
-
-    The header row is the first of the ``scan_rows`` rows under the anchor whose
-    cells in the ``scan_cols`` columns from the anchor's column include every
-    ``header_words`` name; without one it is the row right under the anchor. The
-    block runs to the end of the sheet; all-blank rows are dropped. Returns
-    (file, sheet, row, v0 .. v{width-1}) with the stored texts.
-    """
-    a = anchors.alias("a")
-    near = cells.alias("c").join(a, ["file", "sheet"]).where(
-        (F.col("c.row") > F.col("a.anchor_row")) & (F.col("c.row") <= F.col("a.anchor_row") + scan_rows)
-        & (F.col("c.col") >= F.col("a.anchor_col")) & (F.col("c.col") < F.col("a.anchor_col") + scan_cols)
-    )
-    named = near.select("file", "sheet", F.col("c.row").alias("row"), normalized_header(F.col("text")).alias("name"))
-    per_row = named.groupBy("file", "sheet", "row").agg(F.collect_set("name").alias("names"))
-    has_all = F.lit(True)
-    for w in header_words:
-        has_all = has_all & F.array_contains("names", w)
-    found = per_row.where(has_all).groupBy("file", "sheet").agg(F.min("row").alias("_found"))
-    heads = anchors.join(found, ["file", "sheet"], "left").select(
-        "file", "sheet", "anchor_col",
-        F.coalesce(F.col("_found"), F.col("anchor_row") + 1).alias("header_row"),
-    )
-    h = heads.alias("h")
-    body = cells.where(F.col("kind") != "file_error").alias("c").join(h, ["file", "sheet"]).where(
-        (F.col("c.row") > F.col("h.header_row"))
-        & (F.col("c.col") >= F.col("h.anchor_col")) & (F.col("c.col") < F.col("h.anchor_col") + width)
-    ).select("file", "sheet", F.col("c.row").alias("row"), (F.col("c.col") - F.col("h.anchor_col")).alias("pos"),
-             "kind", "text")
-    return _wide(body, ["file", "sheet", "row"], width)
-
-
-def repeated_blocks(cells: DataFrame, header_rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Every run of adjacent header cells spelling ``names``, stacked left block first.
-
-    ``header_rows`` gives (file, sheet, header_row). A block starts at a header
-    cell named ``names[0]`` whose right neighbours are the other names in order.
-    A sheet with no such run takes each name's leftmost column as one block.
-    Returns (file, sheet, bloco, block_col, row, v0 .. v{n-1}); ``bloco`` counts
-    the blocks of a sheet from 1, left to right.
-    """
-    from pyspark.sql import Window
-
-    n = len(names)
-    # Header names as written (normalized, repeats not numbered): every block repeats them.
-    heads = cells.where(F.col("kind") == "text").join(
-        header_rows.withColumnRenamed("header_row", "row"), ["file", "sheet", "row"]
-    ).select("file", "sheet", "col", normalized_header(F.col("text")).alias("name"))
-    w = Window.partitionBy("file", "sheet").orderBy("col")
-    nexts = heads.select(
-        "file", "sheet", "col", "name",
-        *[F.lead("col", k).over(w).alias(f"_c{k}") for k in range(1, n)],
-        *[F.lead("name", k).over(w).alias(f"_n{k}") for k in range(1, n)],
-    )
-    starts = F.col("name") == names[0]
-    for k in range(1, n):
-        starts = starts & (F.col(f"_c{k}") == F.col("col") + k) & (F.col(f"_n{k}") == names[k])
-    runs = nexts.where(starts).select("file", "sheet", F.col("col").alias("block_col"))
-    positions = runs.select(
-        "file", "sheet", "block_col", F.posexplode(F.sequence(F.col("block_col"), F.col("block_col") + n - 1))
-    ).select("file", "sheet", "block_col", F.col("pos"), F.col("col"))
-    spread_cols = heads.where(F.col("name").isin(*names)).groupBy("file", "sheet").pivot("name", list(names)).agg(
-        F.min("col")
-    )
-    complete = F.lit(True)
-    for name in names:
-        complete = complete & F.col(name).isNotNull()
-    fallback = spread_cols.where(complete).join(runs.select("file", "sheet").distinct(), ["file", "sheet"], "left_anti")
-    fallback_pos = fallback.select(
-        "file", "sheet", F.least(*[F.col(x) for x in names]).alias("block_col"),
-        F.posexplode(F.array(*[F.col(x) for x in names])),
-    ).select("file", "sheet", "block_col", F.col("pos"), F.col("col"))
-    blocks = positions.unionByName(fallback_pos)
-    ranked = blocks.select(
-        "*", F.dense_rank().over(Window.partitionBy("file", "sheet").orderBy("block_col")).alias("bloco")
-    )
-    body = cells.where(F.col("kind") != "file_error").join(header_rows, ["file", "sheet"]).where(
-        F.col("row") > F.col("header_row")
-    ).select("file", "sheet", "row", "col", "kind", "text")
-    placed = body.join(ranked, ["file", "sheet", "col"])
-    return _wide(placed, ["file", "sheet", "bloco", "block_col", "row"], n)
-
-
-def range_block(
-    cells: DataFrame,
-    first_row: int,
-    first_col: int,
-    last_col: int,
-    last_row: int | None = None,
-    sheet: str | None = None,
-) -> DataFrame:
-    """The cells of a fixed rectangle (0-based, bounds inclusive) as (file, sheet, row, v0 .. vk).
-
-    ``last_row`` None runs to the end of the sheet, so no line is cut off by a
-    fixed bound. ``sheet`` picks a sheet by name. All-blank rows are dropped. Error
-    cells keep their text (such as '#N/D'), so that a line with one is still there.
-    """
-    inside = (F.col("row") >= first_row) & F.col("col").between(first_col, last_col)
-    if last_row is not None:
-        inside = inside & (F.col("row") <= last_row)
-    if sheet is not None:
-        inside = inside & (F.col("sheet") == sheet)
-    body = cells.where((F.col("kind") != "file_error") & inside).select(
-        "file", "sheet", "row", (F.col("col") - first_col).alias("pos"), "kind", "text"
-    )
-    return _wide(body, ["file", "sheet", "row"], last_col - first_col + 1, F.col("text"))
-
-
-def headed_range(rows: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Name a :func:`range_block` table by its first row.
-
-    ``mapping`` maps an output column to the exact (stripped) header text of the
-    range's first row; the leftmost match wins and a missing header gives null.
-    Returns (file, sheet, row, *outputs) for the rows below the header.
-    """
-    first = rows.groupBy("file", "sheet").agg(F.min("row").alias("header_row"))
-    width = len([c for c in rows.columns if re.fullmatch(r"v[0-9]+", c)])
-    heads = rows.join(first.withColumnRenamed("header_row", "row"), ["file", "sheet", "row"]).select(
-        "file", "sheet", F.array(*[strip_ws(F.col(f"v{i}")) for i in range(width)]).alias("_h")
-    )
-    body = rows.join(first, ["file", "sheet"]).where(F.col("row") > F.col("header_row")).join(heads, ["file", "sheet"])
-    values = F.array(*[F.col(f"v{i}") for i in range(width)])
-    cols = [
-        F.try_element_at(values, F.nullif(F.array_position(F.col("_h"), F.lit(text)).cast("int"), F.lit(0))).alias(out)
-        for out, text in mapping.items()
-    ]
-    return body.select("file", "sheet", "row", *cols)
-
-
-# Column mapping by header alias or position ---------------------------------------------------
-
-def column_mapping(cells: DataFrame, header_rows: DataFrame, aliases: dict[str, Sequence[str]]) -> DataFrame:
-    """(file, sheet, target, col): each target's leftmost header cell whose normalized name is an alias."""
-    spark = cells.sparkSession
-    alias_df = F.broadcast(spark.createDataFrame(
-        [(target, a) for target, names in aliases.items() for a in names], "target string, name string"
-    ))
-    heads = cells.where(F.col("kind") == "text").join(
-        header_rows.withColumnRenamed("header_row", "row"), ["file", "sheet", "row"]
-    ).select("file", "sheet", "col", normalized_header(F.col("text")).alias("name"))
-    return heads.join(alias_df, "name").groupBy("file", "sheet", "target").agg(F.min("col").alias("col"))
-
-
-def sheet_widths(cells: DataFrame) -> DataFrame:
-    """(file, sheet, width): number of columns of each sheet, as far as any stored cell reaches."""
-    ok = cells.where(F.col("kind") != "file_error")
-    return ok.groupBy("file", "sheet").agg((F.max("col") + 1).alias("width"))
-
-
-def mapped_rows(cells: DataFrame, header_rows: DataFrame, mapping: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """Body rows under each sheet's header as (file, sheet, row, *targets), each target read from the
-    column ``mapping`` gives it (null when it has none). All-blank rows are dropped."""
-    body = cells.where(F.col("kind") != "file_error").alias("b").join(header_rows.alias("h"), ["file", "sheet"]).where(
-        F.col("b.row") > F.col("h.header_row")
-    ).select("file", "sheet", F.col("b.row").alias("row"), "col", "kind", "text")
-    placed = body.join(mapping, ["file", "sheet", "col"])
-    value = _cell_value()
-    rows = placed.groupBy("file", "sheet", "row").agg(
-        *[F.max(F.when(F.col("target") == t, value)).alias(t) for t in targets],
-        F.count_if(F.coalesce(strip_ws(value), F.lit("")) != "").alias("_filled"),
-    )
-    return rows.where(F.col("_filled") > 0).drop("_filled")

@@ -17,6 +17,7 @@ from payline.operators.relational import keep_first
 from payline.reconcile.answer_keys import PROMOTER_ANSWER_KEY_COLUMNS, promoter_answer_key
 from payline.sources.deliveries import (
     CSV_FOLDER,
+    HEADER_LINES,
     cell,
     chosen_files,
     column_of,
@@ -28,7 +29,8 @@ from payline.sources.deliveries import (
     sheet,
     top_headers,
 )
-from payline.staging.tables import route_roster_rows, stage_ladder
+from payline.sources.workbook import normalized_header
+from payline.staging.tables import route_roster_rows, stage_adherence, stage_ladder, stage_supervisor_roster
 
 ROSTER_FOLDER, ANSWER_FOLDER = "estrutura_promotor", "gabarito_validacao"
 MONTHLY, FALLBACK = "estrutura_mensal", "gabarito_fallback"
@@ -100,7 +102,7 @@ def roster_sheets(files: DataFrame, allow_fallback: bool = True) -> DataFrame:
     first = F.coalesce("header.row", F.lit(OFFICIAL_HEADER_ROW))
     return found.select(
         "entrega", "file_id", "FonteEstrutura", F.coalesce("error", no_columns).alias("error"), F.struct(*places).alias("at"),
-        lines_after(F.col("sheet.lines"), first).alias("lines"),
+        lines_after(F.col("sheet.lines"), first).alias("lines"), first.alias("header_row"),
     )
 
 
@@ -158,10 +160,10 @@ def csv_problems(files: DataFrame) -> DataFrame:
     return _csv_columns(files).where(F.size(missing) > 0).select("entrega", "file_id", problem.alias("Problema"))
 
 
-def delivery_weights(files: DataFrame) -> DataFrame:
-    """KPI weights of both plans per delivery: promoter blocks side by side, left block first, and the supervisors' range."""
+def weight_blocks(files: DataFrame) -> DataFrame:
+    """The blocks of weights that stand side by side, with the positions of their columns (``at``) and their lines."""
     lines = sheet(None)["lines"]
-    sheets = chosen_files(files, "pesos").select("entrega", lines.alias("lines"), top_headers(lines).alias("top"))
+    sheets = chosen_files(files, "pesos").select("entrega", "file_id", lines.alias("lines"), top_headers(lines).alias("top"))
     top_row = F.get(F.filter("top", lambda l: l["row"] == 0), F.lit(0))
     sheets = sheets.withColumn("header", F.coalesce(F.get(F.filter("top", lambda l: has_name(l, *WEIGHT_NAMES)), F.lit(0)), top_row))
     names = F.col("header.names")
@@ -169,8 +171,14 @@ def delivery_weights(files: DataFrame) -> DataFrame:
     starts = F.array_sort(F.filter(F.map_keys(names), lambda c: follows(c, 0) & follows(c, 1) & follows(c, 2)))
     triples = F.transform(starts, lambda c: F.array(c, c + 1, c + 2))
     anywhere = F.array(F.array(*[column_of(names, [n]) for n in WEIGHT_NAMES]))
-    blocks = sheets.select("entrega", F.posexplode(F.when(F.size(starts) > 0, triples).otherwise(anywhere)).alias("block", "at"), lines_after(F.col("lines"), F.coalesce("header.row", F.lit(0))).alias("lines"))
-    blocks = blocks.select("entrega", "block", "at", F.explode("lines").alias("line"))
+    header_row = F.coalesce("header.row", F.lit(0))
+    places = F.posexplode(F.when(F.size(starts) > 0, triples).otherwise(anywhere)).alias("block", "at")
+    return sheets.select("entrega", "file_id", header_row.alias("header_row"), places, lines_after(F.col("lines"), header_row).alias("lines"))
+
+
+def delivery_weights(files: DataFrame) -> DataFrame:
+    """KPI weights of both plans per delivery: promoter blocks side by side, left block first, and the supervisors' range."""
+    blocks = weight_blocks(files).select("entrega", "block", "at", F.explode("lines").alias("line"))
     promoter = blocks.select("entrega", F.lit("PROMOTOR").alias("Plano"), "block", F.col("line.row").alias("row"), *[cell(F.get("at", F.lit(i))).alias(f"v{i}") for i in range(3)])
     ranged = lines_after(sheet("Apoio Sup. Vendas")["lines"], F.lit(0))
     supervisor = chosen_files(files, ANSWER_FOLDER).select("entrega", F.explode(ranged).alias("line"))
@@ -181,12 +189,12 @@ def delivery_weights(files: DataFrame) -> DataFrame:
     return keep_first(rows, ["entrega", "Plano", "Tipo", "KPI"], order=[F.col("block"), F.col("row")]).select("entrega", "Plano", "Tipo", "KPI", "Peso")
 
 
-def delivery_ladders(files: DataFrame) -> DataFrame:
-    """Payout tiers of both plans per delivery: the block under the promoters' label, and the supervisors' range."""
+def ladder_blocks(files: DataFrame) -> DataFrame:
+    """The promoters' tiers, found by their label: its row and column, the header's row, and the lines below."""
     lines = sheet(None)["lines"]
     is_label = lambda v: F.upper(v).contains("PROMOTOR") & F.upper(v).contains("MERCHANDISING")
     labels = F.transform(lines, lambda l: F.struct(l["row"].alias("row"), F.array_min(F.map_keys(F.map_filter(l["cells"], lambda _, v: is_label(v)))).alias("col")))
-    labelled = chosen_files(files, "escalonada").select("entrega", lines.alias("lines"), F.get(F.filter(labels, lambda l: l["col"].isNotNull()), F.lit(0)).alias("label")).where("label is not null")
+    labelled = chosen_files(files, "escalonada").select("entrega", "file_id", lines.alias("lines"), F.get(F.filter(labels, lambda l: l["col"].isNotNull()), F.lit(0)).alias("label")).where("label is not null")
     column = F.col("label.col")
 
     def is_header(line):
@@ -195,7 +203,12 @@ def delivery_ladders(files: DataFrame) -> DataFrame:
         return (line["row"] > F.col("label.row")) & (line["row"] <= F.col("label.row") + 10) & F.array_contains(names, "DE") & F.array_contains(names, "PARA")
 
     header = F.coalesce(F.get(F.filter("lines", is_header), F.lit(0))["row"], F.col("label.row") + 1)
-    promoter = labelled.select("entrega", column.alias("col"), F.explode(lines_after(F.col("lines"), header)).alias("line"))
+    return labelled.select("entrega", "file_id", "label", header.alias("header_row"), lines_after(F.col("lines"), header).alias("lines"))
+
+
+def delivery_ladders(files: DataFrame) -> DataFrame:
+    """Payout tiers of both plans per delivery: the block under the promoters' label, and the supervisors' range."""
+    promoter = ladder_blocks(files).select("entrega", F.col("label.col").alias("col"), F.explode("lines").alias("line"))
     promoter = promoter.select("entrega", F.lit("PROMOTOR").alias("plano"), F.col("line.row").alias("row"), *[cell(F.col("col") + i).alias(c) for i, c in enumerate(LADDER_COLUMNS)])
     ranged = lines_after(sheet("Escalonada")["lines"], F.lit(2))
     supervisor = chosen_files(files, ANSWER_FOLDER).select("entrega", F.explode(ranged).alias("line"))
@@ -204,7 +217,79 @@ def delivery_ladders(files: DataFrame) -> DataFrame:
     return stage_ladder(raw, carry=("entrega",)).select("entrega", "Plano", F.col("row_no").alias("Linha"), "FaixaDe", "FaixaAte", "Acelerado", "EscalaAtingida")
 
 
+def sheet_layout(files: DataFrame) -> DataFrame:
+    """Where the readers found what they read (entrega, file_id, Elemento, LinhaCabecalho, Coluna), positions from 0.
+
+    Roster columns, blocks of weights and the ladder's label; useful when a new layout arrives.
+    """
+    roster = F.inline(F.array(*[F.struct(F.lit(f"estrutura.{c}").alias("Elemento"), F.col(f"at.{c}").alias("Coluna")) for c in ROSTER_NAMES]))
+    parts = [
+        roster_sheets(files).where("error is null").select("entrega", "file_id", F.col("header_row").alias("LinhaCabecalho"), roster).where("Coluna is not null"),
+        weight_blocks(files).select("entrega", "file_id", F.col("header_row").alias("LinhaCabecalho"), F.concat(F.lit("pesos."), F.col("block") + 1).alias("Elemento"), F.get("at", F.lit(0)).alias("Coluna")),
+        ladder_blocks(files).select("entrega", "file_id", F.col("header_row").alias("LinhaCabecalho"), F.lit("escalonada.PROMOTOR").alias("Elemento"), F.col("label.col").alias("Coluna")),
+    ]
+    return reduce(DataFrame.unionByName, parts).select("entrega", "file_id", "Elemento", "LinhaCabecalho", "Coluna")
+
+
+# Header names of the adherence workbook; of two columns headed '%' the right one is the route's.
+ADHERENCE_NAMES = {"centro": ["CENTRO"], "chave": ["CHAVE"], "rota": ["ROTA"], "supervisor_descricao": ["SUPERVISOR", "SUPERVISOR_DESCRICAO"]}
+
+
+def delivery_adherence(files: DataFrame) -> DataFrame:
+    """Route adherence of each delivery: the columns below the first line that names site, key, route and two percentages."""
+    lines = sheet(None)["lines"]
+    top = F.transform(F.filter(F.slice(lines, 1, HEADER_LINES), lambda l: l["row"] < HEADER_LINES), lambda l: F.struct(
+        l["row"].alias("row"), F.transform_values(l["cells"], lambda _, v: normalized_header(v)).alias("names")))
+    percents = lambda names: F.array_sort(F.map_keys(F.map_filter(names, lambda _, v: v == "%")))
+    is_header = lambda l: has_name(l, "CENTRO") & has_name(l, "CHAVE") & has_name(l, "ROTA") & (F.size(percents(l["names"])) > 1)
+    found = chosen_files(files, "aderencia_red").select("entrega", lines.alias("lines"), F.get(F.filter(top, is_header), F.lit(0)).alias("header")).where("header is not null")
+    names = F.col("header.names")
+    places = [column_of(names, aliases).alias(c) for c, aliases in ADHERENCE_NAMES.items()]
+    places += [F.get(percents(names), F.lit(i)).alias(c) for i, c in enumerate(("pct", "pct_1"))]
+    found = found.select("entrega", F.struct(*places).alias("at"), lines_after(F.col("lines"), F.col("header.row")).alias("lines"))
+    found = found.select("entrega", "at", F.explode("lines").alias("line"))
+    raw = found.select("entrega", F.col("line.row").alias("row_no"), *[cell(F.col(f"at.{c}")).alias(c) for c in (*ADHERENCE_NAMES, "pct", "pct_1")])
+    return stage_adherence(raw, by=["entrega"])
+
+
+# Header texts of the supervisor roster, in row 3 from column B on. Targets and actuals carry the workbook's own numbers.
+SUPERVISOR_SHEET, SUPERVISOR_HEADER_ROW = "Estrutura Supervisor Vendas", 2
+SUPERVISOR_HEADERS = {
+    "uf": "UF", "gerencia": "Gerência", "supervisao": "Supervisão", "centro": "Centro", "matricula": "Matrícula", "nome": "Nome",
+    "meta_mko": "META", "real_mko": "REAL", "meta_mkr": "META3", "real_mkr": "REAL4", "meta_mkd": "META7", "real_mkd": "REAL8", "meta_mcn": "META2", "real_mcn": "REAL3",
+    "meta_red": "META4", "real_red": "REAL5", "meta_frd": "META6", "real_frd": "REAL7", "meta_efv": "META8", "real_efv": "REAL9",
+}
+
+
+def delivery_supervisors(files: DataFrame) -> DataFrame:
+    """Supervisor roster of each delivery's answer-key workbook, to the end of the sheet.
+
+    A site that is an error cell keeps its text, as in the extract, so that it can be reported.
+    """
+    lines = sheet(SUPERVISOR_SHEET)["lines"]
+    header = F.get(F.filter(lines, lambda l: l["row"] == SUPERVISOR_HEADER_ROW), F.lit(0))["cells"]
+    found = chosen_files(files, ANSWER_FOLDER).select("entrega", lines_after(lines, F.lit(SUPERVISOR_HEADER_ROW)).alias("lines"), header.alias("names"))
+    places = [column_of(F.col("names"), [text]).alias(c) for c, text in SUPERVISOR_HEADERS.items()]
+    found = found.select("entrega", F.struct(*places).alias("at"), "lines").select("entrega", "at", F.explode("lines").alias("line"))
+    value = {c: cell(F.col(f"at.{c}")) for c in SUPERVISOR_HEADERS}
+    value["centro"] = F.coalesce(value["centro"], F.try_element_at("line.errors", F.col("at.centro")))
+    return stage_supervisor_roster(found.select("entrega", F.col("line.row").alias("row_no"), *[v.alias(c) for c, v in value.items()]), by=["entrega"])
+
+
+def block_problems(files: DataFrame) -> DataFrame:
+    """Files of weights and ladders that can't be read or lack what is looked for in them (entrega, file_id, Problema)."""
+    found = {"pesos": (weight_blocks(files).where("at[2] is not null"), "sem pesos"), "escalonada": (ladder_blocks(files), "sem o rótulo dos promotores")}
+    parts = []
+    for folder, (blocks, text) in found.items():
+        lacking = chosen_files(files, folder).join(blocks.select("file_id"), "file_id", "left_anti")
+        parts.append(lacking.select("entrega", "file_id", F.coalesce("error", F.lit(text)).alias("Problema")))
+    for name in ("Apoio Sup. Vendas", "Escalonada"):
+        lacking = chosen_files(files, ANSWER_FOLDER).where(F.col("error").isNull() & sheet(name).isNull())
+        parts.append(lacking.select("entrega", "file_id", F.lit(f"sem a aba {name}").alias("Problema")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def source_problems(files: DataFrame) -> DataFrame:
-    """Everything that keeps a delivered file from being staged (Fonte, entrega, file_id, Problema)."""
-    parts = {"estrutura": roster_problems(files), "gabarito": answer_key_problems(files), "red_mes_rota": csv_problems(files)}
-    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("Fonte"), "*") for name, df in parts.items()])
+    """Everything that keeps delivered files from being staged (Fonte, entrega, file_id, Problema)."""
+    parts = {"estrutura": roster_problems, "gabarito": answer_key_problems, "red_mes_rota": csv_problems, "pesos e escalonada": block_problems}
+    return reduce(DataFrame.unionByName, [find(files).select(F.lit(name).alias("Fonte"), "*") for name, find in parts.items()])

@@ -162,16 +162,17 @@ def route_dimension(roster: DataFrame) -> DataFrame:
     return roster.select("ChaveCentroRota", "Centro", "Rota", "TipoRota")
 
 
-def stage_adherence(raw: DataFrame) -> DataFrame:
+def stage_adherence(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Route adherence with cleaned route codes and a quality grade; first line per key.
 
     The route label loses a leading 'ROTA - ' / 'ROTA-' / 'ROTA' and a trailing
-    copy of the site code; the supervisor's adherence is kept beside the route's.
+    copy of the site code; the supervisor's adherence is kept beside the route's. With
+    ``by``, the first line per key and values of these columns is kept.
     """
     require_columns(raw, "route_adherence")
     src = raw.select("*", F.col("rota").alias("RotaOriginal"))
     c = clean_columns(
-        src, keep=["row_no", "RotaOriginal"],
+        src, keep=["row_no", "RotaOriginal", *by],
         text={"Centro": "centro", "_rota": "rota", "SupervisorDescricao": "supervisor_descricao"},
         numbers={"AderenciaRED": "pct_1", "AderenciaSupervisor": "pct"},
     )
@@ -180,14 +181,14 @@ def stage_adherence(raw: DataFrame) -> DataFrame:
     rows = routed.where(
         F.col("Centro").isNotNull() & F.col("Rota").isNotNull() & (F.col("Centro") != "CENTRO")
     ).select(
-        "row_no",
+        "row_no", *by,
         route_key(F.col("Centro"), F.col("Rota")).alias("ChaveCentroRota"),
         "Centro", "Rota", "RotaOriginal", "SupervisorDescricao", "AderenciaRED",
         F.when(red <= 1.5, red).alias("AderenciaREDValida"),
         "AderenciaSupervisor",
         adherence_status(red).alias("StatusAderenciaRED"),
     )
-    return keep_first(rows, ["ChaveCentroRota"])
+    return keep_first(rows, [*by, "ChaveCentroRota"])
 
 
 def stage_route_weights(raw: DataFrame) -> DataFrame:
@@ -234,7 +235,7 @@ def plan_ladder(ladder: DataFrame, plan: str) -> DataFrame:
     return ladder.where(F.col("Plano") == plan)
 
 
-def supervisor_roster_rows(raw: DataFrame) -> DataFrame:
+def supervisor_roster_rows(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Supervisor roster lines with site and supervision, keyed and typed, before dedup.
 
     Lines are kept when the raw site and supervision are present; an error text
@@ -247,14 +248,14 @@ def supervisor_roster_rows(raw: DataFrame) -> DataFrame:
         numbers[f"Realizado{kpi}Estrutura"] = f"real_{kpi.lower()}"
     present = raw.where(F.col("centro").isNotNull() & F.col("supervisao").isNotNull())
     c = clean_columns(
-        present, keep=["row_no"],
+        present, keep=["row_no", *by],
         text={"UF": "uf", "Gerencia": "gerencia", "Supervisao": "supervisao", "Centro": "centro",
               "RotaSup": "matricula", "Nome": "nome"},
         numbers=numbers,
     )
     centro, sup, rota = F.col("Centro"), F.col("Supervisao"), F.col("RotaSup")
     return c.select(
-        "row_no",
+        "row_no", *by,
         F.concat_ws("", centro, sup).alias("ChaveSupervisor"),
         "UF", "Gerencia", "Supervisao", "Centro", "RotaSup", "Nome",
         route_key(centro, rota).alias("ChaveRotaSup"),
@@ -264,13 +265,13 @@ def supervisor_roster_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_supervisor_roster(raw: DataFrame) -> DataFrame:
+def stage_supervisor_roster(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One supervisor per site + supervision: the line with the smallest route key
-    (nulls last, then lowest ``row_no``), with the key's line count and status."""
-    rows = supervisor_roster_rows(raw)
+    (nulls last, then lowest ``row_no``), with the key's line count and status. With ``by``, per values of these columns too."""
+    rows = supervisor_roster_rows(raw, by)
     first = keep_first(
         rows,
-        ["ChaveSupervisor"],
+        [*by, "ChaveSupervisor"],
         order=[F.col("ChaveRotaSup").isNull(), F.col("ChaveRotaSup"), F.col("row_no")],
         count_as="QtdDuplicidadeChaveSupervisor",
     )

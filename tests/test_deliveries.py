@@ -6,7 +6,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from payline import jobs
+from payline import jobs, runs
 from payline.sources import deliveries as source
 from payline.staging import deliveries as staging
 
@@ -142,8 +142,36 @@ def test_deliveries_are_closed_on_their_own(spark, tmp_path):
         "E3": ("estrutura_mensal", "Sem gabarito", 1, total, payout, None, None, None, None),
         "E4": (None, "Sem estrutura", 0, None, None, None, None, None, None), "E5": (None, "Sem estrutura", 0, None, None, None, None, None, None),
     }
+    status = runs.run_delivery_close(spark, folder, f"{folder}/out")
+    problems = runs.latest_output(spark, f"{folder}/out", "problems").collect()
+    assert {(r.Fonte, r.entrega) for r in problems} >= {("estrutura", "E4"), ("estrutura", "E5"), ("pesos e escalonada", "E5"), ("pesos e escalonada", "E1")}
+    assert status.count() == 5 and not any(r.entrega == "E3" for r in problems)
 
 
 def test_a_blank_cell_counts_for_the_width(spark):
     decoded = files(spark, ("E1", "pesos", "p.xlsx", book(A=WIDE))).mapInArrow(source._decode, source.DECODED)
     assert decoded.select(F.col("sheets")[0]["width"]).first()[0] == 16
+
+
+def test_inventory_and_profile(spark):
+    sheet = [["title"], ["ROTA", "% RED"], *[[f"PA{i}", i / 10] for i in range(12)], ["end", "x"]]
+    given = files(spark, ("E1", "pesos", "p.xlsx", book(A=sheet, B=[])), ("E1", "pesos", "q.xlsx", b"broken"), ("E1", "pesos", "~$p.xlsx", b""))
+    listed = {(r.arquivo, r.Aba): (r.LinhasDados, r.Colunas, r.Cabecalhos) for r in source.inventory(given).collect()}
+    assert listed.pop(("q.xlsx", ""))[2].startswith("ERRO: BadZipFile")
+    assert listed == {("p.xlsx", "A"): (14, 2, "title"), ("p.xlsx", "B"): (0, 0, "")}
+    got = {(r.LinhaCabecalho, r.PosicaoColuna): r for r in source.column_profile(given).collect()}
+    assert sorted(got) == sorted([(0, 0)] + [(row, col) for row in range(1, 12) for col in (0, 1)])
+    r = got[1, 1]
+    assert (r.Coluna, r.Preenchidos, r.Numericos, r.Minimo, r.Maximo, r.Exemplos, r.ParecePercentual) == ("%_RED", 13, 12, 0.0, 1.1, "0.0 | 0.1 | 0.2 | 0.3 | 0.4", True)
+    assert (got[1, 0].Preenchidos, got[1, 0].Numericos, got[0, 0].Preenchidos, got[11, 1].Numericos) == (13, 0, 14, 2)
+    assert not got[5, 1].ParecePercentual
+
+
+def test_adherence_and_supervisors(spark):
+    adherence = [["x"], ["CENTRO", "CHAVE", "ROTA", "%"], ["CENTRO", "CHAVE", "ROTA", "SUPERVISOR", "%", "%"], ["crbc", None, "ROTA - PA1CRBC", "sup", 0.9, "87%"], ["CRBC", None, "PA1", "sup", 1, 1]]
+    people = [[], [], [None, "UF", "Gerência", "Supervisão", "Centro", "Matrícula", "META4", "REAL5"], [None, "ua", "g", "s1", "#N/D", "RV1", 100, "98,5"], [None, "ua", "g", "s1", "#N/D", "RV0", 1, 1], [None, "ua", "g", None, "A", "RV1"]]
+    given = files(spark, ("E1", "aderencia_red", "a.xlsx", book(Base=adherence)), ("E1", "gabarito_validacao", "g.xlsx", book(Estrutura_Supervisor_Vendas=people)))
+    (r,) = staging.delivery_adherence(given).collect()
+    assert (r.entrega, r.ChaveCentroRota, r.AderenciaSupervisor, r.AderenciaRED, r.SupervisorDescricao) == ("E1", "CRBCPA1", 0.9, 0.87, "SUP")
+    (r,) = staging.delivery_supervisors(given).collect()
+    assert (r.ChaveSupervisor, r.RotaSup, r.MetaREDEstrutura, r.QtdDuplicidadeChaveSupervisor) == ("#N/DS1", "RV0", 1.0, 2)
