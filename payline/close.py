@@ -171,7 +171,7 @@ class MonthlyClose:
 
     @cached_property
     def cf_scored(self) -> DataFrame:
-        return developer.cf_scorecard(self.cf_long)
+        return developer.cf_scorecard(self.cf_population, self.actuals, self.adherence)
 
     @cached_property
     def cf_population(self) -> DataFrame:

@@ -387,7 +387,7 @@ def cf_long(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cf_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """CF developer scorecard with the partial total."""
-    return developer.cf_scorecard(MonthlyClose(spark, base_dir).cf_long)
+    return MonthlyClose(spark, base_dir).cf_scored
 
 
 def cf_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payline.functions.scoring import ADHERENCE_GATE, null_skipping_sum, performance
@@ -36,7 +36,6 @@ CF_ROUTE_PREFIX = "RB"
 CF_EXCLUDED_ROUTE = "RB900"
 
 CF_BLOCKED = "Nao calculado: fonte de meta ajustada ausente"
-CF_NO_TARGET = "Nao calculado: meta ausente"
 CF_NO_ACTUAL = "Nao calculado: realizado ausente"
 CF_COMPUTED = "Calculado para diagnostico"
 
@@ -133,38 +132,29 @@ def cf_wide(population: DataFrame, actuals: DataFrame, adherence: DataFrame) ->
     return population.join(_first_actuals(population, actuals, kpis), KEY, "left").join(adh, KEY, "left")
 
 
+def _cf_kpi(kpi: str, weight: float) -> Column:
+    """One KPI of a wide CF row as a struct; without a target or an actual it attains 0."""
+    meta, real = F.lit(CF_TARGETS.get(kpi)).cast("double"), F.col(f"_real{kpi}")
+    perf = performance(meta, real)
+    ating = perf * F.lit(weight)
+    if kpi in CF_GATED:
+        ating = F.when(F.coalesce(F.col("_adh") < ADHERENCE_GATE, F.lit(False)), F.lit(0.0)).otherwise(ating)
+    status = F.lit(CF_BLOCKED) if kpi not in CF_TARGETS else F.when(real.isNull(), F.lit(CF_NO_ACTUAL)).otherwise(F.lit(CF_COMPUTED))
+    return F.struct(
+        F.lit(kpi).alias("KPI"), meta.alias("Meta"), real.alias("Realizado"), perf.alias("Performance"), F.lit(weight).alias("Peso"),
+        F.coalesce(ating, F.lit(0.0)).alias("AtingimentoKPI"), status.alias("StatusCalculoKPI"),
+    )
+
+
 def cf_long(population: DataFrame, actuals: DataFrame, adherence: DataFrame) -> DataFrame:
     """Six KPI rows per CF route; only SEG and MIS have targets."""
-    wide = cf_wide(population, actuals, adherence)
-    structs = []
-    for k, w in CF_WEIGHTS:
-        meta = F.lit(CF_TARGETS[k]) if k in CF_TARGETS else F.lit(None).cast("double")
-        real = F.col(f"_real{k}")
-        perf = performance(meta, real)
-        ating = perf * F.lit(w)
-        if k in CF_GATED:
-            ating = F.when(F.coalesce(F.col("_adh") < ADHERENCE_GATE, F.lit(False)), F.lit(0.0)).otherwise(ating)
-        status = (
-            F.lit(CF_BLOCKED) if k not in CF_TARGETS
-            else F.when(meta.isNull(), F.lit(CF_NO_TARGET)).when(real.isNull(), F.lit(CF_NO_ACTUAL))
-            .otherwise(F.lit(CF_COMPUTED))
-        )
-        structs.append(F.struct(
-            F.lit(k).alias("KPI"), meta.alias("Meta"), real.alias("Realizado"), perf.alias("Performance"),
-            F.lit(w).alias("Peso"), F.coalesce(ating, F.lit(0.0)).alias("AtingimentoKPI"),
-            status.alias("StatusCalculoKPI"),
-        ))
-    return wide.select(KEY, F.inline(F.array(*structs)))
-
-
-def cf_scorecard(long: DataFrame) -> DataFrame:
+    return cf_wide(population, actuals, adherence).select(KEY, F.inline(F.array(*[_cf_kpi(k, w) for k, w in CF_WEIGHTS])))
+
+
+def cf_scorecard(population: DataFrame, actuals: DataFrame, adherence: DataFrame) -> DataFrame:
     """One wide row per CF route with the partial diagnostic total of the six KPIs."""
-    kpis = [k for k, _ in CF_WEIGHTS]
-    g = long.groupBy(KEY).agg(
-        *[F.max(F.when(F.col("KPI") == k, F.col("Realizado"))).alias(f"Realizado{k}") for k in ("SEG", "MIS")],
-        *[F.max(F.when(F.col("KPI") == k, F.col("AtingimentoKPI"))).alias(f"Atingimento{k}") for k in kpis],
-    )
-    return g.select(
-        KEY, "RealizadoSEG", "RealizadoMIS", "AtingimentoSEG", "AtingimentoMIS",
-        null_skipping_sum([F.col(f"Atingimento{k}") for k in kpis]).alias("AtingimentoTotalDiagnosticoParcial"),
+    wide = cf_wide(population, actuals, adherence).select(KEY, *[_cf_kpi(k, w).alias(k) for k, w in CF_WEIGHTS])
+    return wide.select(
+        KEY, *[F.col(f"{k}.Realizado").alias(f"Realizado{k}") for k in CF_TARGETS], *[F.col(f"{k}.AtingimentoKPI").alias(f"Atingimento{k}") for k in CF_TARGETS],
+        null_skipping_sum([F.col(f"{k}.AtingimentoKPI") for k, _ in CF_WEIGHTS]).alias("AtingimentoTotalDiagnosticoParcial"),
     )

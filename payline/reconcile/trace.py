@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payline.operators.relational import materialize
 
 KEY = "ChaveCentroRota"
 NO_ROW = "nenhuma_linha_encontrada"
@@ -17,8 +18,8 @@ def entity_trace(keys: DataFrame, sections: Sequence[tuple[str, DataFrame, Colum
 
     Each section is ``(name, table, row_no, detail)``. A section with no row for
     a key gives one placeholder row with Detalhe 'nenhuma_linha_encontrada'.
-    ``keys`` is a one-column table of route keys; it is broadcast after a size
-    check and otherwise joined by shuffle.
+    ``keys`` is a table of route keys. The rows found are written once, then used for
+    the result and to tell which keys lack rows.
     """
     wanted = keys.select(KEY).where(F.col(KEY).isNotNull()).distinct()
     found = None
@@ -29,6 +30,7 @@ def entity_trace(keys: DataFrame, sections: Sequence[tuple[str, DataFrame, Colum
             detail.cast("string").alias("Detalhe"),
         )
         found = rows if found is None else found.unionByName(rows)
+    found = materialize(found)
     names = F.array(*[F.lit(n) for n, *_ in sections])
     expected = wanted.select(F.explode(names).alias("Secao"), KEY)
     missing = expected.join(found.select("Secao", KEY).distinct(), ["Secao", KEY], "left_anti").select(
