@@ -10,13 +10,13 @@ from raw_tables import base_case, write_close
 
 
 def test_adherence_falls_back_to_the_supervision(spark):
-    roster = spark.createDataFrame([("AS1", "A", "S1", ""), ("AS2", "A", "S2", ""), ("AS3", "A", "S3", ""), ("AS4", "A", "S4", "")], "ChaveSupervisor string, Centro string, Supervisao string, TipoSupervisor string")
-    rows = [(1, "B", "S1", 0.1), (2, "A", "S1", 0.9), (3, "A", "S1", 0.8), (4, "A", "S2", None), (5, "A", "S2", 0.3), (6, "B", "S2", 0.7), (7, "A", "S4", None)]
+    roster = spark.createDataFrame([("AS1", "A", "S1", ""), ("AS2", "A", "S2", ""), ("AS3", "A", "S3", ""), *[(f"AS{n}", "A", f"S{n}", "") for n in (4, 5, 6)]], "ChaveSupervisor string, Centro string, Supervisao string, TipoSupervisor string")
+    rows = [(1, "B", "S1", 0.1), (2, "A", "S1", 0.9), (3, "A", "S1", 0.8), (4, "A", "S2", None), (5, "A", "S2", 0.3), (6, "B", "S2", 0.7), (7, "A", "S4", None), (8, "B", "S5", 0.6), (9, "A", "S5", None), (10, "B", "S6", 0.5)]
     adherence = spark.createDataFrame(rows, "row_no long, Centro string, SupervisorDescricao string, AderenciaSupervisor double")
     got = {r.ChaveSupervisor: (r.AderenciaRED, r.StatusAderenciaRED) for r in supervisor.supervisor_adherence(roster, adherence).collect()}
-    by_site, none = "Encontrada por Centro+Supervisao", "Nao encontrada"
-    # S2's first row has no value, nor has the first row of its supervision anywhere.
-    assert got == {"AS1": (0.9, by_site), "AS2": (None, by_site), "AS3": (None, none), "AS4": (None, by_site)}
+    by_site, by_name, none = "Encontrada por Centro+Supervisao", "Encontrada por Supervisao", "Nao encontrada"
+    # The first row of S2 has no value, at its site and anywhere.
+    assert got == {"AS1": (0.9, by_site), "AS2": (None, by_site), "AS3": (None, none), "AS4": (None, by_site), "AS5": (0.6, by_name), "AS6": (0.5, by_name)}
 
 
 @pytest.fixture(scope="module")
