@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payline.functions.text import clean_text, parse_number
+from payline.functions.text import bound_once, clean_text, parse_number
 from payline.sources.workbook import LOCK_PREFIX, WORKBOOK_PATTERN, normalized_header, read_sheets
 
 CSV_FOLDER = "red_mes_rota"
@@ -133,7 +133,8 @@ def column_of(names: Column, aliases: Sequence[str]) -> Column:
 
 
 def lines_after(lines: Column, row: Column) -> Column:
-    return F.filter(lines, lambda l: l["row"] > row)
+    """The lines below a row, which is found once per sheet and not again for each of its lines."""
+    return bound_once(row, lambda first: F.filter(lines, lambda l: l["row"] > first))
 
 
 def cell(position: Column | int, line: str = "line") -> Column:

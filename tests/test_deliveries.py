@@ -175,3 +175,11 @@ def test_adherence_and_supervisors(spark):
     assert (r.entrega, r.ChaveCentroRota, r.AderenciaSupervisor, r.AderenciaRED, r.SupervisorDescricao) == ("E1", "CRBCPA1", 0.9, 0.87, "SUP")
     (r,) = staging.delivery_supervisors(given).collect()
     assert (r.ChaveSupervisor, r.RotaSup, r.MetaREDEstrutura, r.QtdDuplicidadeChaveSupervisor) == ("#N/DS1", "RV0", 1.0, 2)
+
+
+def test_the_row_above_the_lines_is_found_once_per_sheet(spark):
+    # A row drawn at random differs each time it is looked for, so lines would be missing in between.
+    lines = F.transform(F.sequence(F.lit(0), F.lit(999)), lambda i: F.struct(i.alias("row")))
+    (r,) = spark.range(1).select(source.lines_after(lines, F.floor(F.rand(7) * 900)).alias("lines")).collect()
+    rows = [line.row for line in r.lines]
+    assert rows == list(range(rows[0], 1000)) and len(rows) > 90
