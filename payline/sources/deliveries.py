@@ -51,12 +51,12 @@ def _line(row: int, cells: dict, errors: dict = {}) -> dict:
     return {"row": row, "cells": list(cells.items()), "errors": list(errors.items())}
 
 
-def _book(data: bytes) -> list[dict]:
+def _book(data: bytes, wanted: Sequence[str | None] | None = None) -> list[dict]:
     sheets = []
-    for name, cells in read_sheets(data):
+    for name, cells in read_sheets(data, lambda index, name: wanted is None or name in wanted or (index == 0 and None in wanted)):
         lines: dict[int, list] = {}
         width = 0
-        for row, col, kind, text, _ in cells:
+        for row, col, kind, text in cells:
             width = max(width, col + 1)
             if kind != "blank":
                 lines.setdefault(row, ({}, {}))[kind == "error"][col] = text
@@ -71,13 +71,13 @@ def _records(data: bytes) -> list[dict]:
     return [{"name": "", "width": max(map(len, records), default=0), "lines": [_line(i, dict(enumerate(r))) for i, r in enumerate(records)]}]
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], wanted: Sequence[str | None] | None = None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):  # one file at a time, so memory is bounded by the largest
             file = batch.slice(i, 1)
-            read = _records if file.column("pasta")[0].as_py() == CSV_FOLDER else _book
+            data = file.column("conteudo")[0].as_py()
             try:
-                sheets, error = read(file.column("conteudo")[0].as_py()), None
+                sheets, error = _records(data) if file.column("pasta")[0].as_py() == CSV_FOLDER else _book(data, wanted), None
             except Exception as err:  # one unreadable file must not stop the others
                 sheets, error = [], f"{type(err).__name__}: {err}"
             yield pa.RecordBatch.from_arrays(
@@ -86,9 +86,13 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def decoded(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The sheets of the files whose ``file_id`` is in ``chosen``; ``error`` says why a file can't be read."""
-    return files.join(chosen.select("file_id"), "file_id", "left_semi").select("file_id", "entrega", "pasta", "arquivo", "conteudo").mapInArrow(_decode, DECODED)
+def decoded(files: DataFrame, chosen: DataFrame, sheets: Sequence[str | None] | None = None) -> DataFrame:
+    """The sheets of the files whose ``file_id`` is in ``chosen``; ``error`` says why a file can't be read.
+
+    With ``sheets``, only workbook sheets of these names have lines; None stands for the first sheet.
+    """
+    found = files.join(chosen.select("file_id"), "file_id", "left_semi").select("file_id", "entrega", "pasta", "arquivo", "conteudo")
+    return found.mapInArrow(lambda batches: _decode(batches, sheets), DECODED)
 
 
 def all_workbooks(files: DataFrame) -> DataFrame:
@@ -96,10 +100,10 @@ def all_workbooks(files: DataFrame) -> DataFrame:
     return decoded(files, manifest(files).where((F.col("pasta") != CSV_FOLDER) & F.col("Legivel")))
 
 
-def chosen_files(files: DataFrame, *folders: str) -> DataFrame:
-    """The decoded chosen file of each delivery and folder."""
-    wanted = files.where(F.col("pasta").isin(*folders))
-    return decoded(wanted, manifest(wanted).where("Escolhido"))
+def chosen_files(files: DataFrame, folder: str, *sheets: str | None) -> DataFrame:
+    """The decoded chosen file of each delivery in a folder, with the lines of these sheets (see :func:`decoded`)."""
+    wanted = files.where(F.col("pasta") == folder)
+    return decoded(wanted, manifest(wanted).where("Escolhido"), sheets)
 
 
 def sheet(name: str | None, or_first: bool = False) -> Column:

@@ -33,6 +33,7 @@ from payline.sources.workbook import normalized_header
 from payline.staging.tables import route_roster_rows, stage_adherence, stage_ladder, stage_supervisor_roster
 
 ROSTER_FOLDER, ANSWER_FOLDER = "estrutura_promotor", "gabarito_validacao"
+ROSTER_SHEET = "Estrutura Promotor"
 MONTHLY, FALLBACK = "estrutura_mensal", "gabarito_fallback"
 
 # Header names of each roster column.
@@ -85,7 +86,7 @@ def roster_sheets(files: DataFrame, allow_fallback: bool = True) -> DataFrame:
     """
     found = decoded(files, roster_sources(files, allow_fallback).where("file_id is not null")).select(
         "entrega", "file_id", "error", F.when(F.col("pasta") == ROSTER_FOLDER, MONTHLY).otherwise(FALLBACK).alias("FonteEstrutura"),
-        sheet("Estrutura Promotor", or_first=True).alias("sheet"),
+        sheet(ROSTER_SHEET, or_first=True).alias("sheet"),
     )
     is_header = lambda l: has_name(l, "ROTA") & has_name(l, "CENTRO", "UNIDADE")
     found = found.withColumn("header", F.get(F.filter(top_headers(F.col("sheet.lines")), is_header), F.lit(0)))
@@ -122,7 +123,7 @@ def roster_problems(files: DataFrame, allow_fallback: bool = True) -> DataFrame:
 
 def delivery_answer_keys(files: DataFrame) -> DataFrame:
     """Legacy promoter results of each delivery, read by column position; the topmost line per route."""
-    lines = chosen_files(files, ANSWER_FOLDER).select("entrega", F.explode(sheet(ANSWER_SHEET)["lines"]).alias("line"))
+    lines = chosen_files(files, ANSWER_FOLDER, ANSWER_SHEET).select("entrega", F.explode(sheet(ANSWER_SHEET)["lines"]).alias("line"))
     raw = lines.select("entrega", F.col("line.row").alias("row_no"), *[cell(place).alias(name) for name, place in ANSWER_POSITIONS.items()])
     columns = [c for c in PROMOTER_ANSWER_KEY_COLUMNS if c != "row_no"]
     return promoter_answer_key(raw, by=["entrega"], site_header="UNIDADE").select("entrega", *columns)
@@ -163,7 +164,7 @@ def csv_problems(files: DataFrame) -> DataFrame:
 def weight_blocks(files: DataFrame) -> DataFrame:
     """The blocks of weights that stand side by side, with the positions of their columns (``at``) and their lines."""
     lines = sheet(None)["lines"]
-    sheets = chosen_files(files, "pesos").select("entrega", "file_id", lines.alias("lines"), top_headers(lines).alias("top"))
+    sheets = chosen_files(files, "pesos", None).select("entrega", "file_id", lines.alias("lines"), top_headers(lines).alias("top"))
     top_row = F.get(F.filter("top", lambda l: l["row"] == 0), F.lit(0))
     sheets = sheets.withColumn("header", F.coalesce(F.get(F.filter("top", lambda l: has_name(l, *WEIGHT_NAMES)), F.lit(0)), top_row))
     names = F.col("header.names")
@@ -181,7 +182,7 @@ def delivery_weights(files: DataFrame) -> DataFrame:
     blocks = weight_blocks(files).select("entrega", "block", "at", F.explode("lines").alias("line"))
     promoter = blocks.select("entrega", F.lit("PROMOTOR").alias("Plano"), "block", F.col("line.row").alias("row"), *[cell(F.get("at", F.lit(i))).alias(f"v{i}") for i in range(3)])
     ranged = lines_after(sheet("Apoio Sup. Vendas")["lines"], F.lit(0))
-    supervisor = chosen_files(files, ANSWER_FOLDER).select("entrega", F.explode(ranged).alias("line"))
+    supervisor = chosen_files(files, ANSWER_FOLDER, "Apoio Sup. Vendas").select("entrega", F.explode(ranged).alias("line"))
     supervisor = supervisor.select("entrega", F.lit("SUPERVISOR").alias("Plano"), F.lit(0).alias("block"), F.col("line.row").alias("row"), *[cell(14 + i).alias(f"v{i}") for i in range(3)])
     rows = clean_columns(promoter.unionByName(supervisor), keep=["entrega", "Plano", "block", "row"], text={"Tipo": "v0", "KPI": "v1"}, numbers={"Peso": "v2"})
     rows = rows.withColumn("Tipo", F.coalesce("Tipo", F.when(F.col("Plano") == "SUPERVISOR", "")))
@@ -194,7 +195,7 @@ def ladder_blocks(files: DataFrame) -> DataFrame:
     lines = sheet(None)["lines"]
     is_label = lambda v: F.upper(v).contains("PROMOTOR") & F.upper(v).contains("MERCHANDISING")
     labels = F.transform(lines, lambda l: F.struct(l["row"].alias("row"), F.array_min(F.map_keys(F.map_filter(l["cells"], lambda _, v: is_label(v)))).alias("col")))
-    labelled = chosen_files(files, "escalonada").select("entrega", "file_id", lines.alias("lines"), F.get(F.filter(labels, lambda l: l["col"].isNotNull()), F.lit(0)).alias("label")).where("label is not null")
+    labelled = chosen_files(files, "escalonada", None).select("entrega", "file_id", lines.alias("lines"), F.get(F.filter(labels, lambda l: l["col"].isNotNull()), F.lit(0)).alias("label")).where("label is not null")
     column = F.col("label.col")
 
     def is_header(line):
@@ -211,7 +212,7 @@ def delivery_ladders(files: DataFrame) -> DataFrame:
     promoter = ladder_blocks(files).select("entrega", F.col("label.col").alias("col"), F.explode("lines").alias("line"))
     promoter = promoter.select("entrega", F.lit("PROMOTOR").alias("plano"), F.col("line.row").alias("row"), *[cell(F.col("col") + i).alias(c) for i, c in enumerate(LADDER_COLUMNS)])
     ranged = lines_after(sheet("Escalonada")["lines"], F.lit(2))
-    supervisor = chosen_files(files, ANSWER_FOLDER).select("entrega", F.explode(ranged).alias("line"))
+    supervisor = chosen_files(files, ANSWER_FOLDER, "Escalonada").select("entrega", F.explode(ranged).alias("line"))
     supervisor = supervisor.select("entrega", F.lit("SUPERVISOR").alias("plano"), F.col("line.row").alias("row"), *[cell(1 + i).alias(c) for i, c in enumerate(LADDER_COLUMNS)])
     raw = promoter.unionByName(supervisor).withColumn("row_no", F.col("row").cast("long") + 1)
     return stage_ladder(raw, carry=("entrega",)).select("entrega", "Plano", F.col("row_no").alias("Linha"), "FaixaDe", "FaixaAte", "Acelerado", "EscalaAtingida")
@@ -242,7 +243,7 @@ def delivery_adherence(files: DataFrame) -> DataFrame:
         l["row"].alias("row"), F.transform_values(l["cells"], lambda _, v: normalized_header(v)).alias("names")))
     percents = lambda names: F.array_sort(F.map_keys(F.map_filter(names, lambda _, v: v == "%")))
     is_header = lambda l: has_name(l, "CENTRO") & has_name(l, "CHAVE") & has_name(l, "ROTA") & (F.size(percents(l["names"])) > 1)
-    found = chosen_files(files, "aderencia_red").select("entrega", lines.alias("lines"), F.get(F.filter(top, is_header), F.lit(0)).alias("header")).where("header is not null")
+    found = chosen_files(files, "aderencia_red", None).select("entrega", lines.alias("lines"), F.get(F.filter(top, is_header), F.lit(0)).alias("header")).where("header is not null")
     names = F.col("header.names")
     places = [column_of(names, aliases).alias(c) for c, aliases in ADHERENCE_NAMES.items()]
     places += [F.get(percents(names), F.lit(i)).alias(c) for i, c in enumerate(("pct", "pct_1"))]
@@ -268,7 +269,7 @@ def delivery_supervisors(files: DataFrame) -> DataFrame:
     """
     lines = sheet(SUPERVISOR_SHEET)["lines"]
     header = F.get(F.filter(lines, lambda l: l["row"] == SUPERVISOR_HEADER_ROW), F.lit(0))["cells"]
-    found = chosen_files(files, ANSWER_FOLDER).select("entrega", lines_after(lines, F.lit(SUPERVISOR_HEADER_ROW)).alias("lines"), header.alias("names"))
+    found = chosen_files(files, ANSWER_FOLDER, SUPERVISOR_SHEET).select("entrega", lines_after(lines, F.lit(SUPERVISOR_HEADER_ROW)).alias("lines"), header.alias("names"))
     places = [column_of(F.col("names"), [text]).alias(c) for c, text in SUPERVISOR_HEADERS.items()]
     found = found.select("entrega", F.struct(*places).alias("at"), "lines").select("entrega", "at", F.explode("lines").alias("line"))
     value = {c: cell(F.col(f"at.{c}")) for c in SUPERVISOR_HEADERS}
@@ -283,9 +284,8 @@ def block_problems(files: DataFrame) -> DataFrame:
     for folder, (blocks, text) in found.items():
         lacking = chosen_files(files, folder).join(blocks.select("file_id"), "file_id", "left_anti")
         parts.append(lacking.select("entrega", "file_id", F.coalesce("error", F.lit(text)).alias("Problema")))
-    for name in ("Apoio Sup. Vendas", "Escalonada"):
-        lacking = chosen_files(files, ANSWER_FOLDER).where(F.col("error").isNull() & sheet(name).isNull())
-        parts.append(lacking.select("entrega", "file_id", F.lit(f"sem a aba {name}").alias("Problema")))
+    missing = F.array_compact(F.array(*[F.when(sheet(name).isNull(), F.lit(f"sem a aba {name}")) for name in ("Apoio Sup. Vendas", "Escalonada")]))
+    parts.append(chosen_files(files, ANSWER_FOLDER).where("error is null").select("entrega", "file_id", F.explode(missing).alias("Problema")))
     return reduce(DataFrame.unionByName, parts)
 
 

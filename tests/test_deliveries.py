@@ -183,3 +183,22 @@ def test_the_row_above_the_lines_is_found_once_per_sheet(spark):
     (r,) = spark.range(1).select(source.lines_after(lines, F.floor(F.rand(7) * 900)).alias("lines")).collect()
     rows = [line.row for line in r.lines]
     assert rows == list(range(rows[0], 1000)) and len(rows) > 90
+
+
+def test_only_the_sheets_asked_for_have_lines(spark):
+    data = book(A=[["x"]], B=[["y"]], C=[["z"]])
+    given = files(spark, ("E1", "pesos", "p.xlsx", data))
+    read = lambda *sheets: [(s.name, len(s.lines)) for s in source.chosen_files(given, "pesos", *sheets).first().sheets]
+    assert read(None, "C") == [("A", 1), ("B", 0), ("C", 1)] and read() == [("A", 0), ("B", 0), ("C", 0)]
+    assert [len(s.lines) for s in source.all_workbooks(given).first().sheets] == [1, 1, 1]
+
+
+def test_a_broken_sheet_makes_the_file_unreadable_even_if_not_asked_for(spark):
+    # The second sheet is cut off on purpose.
+    whole = book(A=[["x"]], B=[["y"]])
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(whole)) as z, zipfile.ZipFile(out, "w") as cut:
+        for name in z.namelist():
+            cut.writestr(name, z.read(name)[: -20 if name.endswith("sheet2.xml") else None])
+    row = source.chosen_files(files(spark, ("E1", "pesos", "p.xlsx", out.getvalue())), "pesos", None).first()
+    assert row.error.startswith("ParseError: ") and not row.sheets
