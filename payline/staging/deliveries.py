@@ -84,7 +84,7 @@ def roster_sheets(files: DataFrame, allow_fallback: bool = True) -> DataFrame:
     The header is the first top line that names the route and the site. A sheet of the
     official width has its measures, and without a header all it needs, at fixed positions.
     """
-    found = decoded(files, roster_sources(files, allow_fallback).where("file_id is not null")).select(
+    found = decoded(files, roster_sources(files, allow_fallback).where("file_id is not null"), [None, ROSTER_SHEET]).select(
         "entrega", "file_id", "error", F.when(F.col("pasta") == ROSTER_FOLDER, MONTHLY).otherwise(FALLBACK).alias("FonteEstrutura"),
         sheet(ROSTER_SHEET, or_first=True).alias("sheet"),
     )
