@@ -25,17 +25,19 @@ _OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
 }
+# A quoted text may hold line breaks, so a file is read by one task, whatever its size.
+FILE_ROWS = 250_000
 # Null is written as nothing and empty text as two quotes. The reader must not take
 # both for null, so the text it calls null is one that no file holds.
 _WRITE = _OPTIONS | {"nullValue": "", "emptyValue": '""'}
 _READ = _OPTIONS | {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
-def write_semicolon_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as semicolon CSV under ``path`` (overwriting it) and return the path."""
+def write_semicolon_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> str:
+    """Write ``df`` as semicolon CSV under ``path`` (overwriting it), at most ``file_rows`` a file, and return the path."""
     first = df.columns[0]
     marked = df.withColumnRenamed(first, BOM + first)
-    marked.write.mode("overwrite").options(**_WRITE).csv(path)
+    marked.write.mode("overwrite").options(**_WRITE, maxRecordsPerFile=file_rows).csv(path)
     return path
 
 

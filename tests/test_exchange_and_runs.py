@@ -38,3 +38,10 @@ def test_csv_keeps_empty_text_nulls_and_line_breaks(spark, tmp_path):
     df = spark.createDataFrame(rows, "k string, v string")
     back = read_semicolon_csv(spark, write_semicolon_csv(df, str(tmp_path / "texts")), df.schema)
     assert sorted(map(str, map(tuple, back.collect()))) == sorted(map(str, rows))
+
+
+def test_csv_files_have_a_bounded_number_of_rows(spark, tmp_path):
+    df = spark.range(0, 10, 1, 1).selectExpr("id", "concat('line\\n', id) AS text")
+    path = write_semicolon_csv(df, str(tmp_path / "t"), file_rows=4)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert sorted(map(tuple, read_semicolon_csv(spark, path, df.schema).collect())) == [(i, f"line\n{i}") for i in range(10)]
