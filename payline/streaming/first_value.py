@@ -2,12 +2,13 @@
 
 Actuals imports land as Parquet files in a folder. A Structured Streaming
 query stages each new file like the batch staging job, keeps only rows with an
-actual, and keeps per route and KPI the row with the lowest ``row_no`` in a
-stateful aggregation. Because "lowest row_no" is a minimum, a late re-import
+actual, and keeps per route and KPI the row with the lowest ``row_no`` of each
+micro-batch. Because "lowest row_no" is a minimum, the first rows of all batches
+give the first of all, without any state kept between batches: a late re-import
 can never replace the first value, files may arrive in any order, and the
 result equals a batch run over everything received.
 
-Each micro-batch's changed keys are written to ``<sink>/batch=<id>``,
+Each micro-batch's first rows are written to ``<sink>/batch=<id>``,
 overwriting that folder, so a batch replayed after a failure rewrites the same
 files. The checkpoint records the committed position; restarting with the same
 checkpoint resumes after the last committed batch. The current table is the
@@ -57,18 +58,14 @@ def start_first_value_stream(
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    changes = _first_by_key(stage_actuals(reader.parquet(source_dir)))
+    staged = stage_actuals(reader.parquet(source_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*FIRST_VALUE_COLUMNS).write.mode("overwrite").parquet(
+        _first_by_key(batch).select(*FIRST_VALUE_COLUMNS).write.mode("overwrite").parquet(
             os.path.join(sink_dir, f"batch={batch_id}")
         )
 
-    writer = (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch)
-    )
+    writer = staged.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

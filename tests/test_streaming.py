@@ -33,3 +33,13 @@ def test_stream_resumes_and_keeps_first_non_null(spark, tmp_path):
         ("APA1RED", 2), ("APA1RPT", 3), ("BPA3RED", 6)}
     # The second run only processed the new file.
     assert len([d for d in os.listdir(sink) if d.startswith("batch=")]) == 2
+
+
+def test_no_state_is_kept_between_batches(spark, tmp_path):
+    # Made-up imports.
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    land(spark, landing, [actual_row(2, "RED", "A", "PA1", "0.9"), actual_row(1, "RED", "A", "PA1", "0.8")])
+    schema = spark.read.parquet(landing).schema
+    (row,) = run_first_value_stream(spark, landing, schema, str(tmp_path / "sink"), ckpt).collect()
+    assert (row.Realizado, row.row_no) == (0.8, 1)
+    assert "commits" in os.listdir(ckpt) and "state" not in os.listdir(ckpt)
