@@ -2,11 +2,14 @@
 
 import pytest
 
+from payline import jobs
 from payline.operators.relational import key_overlap
 from payline.reconcile import promoter as rc
 from payline.reconcile.trace import NO_ROW, entity_trace
 from payline.summaries import reports
 
+from raw_tables import base_case, write_close
+
 NO_SOURCE = "Sem fonte de realizado RPT"
 
 
@@ -154,3 +157,9 @@ def test_overlap_and_trace(spark):
     assert sorted(tuple(r) for r in entity_trace(a.where("ChaveCentroRota = 'A2' or ChaveCentroRota is null"), sections).collect()) == [("keys", "A2", None, "A2"), ("rows", "A2", 7, "14"), ("rows", "A2", 8, "16")]
     (missing,) = entity_trace(a.where("ChaveCentroRota = 'A1'"), sections[:1]).collect()
     assert tuple(missing) == ("rows", "A1", None, NO_ROW)
+
+
+def test_combined_summaries_score_the_routes_once(spark, tmp_path):
+    summaries = jobs.combined_summaries(spark, write_close(spark, tmp_path, **base_case()))
+    assert not any("kpi_actuals" in f for f in summaries.inputFiles())
+    assert {(r.Metrica, r.Valor) for r in summaries.where("FonteResumo = 'promoter_coverage'").collect()} >= {("rotas", 1.0), ("com_meta_red", 1.0)}
