@@ -1,10 +1,15 @@
 """Physical plan checks: no all-pairs joins, no Python evaluation, map-side aggregation, pruned scans."""
 
 import os
+import re
 
 import pytest
 
 from payline import jobs
+from payline.close import MonthlyClose
+from payline.functions.text import clean_columns
+from payline.reconcile.answer_keys import PROMOTER_MEASURES
+from payline.sources.tables import read_table
 
 CORE_JOBS = ["promoter_scorecard", "promoter_reconcile", "component_reconcile", "supervisor_scorecard",
              "supervisor_reconcile", "supervisor_actuals_audit", "cf_long", "hid_long", "top_differences",
@@ -36,3 +41,26 @@ def test_fact_scan_reads_only_needed_columns(spark, data_root):
 def test_small_lookups_are_broadcast(spark, data_root):
     text = plan_text(jobs.supervisor_actuals_audit(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_texts_are_cleaned_once_whatever_filters_follow(spark, data_root):
+    df = jobs.stage_actuals(spark, os.path.join(data_root, "sf0.001")).where("KPI = 'RED' and ChaveCentroRota is not null")
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    assert [text.count(f"trim({name}#") for name in ("kpi", "centro", "rota")] == [1, 1, 1]
+
+
+def test_tables_with_many_numbers_keep_generated_methods_small(spark, data_root, capsys):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "legacy_route_scores")
+    clean_columns(raw, keep=["row_no"], numbers={name: column for column, name in PROMOTER_MEASURES}).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM leaves longer methods uncompiled
+
+
+@pytest.mark.parametrize("job, stored", [
+    (jobs.comparison_report, {"roster", "adherence", "promoter_answer_key"}),
+])
+def test_staged_tables_used_again_are_stored(spark, data_root, monkeypatch, job, stored):
+    names, pin = set(), MonthlyClose.pin
+    monkeypatch.setattr(MonthlyClose, "pin", lambda close, *some: names.update(some) or pin(close, *some))
+    job(spark, os.path.join(data_root, "sf0.001"))
+    assert stored <= names

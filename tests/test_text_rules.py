@@ -55,3 +55,13 @@ def test_clean_route(spark, raw):
 def test_clean_route_only_prefix_is_null(spark):
     df = spark.createDataFrame([("ROTA", "CRBC"), ("CRBC", "CRBC")], "r string, c string")
     assert [r.x for r in df.select(clean_route("r", F.col("c")).alias("x")).collect()] == [None, None]
+
+
+def test_columns_are_parsed_alike_however_many(spark):
+    values = ["1,25", " 87,5%", "1.234,56", "1%", "250 %", "\u00a07\t", "-", "none", "", "1e3", "+.5", "1 000,5", "#N/D", "inf", "ação", None]
+    df = spark.createDataFrame([(v, v, v) for v in values], "a string, b string, c string")
+    few = clean_columns(df, text={"T": "a"}, numbers={"A": "a"}).collect()
+    many = clean_columns(df, text={"T": "a"}, numbers={"A": "a", "B": "b", "C": "c"}).collect()
+    rules = df.select(clean_text("a"), parse_number("a")).collect()
+    assert [tuple(r) for r in few] == [tuple(r) for r in rules]
+    assert [tuple(r) for r in many] == [(t, n, n, n) for t, n in rules]
