@@ -57,7 +57,7 @@ def test_tables_with_many_numbers_keep_generated_methods_small(spark, data_root,
 
 
 @pytest.mark.parametrize("job, stored", [
-    (jobs.comparison_report, {"roster", "adherence", "promoter_answer_key"}),
+    (jobs.comparison_report, {"roster", "adherence", "promoter_answer_key"}), (jobs.entity_trace, {"roster", "adherence"}),
 ])
 def test_staged_tables_used_again_are_stored(spark, data_root, monkeypatch, job, stored):
     names, pin = set(), MonthlyClose.pin
