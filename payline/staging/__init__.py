@@ -3,6 +3,7 @@
 from payline.staging.tables import (
     ROUTE_ROSTER_COLUMNS,
     SUPERVISOR_KPIS,
+    monthly_red_of,
     plan_ladder,
     promoter_agents,
     route_dimension,
@@ -23,6 +24,7 @@ from payline.staging.tables import (
 __all__ = [
     "ROUTE_ROSTER_COLUMNS",
     "SUPERVISOR_KPIS",
+    "monthly_red_of",
     "plan_ladder",
     "promoter_agents",
     "route_dimension",

@@ -64,3 +64,8 @@ def test_staged_tables_used_again_are_stored(spark, data_root, monkeypatch, job,
     monkeypatch.setattr(MonthlyClose, "pin", lambda close, *some: names.update(some) or pin(close, *some))
     job(spark, os.path.join(data_root, "sf0.001"))
     assert stored <= names
+
+
+def test_monthly_red_comes_from_the_stored_actuals(spark, data_root, tmp_path):
+    close = MonthlyClose(spark, os.path.join(data_root, "sf0.001")).store(str(tmp_path), "actuals")
+    assert all(str(tmp_path) in f for f in close.monthly_red.inputFiles())
