@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payline.functions.text import clean_columns
+from payline.functions.text import clean_columns, number_sql
 from payline.operators.relational import keep_first
 from payline.reconcile.answer_keys import PROMOTER_ANSWER_KEY_COLUMNS, promoter_answer_key
 from payline.sources.deliveries import (
@@ -184,7 +184,8 @@ def delivery_weights(files: DataFrame) -> DataFrame:
     ranged = lines_after(sheet("Apoio Sup. Vendas")["lines"], F.lit(0))
     supervisor = chosen_files(files, ANSWER_FOLDER, "Apoio Sup. Vendas").select("entrega", F.explode(ranged).alias("line"))
     supervisor = supervisor.select("entrega", F.lit("SUPERVISOR").alias("Plano"), F.lit(0).alias("block"), F.col("line.row").alias("row"), *[cell(14 + i).alias(f"v{i}") for i in range(3)])
-    rows = clean_columns(promoter.unionByName(supervisor), keep=["entrega", "Plano", "block", "row"], text={"Tipo": "v0", "KPI": "v1"}, numbers={"Peso": "v2"})
+    rows = clean_columns(promoter.unionByName(supervisor), keep=["entrega", "Plano", "block", "row", "v2"], text={"Tipo": "v0", "KPI": "v1"})
+    rows = rows.withColumn("Peso", F.expr(number_sql("v2")))  # the filter below repeats this expression, so each of its steps must stand in it once
     rows = rows.withColumn("Tipo", F.coalesce("Tipo", F.when(F.col("Plano") == "SUPERVISOR", "")))
     rows = rows.where("Tipo is not null and KPI is not null and Peso is not null")
     return keep_first(rows, ["entrega", "Plano", "Tipo", "KPI"], order=[F.col("block"), F.col("row")]).select("entrega", "Plano", "Tipo", "KPI", "Peso")
@@ -289,6 +290,24 @@ def block_problems(files: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def incomplete_deliveries(files: DataFrame, status: DataFrame, weights: DataFrame, ladders: DataFrame) -> DataFrame:
+    """All files of the deliveries that lack something their folders should give, or columns of a CSV file.
+
+    A source that gave rows has no problem, so :func:`source_problems` finds the same in
+    these files as in all. ``status`` says which deliveries have routes and an answer key.
+    """
+    promoters, supervisors = F.col("Plano") == "PROMOTOR", F.col("Plano") == "SUPERVISOR"
+    results = [  # the folder that should give it (None: any delivery has it), and where it was found
+        (None, status.where("Rotas > 0")), (ANSWER_FOLDER, status.where("QtdOK is not null")),
+        ("pesos", weights.where(promoters)), (ANSWER_FOLDER, weights.where(supervisors)), ("escalonada", ladders.where(promoters)), (ANSWER_FOLDER, ladders.where(supervisors)),
+    ]
+    found = reduce(DataFrame.union, [rows.select("entrega", F.lit(i).alias("result")).distinct() for i, (_, rows) in enumerate(results)])
+    due = F.explode(F.array_compact(F.array(*[F.lit(i) if folder is None else F.when(F.col("pasta") == folder, i) for i, (folder, _) in enumerate(results)])))
+    lacking = files.select("entrega", due.alias("result")).distinct().join(found, ["entrega", "result"], "left_anti")
+    lacking = lacking.select("entrega").union(csv_problems(files).select("entrega")).select(F.col("entrega").alias("_lacking")).distinct()
+    return files.join(lacking, F.col("entrega").eqNullSafe(F.col("_lacking")), "left_semi")
+
+
 def source_problems(files: DataFrame) -> DataFrame:
     """Everything that keeps delivered files from being staged (Fonte, entrega, file_id, Problema)."""
     parts = {"estrutura": roster_problems, "gabarito": answer_key_problems, "red_mes_rota": csv_problems, "pesos e escalonada": block_problems}

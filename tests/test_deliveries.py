@@ -111,6 +111,8 @@ def test_weights_of_blocks_and_range(spark):
     assert sorted(tuple(r) for r in staging.delivery_weights(given).collect()) == [
         ("E1", "PROMOTOR", "PA", "OOS", 0.15), ("E1", "PROMOTOR", "PA", "RED", 0.85), ("E1", "PROMOTOR", "PB", "RED", 0.0),
         ("E1", "SUPERVISOR", "", "MKO", 0.25), ("E1", "SUPERVISOR", "AS 5+", "MKO", 0.0), ("E2", "PROMOTOR", "PA", "RED", 1.0)]
+    plan = staging.delivery_weights(given)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[eE][+-]") <= 3  # the filter on weights doesn't repeat the steps of parsing them
 
 
 def test_ladder_under_its_label(spark):
@@ -148,6 +150,32 @@ def test_deliveries_are_closed_on_their_own(spark, tmp_path):
     assert status.count() == 5 and not any(r.entrega == "E3" for r in problems)
 
 
+def test_problems_are_looked_for_only_in_incomplete_deliveries(spark, tmp_path, monkeypatch):
+    roster = book(Estrutura_Promotor=[["ROTA", "CENTRO"], ["PA300", "CRBC"]])
+    answers = {"PROMOTOR_DE_VENDAS": [answer_line("PA300", "CRBC", 0.84)], "Apoio_Sup._Vendas": [[], [None] * 15 + ["MKO", 1]], "Escalonada": [[], [], [], [None, 0.7, 1, 0, 0.4]]}
+    parts = {
+        "estrutura_promotor": roster, "gabarito_validacao": book(**answers), "pesos": book(A=[["TIPO_ROTA", "KPI", "PESO"], ["PA", "RED", 1]]),
+        "escalonada": book(A=[["PROMOTOR MERCHANDISING"], ["x"], [0, 1, 0, 1]]), "red_mes_rota": b"KPI;CENTRO;ROTA;REALIZADO\nRED;CRBC;PA300;1",
+    }
+    # Each further delivery has one source that is broken or lacks something on purpose.
+    worse = {
+        "estrutura_promotor": b"broken", "gabarito_validacao": book(**{k: v for k, v in answers.items() if k != "Escalonada"}), "pesos": book(A=[["x"]]), "escalonada": b"",
+        "red_mes_rota": b"KPI;CENTRO;ROTA\nRED;CRBC;PA300",
+    }
+    rows = [(f"E{i}", folder, "a.xlsx" if folder != "red_mes_rota" else "a.csv", {**parts, **changed}[folder]) for i, changed in enumerate([{}, *({k: v} for k, v in worse.items())]) for folder in parts]
+    rows += [("ONLY", "estrutura_promotor", "a.xlsx", roster), ("NONE", "pesos", "a.xlsx", parts["pesos"]), (None, "estrutura_promotor", "a.xlsx", roster), ("E2", None, None, b"")]
+    given = files(spark, *rows)
+    given = given.union(given.where("entrega in ('E0', 'E1')"))  # rows that come twice
+    folder = write_close(spark, tmp_path, **base_case())
+    given.write.parquet(f"{folder}/source_files.parquet")
+    opened, find = [], staging.source_problems
+    monkeypatch.setattr(staging, "source_problems", lambda some: opened.append(some) or find(some))
+    runs.run_delivery_close(spark, folder, f"{folder}/out")
+    assert {r.entrega for r in opened[0].collect()} == {"E1", "E2", "E3", "E4", "E5", "NONE", None}
+    found = sorted(map(str, runs.latest_output(spark, f"{folder}/out", "problems").collect()))
+    assert found == sorted(map(str, find(given).collect())) and len(found) >= 7
+
+
 def test_a_blank_cell_counts_for_the_width(spark):
     decoded = files(spark, ("E1", "pesos", "p.xlsx", book(A=WIDE))).mapInArrow(source._decode, source.DECODED)
     assert decoded.select(F.col("sheets")[0]["width"]).first()[0] == 16
