late_import_impact: don't parse every actual again to filter it

Symptom: finding the first and last import of each actual took far more CPU time than its input needs.
Evidence: the stage that reads kpi_actuals took 57 of about 79 task seconds; the filter for rows with a value was moved to the scan, where it repeated the steps of parsing the number many times for the rows of all KPIs.
Fix: the filter is gone, as the aggregation passes over rows without a value anyway.
Effect: at 1 GB of input CPU 1752 -> 764 s, shuffle 1.08 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 104 -> 19 s, peak JVM execution memory of a task 483 -> 483 MB; at 6 GB of input CPU 9697 -> 2285 s, shuffle 6.52 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.98 GB, longest task 140 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1882 -> 528 s, shuffle 0.97 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 107 -> 12 s, peak JVM execution memory of a task 490 -> 490 MB.

@@ -27,13 +27,15 @@ def late_import_impact(
     """Routes whose RED or RPT actual was imported again with another value, scored with the first and the last one.
 
     One aggregation finds both values of every route; only routes where they differ are scored.
+    It passes over rows without a value itself: a filter on the value would parse the number
+    of every import again, for all KPIs, as it is moved to the scan.
     """
     value, has_value = F.col("REALIZADO"), F.col("REALIZADO").isNotNull()
     ends = []
     for kpi in ("RED", "RPT"):
         at = F.when((F.col("KPI") == kpi) & has_value, F.col("row_no"))
         ends += [F.min_by(value, at).alias(f"{kpi}Primeiro"), F.max_by(value, at).alias(f"{kpi}Ultimo")]
-    changed = actuals.where(F.col("KPI").isin("RED", "RPT") & has_value).groupBy(KEY).agg(*ends)
+    changed = actuals.where(F.col("KPI").isin("RED", "RPT")).groupBy(KEY).agg(*ends)
     changed = changed.where("REDPrimeiro <> REDUltimo or RPTPrimeiro <> RPTUltimo")
     versions = F.explode(F.array(*[
         F.struct(F.lit(v).alias("versao"), F.col(f"RED{v}").alias("RED"), F.col(f"RPT{v}").alias("RPT")) for v in ("Primeiro", "Ultimo")

@@ -106,8 +106,9 @@ def test_late_import_impact(spark, tmp_path):
     actuals = [
         actual_row(1, "RED", "CRBC", "PA300", None), actual_row(2, "RED", "CRBC", "PA300", "90"), actual_row(3, "RPT", "CRBC", "PA300", "10"), actual_row(4, "RED", "CRBC", "PA300", "80"),
         actual_row(5, "RED", "CRBC", "PA300", "-"), actual_row(6, "RED", "CRBC", "PA301", "90"), actual_row(7, "RED", "CRBC", "PA301", "90"), actual_row(8, "RED", "CRBC", "PA999", "1"), actual_row(9, "RED", "CRBC", "PA999", "2"),
+        actual_row(10, "RPT", "CRBC", "PA301", None), actual_row(11, "RED", "CRBC", "PA302", None), actual_row(12, "RED", "CRBC", "PA302", "-"),
     ]
-    folder = write_close(spark, tmp_path, **base_case(kpi_actuals=actuals, payout_ladder=TIERS, route_roster=[roster_row(1, "PA300", "CRBC"), roster_row(2, "PA301", "CRBC")]))
+    folder = write_close(spark, tmp_path, **base_case(kpi_actuals=actuals, payout_ladder=TIERS, route_roster=[roster_row(i, f"PA30{i}", "CRBC") for i in range(3)]))
     (r,) = jobs.late_import_impact(spark, folder).collect()
     assert tuple(r) == ("CRBCPA300", 90, 80, 10, 10, pytest.approx(0.84), pytest.approx(0.755), pytest.approx(-0.085), 0.7, 0.1, pytest.approx(-0.6), True)
 

@@ -69,3 +69,9 @@ def test_staged_tables_used_again_are_stored(spark, data_root, monkeypatch, job,
 def test_monthly_red_comes_from_the_stored_actuals(spark, data_root, tmp_path):
     close = MonthlyClose(spark, os.path.join(data_root, "sf0.001")).store(str(tmp_path), "actuals")
     assert all(str(tmp_path) in f for f in close.monthly_red.inputFiles())
+
+
+def test_late_imports_are_not_filtered_by_their_parsed_value(spark, data_root):
+    df = jobs.late_import_impact(spark, os.path.join(data_root, "sf0.001"))
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "realizado#" in text and not re.search(r"Filter [^\n]*realizado#", text)
